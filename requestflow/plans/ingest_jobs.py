@@ -170,3 +170,101 @@ def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
         part = profile(read_table(spark, tables_dir, name), name, with_ordinal=True).withColumn("_t", F.lit(i))
         out = part if out is None else out.unionByName(part)
     return out.orderBy("_t", "ordinal").drop("_t", "ordinal")
+
+
+# DuckDB statements (over tables registered under their own names) stating what the
+# feed queries above return; tests compare each query with its statement.
+
+# Leading and trailing ASCII white space, removed before parsing.
+_STRIP = r"regexp_replace({c}, '^[\t\n\v\f\r ]+|[\t\n\v\f\r ]+$', '', 'g')"
+
+FEED_PARSED_SQL = f"""
+parsed AS (
+  SELECT ingest_seq, batch_date, complaint_type, descriptor,
+         unique_key IS NOT NULL AND created_date IS NOT NULL AND complaint_type IS NOT NULL
+           AND descriptor IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AS complete,
+         CASE WHEN regexp_full_match({_STRIP.format(c='unique_key')}, '[+-]?[0-9]+(\\.0+)?')
+              THEN TRY_CAST(regexp_replace({_STRIP.format(c='unique_key')}, '\\.0+$', '') AS BIGINT) END AS key_v,
+         CASE WHEN regexp_full_match({_STRIP.format(c='created_date')},
+                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?Z?')
+              THEN TRY_CAST(regexp_replace({_STRIP.format(c='created_date')}, 'Z$', '') AS TIMESTAMP) END AS ts_v,
+         CASE WHEN regexp_full_match({_STRIP.format(c='latitude')}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+              THEN TRY_CAST({_STRIP.format(c='latitude')} AS DOUBLE) END AS lat_v,
+         CASE WHEN regexp_full_match({_STRIP.format(c='longitude')}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+              THEN TRY_CAST({_STRIP.format(c='longitude')} AS DOUBLE) END AS lon_v
+  FROM request_feed
+),
+clean AS (
+  SELECT ingest_seq, batch_date, key_v AS unique_key, ts_v AS created_date, complaint_type, descriptor,
+         lat_v AS latitude, lon_v AS longitude,
+         length(rtrim(complaint_type, ' ')) > 100 OR length(rtrim(descriptor, ' ')) > 100 AS refused
+  FROM parsed
+  WHERE complete AND key_v IS NOT NULL AND ts_v IS NOT NULL AND lat_v IS NOT NULL AND lon_v IS NOT NULL
+)"""
+
+CLEAN_BATCH_SQL = f"""WITH {FEED_PARSED_SQL}
+SELECT ingest_seq, batch_date, unique_key, created_date, complaint_type, descriptor, latitude, longitude FROM clean"""
+
+PROJECT_DROP_NULLS_SQL = """
+SELECT ingest_seq, batch_date, unique_key, created_date, complaint_type, descriptor, latitude, longitude
+FROM request_feed
+WHERE unique_key IS NOT NULL AND created_date IS NOT NULL AND complaint_type IS NOT NULL
+  AND descriptor IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"""
+
+COERCE_NUMERIC_SQL = f"""WITH {FEED_PARSED_SQL}
+SELECT ingest_seq, key_v AS unique_key, lat_v AS latitude, lon_v AS longitude FROM parsed"""
+
+COERCE_TIMESTAMP_SQL = f"""WITH {FEED_PARSED_SQL}
+SELECT ingest_seq, ts_v AS created_date FROM parsed"""
+
+STAMP_LOAD_DATE_SQL = f"""WITH {FEED_PARSED_SQL}
+SELECT ingest_seq, unique_key, created_date, complaint_type, descriptor, latitude, longitude,
+       DATE '2025-10-01' AS load_date
+FROM clean WHERE batch_date = DATE '2025-10-01'"""
+
+_RAW_COLUMNS = ("ingest_seq, batch_date, unique_key, created_date, closed_date, agency, complaint_type, descriptor, "
+                "incident_zip, borough, status, latitude, longitude")
+
+WINDOW_DAILY_SQL = f"""WITH {FEED_PARSED_SQL}
+SELECT {', '.join('f.' + c for c in _RAW_COLUMNS.split(', '))}
+FROM request_feed f JOIN parsed p USING (ingest_seq)
+WHERE p.ts_v >= TIMESTAMP '2025-10-01 00:00:00' AND p.ts_v < TIMESTAMP '2025-10-02 00:00:00'"""
+
+WINDOW_FIRST_RUN_SQL = f"""WITH {FEED_PARSED_SQL}
+SELECT {', '.join('f.' + c for c in _RAW_COLUMNS.split(', '))}
+FROM request_feed f JOIN parsed p USING (ingest_seq)
+WHERE p.ts_v >= TIMESTAMP '2025-06-01 00:00:00' AND p.ts_v < TIMESTAMP '2026-06-02 00:00:00'"""
+
+DEDUPE_FIRST_WINS_SQL = f"""WITH {FEED_PARSED_SQL}
+SELECT ingest_seq, batch_date, unique_key, created_date, complaint_type, descriptor, latitude, longitude
+FROM clean
+QUALIFY row_number() OVER (PARTITION BY batch_date, unique_key ORDER BY ingest_seq) = 1"""
+
+LOAD_REJECT_COUNTS_SQL = f"""WITH {FEED_PARSED_SQL}
+SELECT batch_date, count(*) AS total, count(*) FILTER (WHERE refused) AS failed
+FROM clean GROUP BY batch_date"""
+
+CHECK_UNIQUE_SQL = """
+SELECT unique_key AS unique_field, count(*) AS n_records
+FROM request_feed WHERE unique_key IS NOT NULL
+GROUP BY unique_key HAVING count(*) > 1"""
+
+LATE_ARRIVALS_BY_LAG_SQL = f"""WITH {FEED_PARSED_SQL}
+SELECT CAST(batch_date - CAST(created_date AS DATE) AS INTEGER) AS lag_days, count(*) AS n_rows
+FROM clean GROUP BY 1"""
+
+DUPLICATE_KEY_REPORT_SQL = f"""WITH {FEED_PARSED_SQL}
+SELECT c.unique_key, count(*) AS n_rows, count(DISTINCT batch_date) AS n_batches, min(ingest_seq) AS first_seq,
+       count(DISTINCT (c.created_date, c.complaint_type, c.descriptor, c.latitude, c.longitude)) AS n_versions,
+       bool_or(s.unique_key IS NOT NULL) AS in_stored
+FROM clean c LEFT JOIN stored_requests s ON s.unique_key = c.unique_key
+GROUP BY c.unique_key HAVING count(*) >= 2"""
+
+APPROX_DISTINCT_KEYS_BY_BATCH_SQL = """
+SELECT batch_date, count(*) AS raw_rows, count(DISTINCT unique_key) AS est_distinct_keys
+FROM request_feed GROUP BY batch_date"""
+
+JSON_ROUND_TRIP_SQL = f"""WITH {FEED_PARSED_SQL}
+SELECT ingest_seq, unique_key, date_trunc('millisecond', created_date) AS created_date, complaint_type, descriptor,
+       round(latitude, 10) AS latitude, round(longitude, 10) AS longitude
+FROM clean"""

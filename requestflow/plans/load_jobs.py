@@ -28,6 +28,8 @@ from requestflow.operators.migration import migrate
 from requestflow.operators.partitioning import periods_needed
 from requestflow.operators.quality import run_checks, store_results
 from requestflow.plans import jobs
+from requestflow.plans.ingest_jobs import FEED_PARSED_SQL
+from requestflow.plans.report_jobs import MIGRATION_BLOCKERS_SQL, STG_SQL
 from requestflow.plans.jobs import Warehouse
 from requestflow.plans.models import staging
 from requestflow.session import new_database, new_run_dir
@@ -193,3 +195,127 @@ def run_quality_checks(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stored = store_results(run_checks(staging(spark.table(wh.requests))), wh.check_results, run_ts)
     return stored.drop("run_ts")
+
+
+# DuckDB statements (over tables registered under their own names) stating what the
+# queries above return; tests compare each query with its statement.
+
+_ACCEPTED_FIRST_SQL = f"""WITH {FEED_PARSED_SQL},
+accepted AS (SELECT * FROM clean WHERE NOT refused),
+firsts AS (SELECT * FROM accepted QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY ingest_seq) = 1),
+inserted AS (SELECT f.* FROM firsts f ANTI JOIN stored_requests s ON s.unique_key = f.unique_key)"""
+
+LOAD_INSERT_IGNORE_SQL = f"""{_ACCEPTED_FIRST_SQL}
+SELECT unique_key, created_date, complaint_type, descriptor, latitude, longitude FROM inserted"""
+
+LOAD_PARTITIONED_SQL = f"""{_ACCEPTED_FIRST_SQL}
+SELECT unique_key, created_date, complaint_type, descriptor, latitude, longitude, batch_date AS load_date,
+       CAST(date_trunc('week', batch_date) AS DATE) AS period_start
+FROM inserted"""
+
+FIRST_RUN_LOAD_SQL = f"""WITH {FEED_PARSED_SQL},
+accepted AS (
+  SELECT * FROM clean
+  WHERE NOT refused AND batch_date <= DATE '2026-06-01'
+    AND created_date >= TIMESTAMP '2025-06-01 00:00:00' AND created_date < TIMESTAMP '2026-06-02 00:00:00'
+)
+SELECT unique_key, created_date, complaint_type, descriptor, latitude, longitude, DATE '2026-06-01' AS load_date
+FROM accepted QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY ingest_seq) = 1"""
+
+BACKFILL_RANGE_SQL = f"""WITH {FEED_PARSED_SQL},
+accepted AS (
+  SELECT * FROM clean
+  WHERE NOT refused AND created_date >= TIMESTAMP '2025-06-01 00:00:00'
+    AND created_date < TIMESTAMP '2025-09-01 00:00:00'
+),
+firsts AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY CAST(created_date AS DATE), ingest_seq) = 1
+)
+SELECT f.unique_key, f.created_date, f.complaint_type, f.descriptor, f.latitude, f.longitude,
+       CAST(f.created_date AS DATE) AS load_date
+FROM firsts f ANTI JOIN stored_requests s ON s.unique_key = f.unique_key"""
+
+LOAD_FUNNEL_BY_BATCH_SQL = f"""{_ACCEPTED_FIRST_SQL},
+raw AS (SELECT batch_date, count(*) AS raw_rows, count(*) FILTER (WHERE complete) AS complete_rows
+        FROM parsed GROUP BY batch_date),
+cl AS (SELECT batch_date, count(*) AS clean_rows, count(*) FILTER (WHERE refused) AS rejected_rows
+       FROM clean GROUP BY batch_date),
+dk AS (SELECT batch_date, count(DISTINCT unique_key) AS distinct_keys FROM accepted GROUP BY batch_date),
+ins AS (SELECT batch_date, count(*) AS inserted_rows FROM inserted GROUP BY batch_date)
+SELECT raw.batch_date, raw_rows, complete_rows, coalesce(clean_rows, 0) AS clean_rows,
+       coalesce(rejected_rows, 0) AS rejected_rows, coalesce(distinct_keys, 0) AS distinct_keys,
+       coalesce(inserted_rows, 0) AS inserted_rows
+FROM raw LEFT JOIN cl USING (batch_date) LEFT JOIN dk USING (batch_date) LEFT JOIN ins USING (batch_date)"""
+
+_REPLAY_SQL = f"""{_ACCEPTED_FIRST_SQL},
+initial AS (SELECT max(created_date) AS m FROM stored_requests),
+per_batch AS (SELECT batch_date, max(created_date) AS bmax FROM inserted GROUP BY batch_date),
+thresholds AS (
+  SELECT batch_date,
+         greatest((SELECT m FROM initial),
+                  max(bmax) OVER (ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS max_before
+  FROM per_batch
+),
+flagged AS (
+  SELECT i.*, t.max_before IS NULL OR i.created_date > t.max_before AS added
+  FROM inserted i JOIN thresholds t USING (batch_date)
+)"""
+
+DIM_TIME_MISSED_ROWS_SQL = f"""{_REPLAY_SQL}
+SELECT batch_date, count(*) AS inserted_rows, count(*) FILTER (WHERE added) AS added_rows,
+       count(*) FILTER (WHERE NOT added) AS missed_rows
+FROM flagged GROUP BY batch_date"""
+
+DIM_TIME_INCREMENTAL_SQL = f"""{_REPLAY_SQL},
+rows AS (
+  SELECT created_date FROM stored_requests WHERE created_date IS NOT NULL
+  UNION ALL SELECT created_date FROM flagged WHERE added
+)
+SELECT created_date, CAST(created_date AS DATE) AS complaint_date, CAST(hour(created_date) AS BIGINT) AS hour,
+       CAST(dayofweek(created_date) AS BIGINT) AS weekday
+FROM rows"""
+
+CATCHUP_RUNS_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS run_date
+  FROM generate_series(TIMESTAMP '2025-06-01', TIMESTAMP '2026-12-31', INTERVAL 1 DAY) AS t(d)
+),
+per_date AS (
+  SELECT run_date, count(*) AS attempts, arg_max(state, (started_at, run_id)) AS last_state,
+         count(*) FILTER (WHERE state IN ('success', 'skipped')) AS done
+  FROM load_runs GROUP BY run_date
+)
+SELECT days.run_date, coalesce(attempts, 0) AS attempts, last_state
+FROM days LEFT JOIN per_date USING (run_date)
+WHERE coalesce(done, 0) = 0"""
+
+UNLOADED_BATCHES_SQL = """
+WITH per_batch AS (SELECT batch_date, count(*) AS raw_rows FROM request_feed GROUP BY batch_date),
+per_run AS (
+  SELECT run_date AS batch_date, count(*) AS attempts,
+         count(*) FILTER (WHERE state IN ('success', 'skipped')) AS done
+  FROM load_runs GROUP BY run_date
+)
+SELECT batch_date, raw_rows, coalesce(attempts, 0) AS attempts
+FROM per_batch LEFT JOIN per_run USING (batch_date)
+WHERE coalesce(done, 0) = 0"""
+
+PARTITION_ENSURE_SQL = """
+WITH dates AS (SELECT load_date AS d FROM stored_requests UNION SELECT batch_date FROM request_feed)
+SELECT DISTINCT 'requests_week_' || strftime(date_trunc('week', d), '%Y%m%d') AS partition_name,
+       CAST(date_trunc('week', d) AS DATE) AS period_start,
+       CAST(date_trunc('week', d) + INTERVAL 7 DAY AS DATE) AS period_end
+FROM dates WHERE d IS NOT NULL"""
+
+CLUSTER_LAYOUT_SQL = "SELECT * FROM stored_requests"
+
+REFRESH_MARTS_SQL = f"""WITH {STG_SQL}
+SELECT 'dim_complaint_type' AS table_name, count(DISTINCT coalesce(complaint_type, chr(0) || 'null')) AS n_rows FROM stg
+UNION ALL SELECT 'dim_location', (SELECT count(*) FROM (SELECT latitude, longitude FROM stg GROUP BY ALL))
+UNION ALL SELECT 'dim_time', (SELECT count(*) FROM stg)
+UNION ALL SELECT 'dim_time_incremental', (SELECT count(*) FROM stg)"""
+
+MIGRATE_SCHEMA_SQL = f"""WITH blockers AS ({MIGRATION_BLOCKERS_SQL})
+SELECT (SELECT count(*) FROM blockers) = 0 AS migrated, (SELECT count(*) FROM legacy_requests) AS table_rows"""
+

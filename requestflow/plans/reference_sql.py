@@ -1,7 +1,25 @@
-"""DuckDB statements that state what some queries return, used to test them."""
+"""DuckDB statements that state what queries return, by query name, for tests.
+
+Each statement is written against the input tables registered as views under their
+own names. Queries whose results cannot be stated in SQL (the streaming ingest, the
+open-ended analytics, the sampled key list) have no entry; their tests compare against
+brute-force versions instead.
+"""
 
 from __future__ import annotations
 
+from requestflow.plans import ingest_jobs, load_jobs, report_jobs
+
+_MODULES = (ingest_jobs, report_jobs, load_jobs)
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    """``{query name: DuckDB SQL}`` gathered from the ``<NAME>_SQL`` constants beside each query."""
+    out = {}
+    for module in _MODULES:
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+                name = attr[: -len("_SQL")].lower()
+                if callable(getattr(module, name, None)):
+                    out[name] = value
+    return out

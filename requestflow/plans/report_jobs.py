@@ -161,3 +161,178 @@ def location_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose per-type count is three or more standard deviations off its 28-day baseline."""
     return _daily_count_anomalies(_stg(spark, tables_dir))
+
+
+# DuckDB statements (over tables registered under their own names) stating what the
+# queries above return; tests compare each query with its statement.
+
+STG_SQL = """stg AS (
+  SELECT CAST(unique_key AS VARCHAR) AS unique_key, created_date, lower(complaint_type) AS complaint_type,
+         descriptor, latitude, longitude
+  FROM stored_requests WHERE created_date IS NOT NULL
+)"""
+
+STAGING_VIEW_SQL = f"WITH {STG_SQL} SELECT * FROM stg"
+
+DIM_COMPLAINT_TYPE_SQL = f"""WITH {STG_SQL}
+SELECT complaint_type, count(*) AS total_complaints, min(created_date) AS first_seen, max(created_date) AS last_seen
+FROM stg GROUP BY complaint_type"""
+
+DIM_LOCATION_SQL = f"""WITH {STG_SQL}
+SELECT latitude, longitude, count(*) AS complaint_count FROM stg GROUP BY latitude, longitude"""
+
+DIM_TIME_SQL = f"""WITH {STG_SQL}
+SELECT created_date, CAST(created_date AS DATE) AS complaint_date, CAST(hour(created_date) AS BIGINT) AS hour,
+       CAST(dayofweek(created_date) AS BIGINT) AS weekday
+FROM stg"""
+
+COMPLAINT_SUMMARY_SQL = f"""WITH {STG_SQL}
+SELECT complaint_type, CAST(created_date AS DATE) AS complaint_day, count(*) AS complaint_count
+FROM stg GROUP BY 1, 2"""
+
+COMPLAINT_TREND_SQL = f"""WITH {STG_SQL}
+SELECT CAST(CAST(created_date AS DATE) AS TIMESTAMP) AS day, complaint_type, count(*) AS total
+FROM stg GROUP BY 1, 2 ORDER BY day"""
+
+TYPE_TOTALS_SQL = "SELECT complaint_type, count(*) AS total FROM stored_requests GROUP BY complaint_type"
+
+MONTHLY_TREND_SQL = """
+SELECT CAST(date_trunc('month', CAST(created_date AS DATE)) AS TIMESTAMP) AS month, count(*) AS total
+FROM stored_requests GROUP BY 1"""
+
+TOP_COMPLAINTS_SQL = f"""WITH {STG_SQL}
+SELECT complaint_type, count(*) AS total FROM stg GROUP BY complaint_type
+ORDER BY total DESC, complaint_type ASC NULLS LAST LIMIT 50"""
+
+TOP_TYPE_DESCRIPTOR_SQL = """
+SELECT complaint_type, descriptor, count(*) AS total FROM stored_requests GROUP BY complaint_type, descriptor
+ORDER BY total DESC, complaint_type ASC NULLS LAST, descriptor ASC NULLS LAST LIMIT 50"""
+
+TOP_TYPES_IN_LOAD_RANGE_SQL = """
+SELECT complaint_type, count(*) AS count FROM stored_requests
+WHERE load_date BETWEEN DATE '2025-05-01' AND DATE '2025-05-31'
+GROUP BY complaint_type ORDER BY count DESC, complaint_type ASC NULLS LAST LIMIT 10"""
+
+APPROX_TOP_TYPES_IN_LOAD_RANGE_SQL = """
+SELECT complaint_type, count(*) AS est_count FROM stored_requests
+WHERE load_date BETWEEN DATE '2025-05-01' AND DATE '2025-05-31'
+GROUP BY complaint_type ORDER BY est_count DESC, complaint_type ASC NULLS LAST LIMIT 10"""
+
+PARTITION_PRUNED_SCAN_SQL = """
+SELECT * FROM stored_requests WHERE load_date BETWEEN DATE '2025-05-01' AND DATE '2025-05-31'"""
+
+COMPLAINT_LOCATION_SQL = "SELECT complaint_type, latitude, longitude FROM stored_requests"
+
+COMPLAINT_RECENT_SQL = """
+SELECT * FROM stored_requests
+WHERE created_date >= TIMESTAMP '2025-06-24 00:00:00' AND created_date < TIMESTAMP '2025-07-01 00:00:00'"""
+
+WEEKDAY_HOUR_COUNTS_SQL = f"""WITH {STG_SQL}
+SELECT CAST(dayofweek(created_date) AS BIGINT) AS weekday, CAST(hour(created_date) AS BIGINT) AS hour,
+       count(*) AS n_requests
+FROM stg GROUP BY 1, 2"""
+
+RECENT_ACTIVITY_COUNTS_SQL = f"""WITH {STG_SQL}
+SELECT complaint_type,
+       count(*) FILTER (WHERE CAST(created_date AS DATE) = DATE '2025-06-30') AS today_count,
+       count(*) AS last7_count
+FROM stg
+WHERE created_date >= TIMESTAMP '2025-06-24 00:00:00' AND created_date < TIMESTAMP '2025-07-01 00:00:00'
+GROUP BY complaint_type"""
+
+TYPE_CASE_VARIANTS_SQL = """
+SELECT lower(complaint_type) AS complaint_type, count(DISTINCT complaint_type) AS n_spellings, count(*) AS n_rows
+FROM stored_requests WHERE complaint_type IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT complaint_type) > 1"""
+
+PARTITION_DAY_SQL = """
+SELECT DISTINCT load_date, load_date AS period_start, CAST(load_date + 1 AS DATE) AS period_end,
+       'requests_day_' || strftime(load_date, '%Y%m%d') AS partition_name
+FROM stored_requests"""
+
+PARTITION_WEEK_SQL = """
+SELECT DISTINCT load_date, CAST(date_trunc('week', load_date) AS DATE) AS period_start,
+       CAST(date_trunc('week', load_date) + INTERVAL 7 DAY AS DATE) AS period_end,
+       'requests_week_' || strftime(date_trunc('week', load_date), '%Y%m%d') AS partition_name
+FROM stored_requests"""
+
+PARTITION_MONTH_SQL = """
+SELECT DISTINCT load_date, CAST(date_trunc('month', load_date) AS DATE) AS period_start,
+       CAST(date_trunc('month', load_date) + INTERVAL 1 MONTH AS DATE) AS period_end,
+       'requests_month_' || strftime(date_trunc('month', load_date), '%Y%m') AS partition_name
+FROM stored_requests"""
+
+CHECK_NOT_NULL_SQL = f"""WITH {STG_SQL}
+SELECT 'unique_key' AS column_name, unique_key FROM stg WHERE unique_key IS NULL
+UNION ALL SELECT 'created_date', unique_key FROM stg WHERE created_date IS NULL
+UNION ALL SELECT 'complaint_type', unique_key FROM stg WHERE complaint_type IS NULL
+UNION ALL SELECT 'latitude', unique_key FROM stg WHERE latitude IS NULL
+UNION ALL SELECT 'longitude', unique_key FROM stg WHERE longitude IS NULL"""
+
+CHECK_ACCEPTED_VALUES_SQL = f"""WITH {STG_SQL}
+SELECT complaint_type AS value_field, count(*) AS n_records FROM stg
+WHERE complaint_type IS NOT NULL AND complaint_type NOT IN ('Noise', 'Illegal Parking', 'Blocked Driveway')
+GROUP BY complaint_type"""
+
+CHECK_LATITUDE_SQL = f"""WITH {STG_SQL}
+SELECT unique_key, latitude FROM stg WHERE latitude IS NULL OR latitude < -90 OR latitude > 90"""
+
+CHECK_LONGITUDE_SQL = f"""WITH {STG_SQL}
+SELECT unique_key, longitude FROM stg WHERE longitude IS NULL OR longitude < -180 OR longitude > 180"""
+
+_CHECK_RESULTS_SQL = f"""WITH {STG_SQL},
+counts AS (
+  SELECT 'not_null_unique_key' AS check_name, 'error' AS severity, count(*) FILTER (WHERE unique_key IS NULL) AS failures FROM stg
+  UNION ALL SELECT 'not_null_created_date', 'error', count(*) FILTER (WHERE created_date IS NULL) FROM stg
+  UNION ALL SELECT 'not_null_complaint_type', 'error', count(*) FILTER (WHERE complaint_type IS NULL) FROM stg
+  UNION ALL SELECT 'not_null_latitude', 'error', count(*) FILTER (WHERE latitude IS NULL) FROM stg
+  UNION ALL SELECT 'not_null_longitude', 'error', count(*) FILTER (WHERE longitude IS NULL) FROM stg
+  UNION ALL SELECT 'unique_unique_key', 'error',
+    (SELECT count(*) FROM (SELECT unique_key FROM stg WHERE unique_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'accepted_values_complaint_type', 'warn',
+    (SELECT count(DISTINCT complaint_type) FROM stg WHERE complaint_type IS NOT NULL
+       AND complaint_type NOT IN ('Noise', 'Illegal Parking', 'Blocked Driveway'))
+  UNION ALL SELECT 'check_latitude', 'error',
+    count(*) FILTER (WHERE latitude IS NULL OR latitude < -90 OR latitude > 90) FROM stg
+  UNION ALL SELECT 'check_longitude', 'error',
+    count(*) FILTER (WHERE longitude IS NULL OR longitude < -180 OR longitude > 180) FROM stg
+),
+results AS (
+  SELECT check_name, severity, failures,
+         CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+  FROM counts
+)"""
+
+RUN_QUALITY_CHECKS_SQL = f"{_CHECK_RESULTS_SQL} SELECT * FROM results"
+
+CHECK_SUMMARY_SQL = f"""{_CHECK_RESULTS_SQL}
+SELECT count(*) FILTER (WHERE status = 'warn') AS warnings, count(*) FILTER (WHERE status = 'fail') AS failures
+FROM results"""
+
+_WS = r"[\t\n\v\f\r ]"
+
+MIGRATION_BLOCKERS_SQL = f"""
+WITH flagged AS (
+  SELECT unique_key,
+    unique_key IS NULL
+      OR NOT regexp_full_match(unique_key, '{_WS}*[+-]?[0-9]+{_WS}*')
+      OR TRY_CAST(regexp_replace(unique_key, '^{_WS}+|{_WS}+$', '', 'g') AS BIGINT) IS NULL AS bad_key,
+    created_date IS NOT NULL AND (
+      NOT regexp_full_match(created_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?')
+      OR TRY_CAST(replace(created_date, 'T', ' ') AS TIMESTAMP) IS NULL) AS bad_created_date,
+    latitude IS NOT NULL
+      AND NOT regexp_full_match(latitude, '{_WS}*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*') AS bad_latitude,
+    longitude IS NOT NULL
+      AND NOT regexp_full_match(longitude, '{_WS}*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*') AS bad_longitude
+  FROM legacy_requests
+),
+spellings AS (
+  SELECT unique_key, count(*) AS n_rows,
+         sum(count(*)) OVER (PARTITION BY regexp_replace(unique_key, '^{_WS}+|{_WS}+$', '', 'g')) AS total
+  FROM legacy_requests WHERE unique_key IS NOT NULL GROUP BY unique_key
+)
+SELECT 'bad_key' AS reason, unique_key, count(*) AS n_rows FROM flagged WHERE bad_key GROUP BY unique_key
+UNION ALL SELECT 'bad_created_date', unique_key, count(*) FROM flagged WHERE bad_created_date GROUP BY unique_key
+UNION ALL SELECT 'bad_latitude', unique_key, count(*) FROM flagged WHERE bad_latitude GROUP BY unique_key
+UNION ALL SELECT 'bad_longitude', unique_key, count(*) FROM flagged WHERE bad_longitude GROUP BY unique_key
+UNION ALL SELECT 'duplicate_key', unique_key, n_rows FROM spellings WHERE total >= 2"""
