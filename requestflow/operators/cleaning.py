@@ -83,12 +83,23 @@ def clean(raw: DataFrame, keep: Iterable[str] = PASS_THROUGH, formats: Iterable[
 
     No range checks, trimming of text or deduplication; columns in ``keep`` pass
     through unchecked.
+
+    Filtering on parsed columns after a projection would make the optimizer push the
+    filter below the projection and parse every value twice. Instead each row's
+    parsed values are built once as a struct, kept only when complete, and expanded
+    back into columns.
     """
     keep = [c for c in keep if c in raw.columns]
-    complete = select_complete(raw, keep=keep)
-    return typed(complete, keep=keep, formats=formats).dropna(
-        how="any", subset=["unique_key", "created_date", "latitude", "longitude"]
+    parsed = typed(select_complete(raw, keep=keep), keep=keep, formats=formats)
+    row = F.struct(*[F.col(f"`{c}`") for c in parsed.columns])
+    complete = F.filter(
+        F.array(row),
+        lambda r: r["unique_key"].isNotNull()
+        & r["created_date"].isNotNull()
+        & r["latitude"].isNotNull()
+        & r["longitude"].isNotNull(),
     )
+    return parsed.select(F.inline(complete))
 
 
 def stamp_load_date(df: DataFrame, load_date) -> DataFrame:
