@@ -79,7 +79,7 @@ class RequestApiReader(DataSourceReader):
     def read(self, partition: DayRange):
         if partition.since >= partition.until:
             return
-        fetch = _resolve(self.fetch)
+        fetch = getattr(self, "fetch_callable", None) or _resolve(self.fetch)
         offset = 0
         while True:
             page = fetch(self.url, partition.since, partition.until, self.page_size, offset)
@@ -112,12 +112,37 @@ def api_window(records: DataFrame, since: str, until: str, col: str = "created_d
     return records.where((t >= lo) & (t < hi))
 
 
-def read_api(spark: SparkSession, url: str, since: str, until: str, fetch: str | None = None,
+def _source_with(fetch):
+    """A data source class whose reader calls ``fetch`` (shipped to executors with the class)."""
+
+    class Source(RequestApiSource):
+        @classmethod
+        def name(cls):
+            return "request_api_custom"
+
+        def reader(self, schema):
+            reader = RequestApiReader(self.options)
+            reader.fetch_callable = fetch
+            return reader
+
+    return Source
+
+
+def read_api(spark: SparkSession, url: str, since: str, until: str, fetch=None,
              page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """All records the source holds with ``created_date`` in ``[since, until)``, fields as text."""
-    spark.dataSource.register(RequestApiSource)
+    """All records the source holds with ``created_date`` in ``[since, until)``, fields as text.
+
+    ``fetch`` is ``None`` (HTTP), a ``module:function`` path, or a callable with the
+    signature of ``http_fetch``.
+    """
+    if callable(fetch):
+        source = _source_with(fetch)
+        fetch = None
+    else:
+        source = RequestApiSource
+    spark.dataSource.register(source)
     reader = (
-        spark.read.format("request_api")
+        spark.read.format(source.name())
         .option("url", url)
         .option("since", since)
         .option("until", until)
