@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requestflow.functions.parsing import parse_timestamp
 from requestflow.operators import cleaning
 from requestflow.operators.approx import approx_distinct_keys
 from requestflow.operators.dedupe import first_wins
@@ -122,27 +123,26 @@ def late_arrivals_by_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys on two or more clean rows: rows, batches, first arrival, distinct versions, already stored."""
+    """Keys on two or more clean rows: rows, batches, first arrival, distinct versions, already stored.
+
+    One aggregate per (key, batch, version) combines repeated rows before the shuffle;
+    the distinct batch and version counts per key then run on that smaller result.
+    """
     cleaned = cleaning.clean(_feed(spark, tables_dir))
     version = F.struct("created_date", "complaint_type", "descriptor", "latitude", "longitude")
-    per_version = cleaned.groupBy("unique_key", version.alias("_v")).agg(
+    grouped = cleaned.groupBy("unique_key", "batch_date", version.alias("_v")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("ingest_seq").alias("_first")
     )
-    per_batch = cleaned.groupBy("unique_key", "batch_date").agg(F.count(F.lit(1)).alias("_n"))
-    versions = per_version.groupBy("unique_key").agg(
+    per_key = grouped.groupBy("unique_key").agg(
         F.sum("_n").cast("bigint").alias("n_rows"),
+        F.count_distinct("batch_date").alias("n_batches"),
         F.min("_first").alias("first_seq"),
-        F.count(F.lit(1)).alias("n_versions"),
+        F.count_distinct("_v").alias("n_versions"),
     ).where(F.col("n_rows") >= 2)
-    batches = per_batch.groupBy("unique_key").agg(F.count(F.lit(1)).alias("n_batches"))
     stored = read_table(spark, tables_dir, "stored_requests").select("unique_key", F.lit(True).alias("_stored"))
-    return (
-        versions.join(batches, "unique_key")
-        .join(stored, "unique_key", "left")
-        .select(
-            "unique_key", "n_rows", "n_batches", "first_seq", "n_versions",
-            F.coalesce(F.col("_stored"), F.lit(False)).alias("in_stored"),
-        )
+    return per_key.join(stored, "unique_key", "left").select(
+        "unique_key", "n_rows", "n_batches", "first_seq", "n_versions",
+        F.coalesce(F.col("_stored"), F.lit(False)).alias("in_stored"),
     )
 
 
@@ -172,6 +172,39 @@ def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.orderBy("_t", "ordinal").drop("_t", "ordinal")
 
 
+
+# Closing times before this are placeholders, not real closings.
+CLOSED_PLACEHOLDER_BEFORE = "1901-01-01 00:00:00"
+
+
+def resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lower-cased complaint type: how long closed requests took to close, in hours.
+
+    Each request counts once, in its latest version (highest arrival order among its
+    clean rows), since a re-sent record carries the newer status. A closing time that
+    does not parse, precedes the filing time or is a placeholder (before 1901) does
+    not count as closed. Quantiles come from a bounded sketch per group
+    (``percentile_approx``), so a type holding a large share of rows needs no more
+    memory than a rare one.
+    """
+    feed = _feed(spark, tables_dir)
+    cleaned = cleaning.clean(feed, keep=("ingest_seq", "batch_date", "closed_date"))
+    latest = first_wins(cleaned, keys=["unique_key"], order_by=(-F.col("ingest_seq"),))
+    closed_at = parse_timestamp("closed_date")
+    hours = F.timestamp_diff("SECOND", F.col("created_date"), closed_at) / 3600.0
+    valid = closed_at.isNotNull() & (closed_at >= F.col("created_date")) & (
+        closed_at >= F.lit(CLOSED_PLACEHOLDER_BEFORE).cast("timestamp_ntz")
+    )
+    timed = latest.select(F.lower("complaint_type").alias("complaint_type"), F.when(valid, hours).alias("hours"))
+    quantiles = F.percentile_approx("hours", [0.5, 0.9], 10000)
+    return timed.groupBy("complaint_type").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count("hours").alias("n_closed"),
+        F.avg("hours").alias("mean_hours"),
+        quantiles[0].alias("median_hours"),
+        quantiles[1].alias("p90_hours"),
+    )
+
 # DuckDB statements (over tables registered under their own names) stating what the
 # feed queries above return; tests compare each query with its statement.
 

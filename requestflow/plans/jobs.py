@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from requestflow.functions.parsing import reject_reason
 from requestflow.functions.periods import check_mode
-from requestflow.operators.cleaning import clean, initial_window, stamp_load_date, time_window
+from requestflow.operators.cleaning import clean, initial_window, stamp_load_date, time_window, typed
 from requestflow.operators.dedupe import first_wins
 from requestflow.operators.loading import (
     create_keyed_table,
@@ -234,44 +234,59 @@ def first_inserts(feed: DataFrame, stored: DataFrame) -> DataFrame:
 def load_funnel(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch: rows arriving, complete, clean, refused, distinct accepted keys, newly inserted.
 
-    Distinct keys per batch and the batch that first inserts each key come from one
-    per-(batch, key) aggregate, so a key repeated on many rows is combined before the
-    per-key shuffle.
+    One scan parses each row once and flags it; one aggregate per (batch, parsed key)
+    carries every count, so a key repeated on many rows is combined before its
+    shuffle. Per-batch totals, distinct keys and the batch that first inserts each key
+    are small aggregates on top of it.
     """
     complete = F.lit(True)
     for c in REQUIRED_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    per_batch = feed.groupBy("batch_date").agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_if(complete).alias("complete_rows")
+    parsed = typed(feed.withColumn("_complete", complete), keep=("ingest_seq", "batch_date", "_complete"))
+    is_clean = (
+        F.col("_complete")
+        & F.col("unique_key").isNotNull()
+        & F.col("created_date").isNotNull()
+        & F.col("latitude").isNotNull()
+        & F.col("longitude").isNotNull()
     )
-    cleaned = clean(feed).withColumn("_refused", reject_reason().isNotNull())
-    per_clean = cleaned.groupBy("batch_date").agg(
-        F.count(F.lit(1)).alias("clean_rows"), F.count_if("_refused").alias("rejected_rows")
+    flagged = parsed.select(
+        "batch_date",
+        F.when(is_clean, F.col("unique_key")).alias("unique_key"),
+        "ingest_seq",
+        "_complete",
+        is_clean.alias("_clean"),
+        (is_clean & reject_reason().isNotNull()).alias("_refused"),
+    )
+    accepted = F.col("_clean") & ~F.col("_refused")
+    per_key = flagged.groupBy("batch_date", "unique_key").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if("_complete").alias("_complete_rows"),
+        F.count_if("_clean").alias("_clean_rows"),
+        F.count_if("_refused").alias("_refused_rows"),
+        F.min(F.when(accepted, F.col("ingest_seq"))).alias("first_seq"),
     )
-    keys_by_batch = (
-        cleaned.where(~F.col("_refused"))
-        .groupBy("batch_date", "unique_key")
-        .agg(F.min("ingest_seq").alias("first_seq"))
+    per_batch = per_key.groupBy("batch_date").agg(
+        F.sum("_rows").alias("raw_rows"),
+        F.sum("_complete_rows").alias("complete_rows"),
+        F.sum("_clean_rows").alias("clean_rows"),
+        F.sum("_refused_rows").alias("rejected_rows"),
+        F.count("first_seq").alias("distinct_keys"),
     )
-    per_keys = keys_by_batch.groupBy("batch_date").agg(F.count(F.lit(1)).alias("distinct_keys"))
-    first_batch = keys_by_batch.groupBy("unique_key").agg(
-        F.min(F.struct("first_seq", "batch_date")).getField("batch_date").alias("batch_date")
+    first_batch = (
+        per_key.where(F.col("first_seq").isNotNull())
+        .groupBy("unique_key")
+        .agg(F.min(F.struct("first_seq", "batch_date")).getField("batch_date").alias("batch_date"))
     )
     per_inserted = (
         new_keys_only(first_batch, stored).groupBy("batch_date").agg(F.count(F.lit(1)).alias("inserted_rows"))
     )
-    out = per_batch
-    for part in (per_clean, per_keys, per_inserted):
-        out = out.join(part, "batch_date", "left")
     zero = F.lit(0).cast("bigint")
-    return out.select(
+    return per_batch.join(per_inserted, "batch_date", "left").select(
         "batch_date",
-        "raw_rows",
-        "complete_rows",
-        *[
-            F.coalesce(F.col(c), zero).cast("bigint").alias(c)
-            for c in ("clean_rows", "rejected_rows", "distinct_keys", "inserted_rows")
-        ],
+        *[F.col(c).cast("bigint").alias(c) for c in ("raw_rows", "complete_rows", "clean_rows", "rejected_rows",
+                                                     "distinct_keys")],
+        F.coalesce(F.col("inserted_rows"), zero).cast("bigint").alias("inserted_rows"),
     )
 
 

@@ -87,3 +87,24 @@ def test_json_hand_off_precision(spark):
     assert back["created_date"] == dt.datetime(2025, 6, 1, 10, 11, 12, 345000)
     assert back["complaint_type"] == "Café ☕" and back["descriptor"] == ""
     assert math.isclose(back["latitude"], 40.1234567890, abs_tol=1e-12)
+
+
+def test_resolution_times_latest_version(spark, tmp_path):
+    from requestflow.plans.ingest_jobs import resolution_times
+
+    # made-up feed: key 1 re-sent with a closing time, key 2 closed before it was filed, key 3 a placeholder
+    rows = [
+        (1, dt.date(2025, 6, 1), "1", "2025-06-01T00:00:00.000", None, "Noise", "d", "40.7", "-73.9"),
+        (2, dt.date(2025, 6, 2), "1", "2025-06-01T00:00:00.000", "2025-06-01T10:00:00.000", "NOISE", "d", "40.7", "-73.9"),
+        (3, dt.date(2025, 6, 2), "2", "2025-06-01T00:00:00.000", "2025-05-31T00:00:00.000", "Noise", "d", "40.7", "-73.9"),
+        (4, dt.date(2025, 6, 2), "3", "2025-06-01T00:00:00.000", "1900-01-01T00:00:00.000", "Noise", "d", "40.7", "-73.9"),
+        (5, dt.date(2025, 6, 2), "4", "2025-06-01T00:00:00.000", "2025-06-01T30:00:00.000", "Noise", "d", "40.7", "-73.9"),
+    ]
+    schema = ("ingest_seq bigint, batch_date date, unique_key string, created_date string, closed_date string, "
+              "complaint_type string, descriptor string, latitude string, longitude string")
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "request_feed.parquet"))
+    got = resolution_times(spark, str(tmp_path)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["complaint_type"], r["n_requests"], r["n_closed"], r["mean_hours"], r["median_hours"]) == (
+        "noise", 4, 1, 10.0, 10.0)
