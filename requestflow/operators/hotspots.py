@@ -5,7 +5,9 @@ square cells. A cell is dense when it holds at least ``min_share`` of all locate
 requests and at least ``min_count`` of them. Dense cells that touch (including
 diagonally) form one cluster, found by iterative minimum-label propagation over the
 dense cells until no label changes; each round is a join over the dense cells only
-and the lineage is cut with ``checkpoint()`` every few rounds.
+with pointer jumping, and the lineage is cut with ``checkpoint()`` every round. Dense
+cells are few by construction: each holds at least ``min_share`` of all located
+requests, so there are at most ``1 / min_share`` of them whatever the data size.
 """
 
 from __future__ import annotations
@@ -31,40 +33,56 @@ def _cells(requests: DataFrame, cell_deg: float) -> DataFrame:
     )
 
 
-def _propagate(dense: DataFrame, checkpoint_every: int = 5) -> DataFrame:
-    """Connected components of touching dense cells: ``cell_row, cell_col, label``."""
+def _propagate(dense: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Connected components of touching dense cells: ``cell_row, cell_col, label``.
+
+    Each round every cell takes the smallest label among itself and its neighbours,
+    then jumps to the label of that label's cell (pointer jumping), which halves long
+    chains each round, so the number of rounds grows with the logarithm of a
+    cluster's extent rather than with the extent. Every round is checkpointed to keep
+    plans shallow; the loop ends when no label changes.
+    """
     cells = dense.select("cell_row", "cell_col")
-    neighbours = cells.select(
-        "cell_row", "cell_col", F.explode(F.array(*[F.struct(F.lit(a).alias("dr"), F.lit(b).alias("dc")) for a, b in OFFSETS])).alias("o")
-    ).select(
-        "cell_row",
-        "cell_col",
-        (F.col("cell_row") + F.col("o.dr")).alias("n_row"),
-        (F.col("cell_col") + F.col("o.dc")).alias("n_col"),
+    offsets = F.array(*[F.struct(F.lit(a).alias("dr"), F.lit(b).alias("dc")) for a, b in OFFSETS])
+    edges = (
+        cells.select("cell_row", "cell_col", F.explode(offsets).alias("o"))
+        .select(
+            "cell_row",
+            "cell_col",
+            (F.col("cell_row") + F.col("o.dr")).alias("n_row"),
+            (F.col("cell_col") + F.col("o.dc")).alias("n_col"),
+        )
+        .join(cells.select(F.col("cell_row").alias("n_row"), F.col("cell_col").alias("n_col")), ["n_row", "n_col"])
+        .checkpoint()
     )
-    edges = neighbours.join(
-        cells.select(F.col("cell_row").alias("n_row"), F.col("cell_col").alias("n_col")), ["n_row", "n_col"]
-    ).checkpoint()
-    label = F.struct(F.col("cell_row"), F.col("cell_col"))
-    labels = cells.withColumn("label", label).checkpoint()
+    labels = cells.withColumn("label", F.struct(F.col("cell_row").alias("r"), F.col("cell_col").alias("c"))).checkpoint()
     rounds = 0
-    while True:
+    while max_rounds is None or rounds < max_rounds:
         rounds += 1
-        incoming = edges.join(
-            labels.select(F.col("cell_row").alias("n_row"), F.col("cell_col").alias("n_col"), F.col("label").alias("n_label")),
-            ["n_row", "n_col"],
-        ).groupBy("cell_row", "cell_col").agg(F.min("n_label").alias("n_label"))
-        updated = labels.join(incoming, ["cell_row", "cell_col"], "left").select(
-            "cell_row",
-            "cell_col",
-            F.least(F.col("label"), F.coalesce(F.col("n_label"), F.col("label"))).alias("label"),
-            (F.col("n_label").isNotNull() & (F.col("n_label") < F.col("label"))).alias("_changed"),
+        neighbour_min = (
+            edges.join(
+                labels.select(F.col("cell_row").alias("n_row"), F.col("cell_col").alias("n_col"), F.col("label").alias("n_label")),
+                ["n_row", "n_col"],
+            )
+            .groupBy("cell_row", "cell_col")
+            .agg(F.min("n_label").alias("n_label"))
+        )
+        hooked = labels.join(neighbour_min, ["cell_row", "cell_col"], "left").select(
+            "cell_row", "cell_col", F.least("label", F.coalesce("n_label", "label")).alias("label"), F.col("label").alias("old")
+        )
+        parent = labels.select(
+            F.col("cell_row").alias("p_row"), F.col("cell_col").alias("p_col"), F.col("label").alias("p_label")
         )
-        updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.cache()
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
+        jumped = hooked.join(
+            parent, (F.col("label.r") == F.col("p_row")) & (F.col("label.c") == F.col("p_col")), "left"
+        ).select(
+            "cell_row", "cell_col", F.least("label", F.coalesce("p_label", "label")).alias("label"), "old"
+        ).checkpoint()
+        changed = jumped.where(F.col("label") != F.col("old")).count()
+        labels = jumped.drop("old")
         if changed == 0:
             return labels
+    return labels
 
 
 def location_hotspots(requests: DataFrame, cell_deg: float = 0.01, min_share: float = 0.001,
@@ -76,7 +94,7 @@ def location_hotspots(requests: DataFrame, cell_deg: float = 0.01, min_share: fl
     threshold = max(min_count, min_share * total)
     dense = per_cell.where(F.col("n") >= threshold)
     labels = _propagate(dense)
-    cluster_id = F.concat_ws("_", F.col("label.cell_row").cast("string"), F.col("label.cell_col").cast("string"))
+    cluster_id = F.concat_ws("_", F.col("label.r").cast("string"), F.col("label.c").cast("string"))
     labelled = labels.select("cell_row", "cell_col", cluster_id.alias("cluster_id"))
     members = binned.join(labelled, ["cell_row", "cell_col"])
     per_type = members.groupBy("cluster_id", "complaint_type").agg(F.count(F.lit(1)).alias("_n"))
