@@ -7,6 +7,7 @@ zone suffixes) cannot let odd input through. Text that does not parse becomes nu
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -63,6 +64,21 @@ def parse_timestamp(c: str | Column, formats: Iterable[str] = ()) -> Column:
     return parsed
 
 
+def wall_clock(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a date, naive datetime or ISO text, independent of any time zone.
+
+    ``F.lit`` of a Python datetime builds a zoned timestamp from the Python process's
+    zone and converts it in the session's zone; going through ISO text avoids both.
+    """
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def too_long(c: str | Column, max_length: int = MAX_TEXT_LENGTH) -> Column:
     """True when the text, without trailing spaces, has more than ``max_length`` code points."""
     return F.coalesce(F.length(F.rtrim(_col(c))) > max_length, F.lit(False))

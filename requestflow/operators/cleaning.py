@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from requestflow.functions.parsing import parse_coordinate, parse_key, parse_timestamp
+from requestflow.functions.parsing import parse_coordinate, parse_key, parse_timestamp, wall_clock
 from requestflow.schema import REQUIRED_COLUMNS
 
 PASS_THROUGH = ("ingest_seq", "batch_date")
@@ -114,8 +114,8 @@ def _as_date(d) -> dt.date:
 def time_window(df: DataFrame, start: dt.date, end: dt.date, col: str = "created_date") -> DataFrame:
     """Rows whose time in ``col`` lies in ``[start 00:00, end 00:00)``; text columns are parsed first."""
     t = parse_timestamp(col) if dict(df.dtypes)[col] == "string" else F.col(col)
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    lo = wall_clock(start)
+    hi = wall_clock(end)
     return df.where((t >= lo) & (t < hi))
 
 

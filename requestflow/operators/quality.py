@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from requestflow.functions.parsing import wall_clock
 from requestflow.schema import ACCEPTED_COMPLAINT_TYPES
 
 NOT_NULL_COLUMNS = ("unique_key", "created_date", "complaint_type", "latitude", "longitude")
@@ -113,10 +114,10 @@ def summarize(results: DataFrame) -> DataFrame:
 
 def store_results(results: DataFrame, table: str, run_ts) -> DataFrame:
     """Append the results with the run timestamp to ``table`` (created on first use)."""
-    stamped = results.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz"))
+    stamped = results.withColumn("run_ts", wall_clock(run_ts))
     spark = results.sparkSession
     if spark.catalog.tableExists(table):
         stamped.select(*spark.table(table).columns).write.insertInto(table)
     else:
         stamped.write.format("parquet").saveAsTable(table)
-    return spark.table(table).where(F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz"))
+    return spark.table(table).where(F.col("run_ts") == wall_clock(run_ts))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from requestflow.functions.parsing import wall_clock
 from requestflow.plans.models import dim_time
 
 
@@ -22,7 +23,7 @@ def refresh_dim_time(spark: SparkSession, stg: DataFrame, table: str, full_refre
     exists = spark.catalog.tableExists(table)
     current_max = spark.table(table).agg(F.max("created_date")).first()[0] if exists and not full_refresh else None
     if current_max is not None:
-        rows = rows.where(F.col("created_date") > F.lit(current_max))
+        rows = rows.where(F.col("created_date") > wall_clock(current_max))
     if full_refresh and exists:
         rows.write.mode("overwrite").format("parquet").saveAsTable(table)
         return spark.table(table).count()
@@ -31,7 +32,7 @@ def refresh_dim_time(spark: SparkSession, stg: DataFrame, table: str, full_refre
         if current_max is None:
             return spark.table(table).count()
         # Before the append no row was newer than the old maximum.
-        return spark.table(table).where(F.col("created_date") > F.lit(current_max)).count()
+        return spark.table(table).where(F.col("created_date") > wall_clock(current_max)).count()
     rows.write.format("parquet").saveAsTable(table)
     return spark.table(table).count()
 
@@ -47,7 +48,7 @@ def replay_thresholds(initial_max, inserted: DataFrame, batch_col: str = "batch_
     per_batch = inserted.groupBy(batch_col).agg(F.max("created_date").alias("_batch_max"))
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     running = F.max("_batch_max").over(earlier)
-    base = F.lit(initial_max).cast("timestamp_ntz") if initial_max is not None else F.lit(None).cast("timestamp_ntz")
+    base = wall_clock(initial_max) if initial_max is not None else F.lit(None).cast("timestamp_ntz")
     return per_batch.select(
         batch_col,
         F.greatest(base, running).alias("max_before"),

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requestflow.functions.parsing import wall_clock
 from requestflow.operators.partitioning import scan_range
 
 
@@ -134,8 +135,8 @@ def _day_bounds(as_of, days: int):
     end = _day(as_of) + dt.timedelta(days=1)
     start = end - dt.timedelta(days=days)
     return (
-        F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"),
-        F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"),
+        wall_clock(start),
+        wall_clock(end),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from requestflow.functions.parsing import parse_timestamp
+from requestflow.functions.parsing import parse_timestamp, wall_clock
 from requestflow.schema import API_FIELDS
 
 DEFAULT_PAGE_SIZE = 1000
@@ -107,8 +107,8 @@ class RequestApiSource(DataSource):
 def api_window(records: DataFrame, since: str, until: str, col: str = "created_date") -> DataFrame:
     """Keep records whose ``created_date`` parses to a time in ``[since, until)``; text is unchanged."""
     t = parse_timestamp(col)
-    lo = F.lit(since).cast("timestamp_ntz")
-    hi = F.lit(until).cast("timestamp_ntz")
+    lo = wall_clock(since)
+    hi = wall_clock(until)
     return records.where((t >= lo) & (t < hi))
 
 
