@@ -4,12 +4,12 @@ Stored rows never change: a batch contributes only keys the table does not hold
 and within the batch the first row per key wins. Rows the typed table would refuse
 (text over 100 characters) are set aside first, so they never block a load.
 
-The key lookup is done in two joins so the big table is never shuffled for a small
-batch: stored keys are semi-joined against the batch's keys (AQE turns this into a
-broadcast of the batch keys when they are small at run time, and keeps a sort-merge
-join when they are not), and the batch is then anti-joined against that small hit
-list. New rows are staged to the job's folder before they are appended, which cuts
-the lineage and is what the caller gets back.
+The deduplicated batch is staged to the job's folder first. The key lookup is then
+done in two joins so the big table is never shuffled for a small batch: stored keys
+are semi-joined against the staged batch's keys (AQE turns this into a broadcast of
+the batch keys when they are small at run time, and keeps a sort-merge join when
+they are not), and the batch is anti-joined against that short hit list. New rows
+are staged again before they are appended: that copy is what the caller gets back.
 """
 
 from __future__ import annotations
@@ -42,7 +42,21 @@ def reject_counts(clean: DataFrame, by: str = "batch_date") -> DataFrame:
 
 
 def new_keys_only(batch: DataFrame, existing_keys: DataFrame, key: str = "unique_key") -> DataFrame:
-    """Rows of ``batch`` whose key is not in ``existing_keys`` (semi-join, then anti-join)."""
+    """Rows of ``batch`` whose key is not in ``existing_keys`` (one anti-join).
+
+    Use this when the batch is about as large as the table (whole-feed jobs); AQE
+    broadcasts the key side if it turns out small and sort-merges otherwise.
+    """
+    return batch.join(existing_keys.select(key), key, "left_anti")
+
+
+def new_keys_of_small_batch(batch: DataFrame, existing_keys: DataFrame, key: str = "unique_key") -> DataFrame:
+    """Rows of ``batch`` whose key is not in ``existing_keys``, without shuffling the table.
+
+    The table's keys are semi-joined against the batch's keys (broadcast by AQE when
+    they are small at run time), and the batch is anti-joined against that short hit
+    list. ``batch`` is read twice, so pass a materialized (staged) batch.
+    """
     hits = existing_keys.select(key).join(batch.select(key), key, "left_semi")
     return batch.join(hits, key, "left_anti")
 
@@ -71,14 +85,15 @@ def insert_ignore(batch: DataFrame, table: str, stage_path: str, key: str = "uni
     """Append the first accepted row of each key the table lacks; return the appended rows.
 
     ``batch`` holds clean rows (any number of batch days); refused rows must already
-    be split off. Loading the same rows again appends nothing.
+    be split off. The deduplicated batch is staged once, so its keys and rows are read
+    from that copy rather than recomputed. Loading the same rows again appends nothing.
     """
     spark = batch.sparkSession
     create_keyed_table(spark, table)
     target_cols = spark.table(table).columns
-    winners = first_wins(batch, keys=[key], order_by=order_by)
-    new_rows = new_keys_only(winners, spark.table(table), key).select(*target_cols)
-    staged = stage(new_rows, stage_path)
+    winners = stage(first_wins(batch, keys=[key], order_by=order_by), f"{stage_path}/batch")
+    new_rows = new_keys_of_small_batch(winners, spark.table(table), key).select(*target_cols)
+    staged = stage(new_rows, f"{stage_path}/new")
     staged.write.insertInto(table)
     return staged
 
@@ -140,8 +155,8 @@ def load_partitioned(batch: DataFrame, table: str, stage_path: str, mode: str =
     check_mode(mode)
     spark = batch.sparkSession
     ensure_partitions(spark, table, batch, mode)
-    winners = first_wins(batch, keys=[key], order_by=order_by)
-    new_rows = with_period_start(new_keys_only(winners, spark.table(table), key), mode).select(*PARTITIONED_COLUMNS)
-    staged = stage(new_rows, stage_path)
+    winners = stage(first_wins(batch, keys=[key], order_by=order_by), f"{stage_path}/batch")
+    new_rows = with_period_start(new_keys_of_small_batch(winners, spark.table(table), key), mode)
+    staged = stage(new_rows.select(*PARTITIONED_COLUMNS), f"{stage_path}/new")
     staged.write.insertInto(table)
     return staged

@@ -298,7 +298,8 @@ def incremental_history(spark: SparkSession, feed: DataFrame, stored: DataFrame)
     """
     initial = dim_time(staging(stored))
     initial_max = initial.agg(F.max("created_date")).first()[0]
-    inserted = first_inserts(feed, stored)
+    # Read twice below (per-batch thresholds and the rows themselves): materialize once.
+    inserted = first_inserts(feed, stored).checkpoint()
     return initial, replay_additions(initial_max, inserted)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from requestflow.operators.cleaning import clean
 from requestflow.operators.dedupe import first_wins
-from requestflow.operators.loading import new_keys_only, split_rejects
+from requestflow.operators.loading import new_keys_of_small_batch, split_rejects
 from requestflow.plans.jobs import Warehouse
 from requestflow.plans.models import complaint_summary, staging
 from requestflow.schema import LANDED_PAGE_SCHEMA, REQUEST_COLUMNS
@@ -85,6 +85,7 @@ def process_pages(pages: DataFrame, batch_id: int, base: DataFrame, wh: Warehous
     """Load one micro-batch of landed pages; safe to run again for the same ``batch_id``."""
     spark = pages.sparkSession
     status = with_page_status(pages).withColumn("reason", quarantine_reason(pages)).persist()
+    winners = None
     try:
         _overwrite_partition(
             status.where(F.col("reason").isNotNull()).select("page_id", "batch_date", "landed_at", "reason", "body"),
@@ -96,14 +97,16 @@ def process_pages(pages: DataFrame, batch_id: int, base: DataFrame, wh: Warehous
         cleaned = clean(records, keep=("page_id", "batch_date", "landed_at", "position"))
         accepted, rejected = split_rejects(cleaned)
         _overwrite_partition(rejected, wh.stream_rejected, batch_id)
-        winners = first_wins(accepted, keys=["unique_key"], order_by=PAGE_ORDER)
+        winners = first_wins(accepted, keys=["unique_key"], order_by=PAGE_ORDER).persist()
         earlier = spark.table(wh.stream_appended).where(F.col("batch_id") < batch_id).select("unique_key")
         held = base.select("unique_key").unionByName(earlier)
-        new_rows = new_keys_only(winners, held).withColumn("load_date", F.col("batch_date")).select(*APPENDED_COLUMNS)
-        _overwrite_partition(new_rows, wh.stream_appended, batch_id)
+        new_rows = new_keys_of_small_batch(winners, held).withColumn("load_date", F.col("batch_date"))
+        _overwrite_partition(new_rows.select(*APPENDED_COLUMNS), wh.stream_appended, batch_id)
         appended = spark.table(wh.stream_appended).where(F.col("batch_id") == batch_id)
         _overwrite_partition(complaint_summary(staging(appended)), wh.type_day_deltas, batch_id)
     finally:
+        if winners is not None:
+            winners.unpersist()
         status.unpersist()
 
 
