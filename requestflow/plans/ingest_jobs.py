@@ -13,14 +13,14 @@ from requestflow.functions.parsing import parse_timestamp
 from requestflow.operators import cleaning
 from requestflow.operators.approx import approx_distinct_keys
 from requestflow.operators.dedupe import first_wins
-from requestflow.operators.loading import reject_counts
+from requestflow.operators.loading import reject_counts, split_rejects, store_rejects
 from requestflow.operators.quality import unique
 from requestflow.sources import landed
 from requestflow.sources.api import api_window
 from requestflow.sources.profile import profile
 from requestflow.sources.records import decode_records, write_records
 from requestflow.sources.tables import PROJECT_TABLES, read_table
-from requestflow.session import new_run_dir
+from requestflow.session import new_database, new_run_dir
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,8 +107,16 @@ def dedupe_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per batch: clean rows and how many of them the typed table refuses."""
-    return reject_counts(cleaning.clean(_feed(spark, tables_dir)))
+    """Per batch: clean rows and how many of them the typed table refuses.
+
+    The refused rows themselves are kept, with their reason, in a reject table
+    partitioned by batch date.
+    """
+    cleaned = cleaning.clean(_feed(spark, tables_dir))
+    _, rejected = split_rejects(cleaned)
+    db = new_database(spark, "rejects")
+    store_rejects(rejected.withColumn("run_date", F.col("batch_date")), f"{db}.rejected_rows")
+    return reject_counts(cleaned)
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:

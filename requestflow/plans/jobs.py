@@ -27,6 +27,7 @@ from requestflow.operators.loading import (
     new_keys_only,
     split_rejects,
     stage,
+    store_rejects,
 )
 from requestflow.operators.quality import run_checks, store_results, summarize
 from requestflow.plans.incremental import refresh_dim_time, replay_additions
@@ -114,7 +115,7 @@ def run_day(spark: SparkSession, feed: DataFrame, wh: Warehouse, run_date, mode:
     run_dir = new_run_dir(spark, f"day-{day:%Y%m%d}")
     cleaned = stage(clean(batch), f"{run_dir}/clean")
     accepted, rejected = split_rejects(cleaned)
-    rejected.withColumn("run_date", F.lit(day)).write.mode("append").format("parquet").saveAsTable(wh.rejected_rows)
+    store_rejects(rejected.withColumn("run_date", F.lit(day)), wh.rejected_rows)
     create_keyed_table(spark, wh.requests)
     inserted = insert_ignore(accepted, wh.requests, f"{run_dir}/inserted")
     load_partitioned(stamp_load_date(accepted, day), wh.requests_partitioned, f"{run_dir}/partitioned", mode)
@@ -138,7 +139,7 @@ def first_run(spark: SparkSession, feed: DataFrame, wh: Warehouse, run_date, mod
     source = feed.where(F.col("batch_date") <= F.lit(day))
     cleaned = stage(clean(initial_window(source, day, lookback_days)), f"{run_dir}/clean")
     accepted, rejected = split_rejects(cleaned)
-    rejected.withColumn("run_date", F.lit(day)).write.mode("append").format("parquet").saveAsTable(wh.rejected_rows)
+    store_rejects(rejected.withColumn("run_date", F.lit(day)), wh.rejected_rows)
     create_keyed_table(spark, wh.requests)
     create_partitioned_table(spark, wh.requests_partitioned, mode)
     insert_ignore(accepted, wh.requests, f"{run_dir}/inserted")
@@ -162,9 +163,7 @@ def backfill(spark: SparkSession, feed: DataFrame, wh: Warehouse, start, end, mo
     run_dir = new_run_dir(spark, f"backfill-{start_d:%Y%m%d}-{end_d:%Y%m%d}")
     window = time_window(feed, start_d, end_d + dt.timedelta(days=1))
     accepted, rejected = split_rejects(clean(window))
-    rejected.withColumn("run_date", F.to_date("created_date")).write.mode("append").format("parquet").saveAsTable(
-        wh.rejected_rows
-    )
+    store_rejects(rejected.withColumn("run_date", F.to_date("created_date")), wh.rejected_rows)
     dated = accepted.withColumn("load_date", F.to_date("created_date"))
     loaded = load_partitioned(dated, wh.requests_partitioned, f"{run_dir}/partitioned", mode,
                               order_by=("load_date", "ingest_seq"))

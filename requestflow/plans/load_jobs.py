@@ -23,6 +23,7 @@ from requestflow.operators.loading import (
     insert_ignore,
     load_partitioned as _load_partitioned,
     split_rejects,
+    store_rejects,
 )
 from requestflow.operators.migration import migrate
 from requestflow.operators.partitioning import periods_needed
@@ -68,7 +69,7 @@ def load_partitioned(spark: SparkSession, tables_dir: str, mode: str = "week") -
     wh = _warehouse(spark, "partitioned")
     create_partitioned_table(spark, wh.requests_partitioned, mode, _stored(spark, tables_dir))
     accepted, rejected = split_rejects(cleaning.clean(_feed(spark, tables_dir)))
-    rejected.write.format("parquet").saveAsTable(wh.rejected_rows)
+    store_rejects(rejected.withColumn("run_date", F.col("batch_date")), wh.rejected_rows)
     dated = accepted.withColumn("load_date", F.col("batch_date"))
     return _load_partitioned(dated, wh.requests_partitioned, f"{new_run_dir(spark, 'partitioned')}/inserted", mode)
 

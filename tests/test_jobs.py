@@ -25,7 +25,7 @@ def test_run_day_sequence(spark):
     assert counts(jobs.run_day(spark, feed, wh, D2)) == (6, 5, 1, 0, 1, 2)
     assert spark.table(wh.requests).count() == 6
     assert spark.table(wh.requests_partitioned).count() == 6
-    assert spark.table(wh.rejected_rows).count() == 2
+    assert spark.table(wh.rejected_rows).count() == 1  # the rerun replaced its day's refused rows
     assert spark.table(wh.check_results).count() == 27
     assert {r["table_name"] for r in jobs.refresh_marts(spark, wh).collect()} == set(jobs.MART_TABLES)
     assert spark.table(wh.dim_time_incremental).count() == 6
