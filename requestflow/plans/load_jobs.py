@@ -32,7 +32,7 @@ from requestflow.plans import jobs
 from requestflow.plans.ingest_jobs import FEED_PARSED_SQL
 from requestflow.plans.report_jobs import MIGRATION_BLOCKERS_SQL, STG_SQL
 from requestflow.plans.jobs import Warehouse
-from requestflow.plans.models import staging
+from requestflow.plans.models import dim_complaint_type, register_staging_view, staging
 from requestflow.session import new_database, new_run_dir
 from requestflow.sources.tables import read_table, table_path
 from requestflow.streaming import ingest
@@ -55,6 +55,28 @@ def _register_stored(spark: SparkSession, tables_dir: str, wh: Warehouse) -> Non
     spark.sql(f"CREATE TABLE {wh.requests} USING parquet LOCATION '{table_path(tables_dir, 'stored_requests')}'")
 
 
+def stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded table scanned by its catalog name (registered in place, nothing copied)."""
+    wh = _warehouse(spark, "scan")
+    _register_stored(spark, tables_dir, wh)
+    return spark.table(wh.requests)
+
+
+def materialized_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A model's full result written as a table (the complaint-type mart) and read back by name."""
+    wh = _warehouse(spark, "mart")
+    _register_stored(spark, tables_dir, wh)
+    jobs.materialize_table(dim_complaint_type(staging(spark.table(wh.requests))), wh.dim_complaint_type)
+    return spark.table(wh.dim_complaint_type)
+
+
+def published_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging view published in the catalog over the loaded table, read by its name."""
+    wh = _warehouse(spark, "view")
+    _register_stored(spark, tables_dir, wh)
+    return register_staging_view(spark, wh.requests, wh.stg_requests)
+
+
 def load_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every feed batch into the keyed table seeded from the loaded rows; return the inserted rows."""
     wh = _warehouse(spark, "keyed")

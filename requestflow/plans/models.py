@@ -45,8 +45,7 @@ WHERE created_date IS NOT NULL
 
 def register_staging_view(spark: SparkSession, table: str, view: str) -> DataFrame:
     """Publish staging as a named view over ``table``; being a view, it reflects later loads."""
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {STAGING_SQL.format(table=table)}")
-    return spark.table(view)
+    return materialize_view(spark, view, STAGING_SQL.format(table=table))
 
 
 def dim_complaint_type(stg: DataFrame) -> DataFrame:
@@ -179,6 +178,12 @@ def type_case_variants(requests: DataFrame) -> DataFrame:
     )
 
 
+def materialize_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """Publish ``sql`` as a catalog view; it is re-evaluated on every read, so it sees later loads."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+    return spark.table(name)
+
+
 def publish_view(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Register ``df`` as a session view and return it by name."""
     df.createOrReplaceTempView(name)

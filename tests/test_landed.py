@@ -85,3 +85,19 @@ def test_against_python_json(spark, sf0001):
     assert sorted(tuple(r) for r in landed.explode_records(df).collect()) == sorted(expected_records)
     got_missing = sorted((r["page_id"], r["missing_field"]) for r in landed.missing_required(df).collect())
     assert got_missing == sorted(expected_missing)
+
+
+def test_read_json_array_files(spark, tmp_path):
+    from requestflow.sources.records import read_records
+
+    # made-up API response files: an absent key reads as null, numbers stay text when inferring
+    (tmp_path / "a.json").write_text(json.dumps([FULL, {"unique_key": "2", "latitude": 40.5}]))
+    (tmp_path / "b.json").write_text(json.dumps([{"unique_key": "3", "extra": "x"}]))
+    df = read_records(spark, str(tmp_path))
+    rows = {r["unique_key"]: r for r in df.collect()}
+    assert sorted(rows) == ["1", "2", "3"]
+    assert rows["2"]["latitude"] == "40.5"
+    assert rows["2"]["descriptor"] is None
+    assert dict(df.dtypes)["latitude"] == "string"
+    typed = read_records(spark, str(tmp_path), schema="unique_key string, latitude double")
+    assert {r["unique_key"]: r["latitude"] for r in typed.collect()}["2"] == 40.5
