@@ -101,8 +101,8 @@ def location_hotspots(requests: DataFrame, cell_deg: float = 0.01, min_share: fl
     top_type = per_type.groupBy("cluster_id").agg(
         F.max_by("complaint_type", F.struct("_n", F.col("complaint_type"))).alias("top_complaint_type")
     )
+    n_cells = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_cells"))
     stats = members.groupBy("cluster_id").agg(
-        F.countDistinct("cell_row", "cell_col").alias("n_cells"),
         F.count(F.lit(1)).alias("n_requests"),
         F.avg("latitude").alias("center_latitude"),
         F.avg("longitude").alias("center_longitude"),
@@ -111,4 +111,8 @@ def location_hotspots(requests: DataFrame, cell_deg: float = 0.01, min_share: fl
         F.min("longitude").alias("min_longitude"),
         F.max("longitude").alias("max_longitude"),
     )
-    return stats.join(top_type, "cluster_id").orderBy(F.desc("n_requests"), "cluster_id")
+    return (
+        n_cells.join(stats, "cluster_id")
+        .join(top_type, "cluster_id")
+        .orderBy(F.desc("n_requests"), "cluster_id")
+    )

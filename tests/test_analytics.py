@@ -108,3 +108,19 @@ def test_resolution_times_latest_version(spark, tmp_path):
     r = got[0]
     assert (r["complaint_type"], r["n_requests"], r["n_closed"], r["mean_hours"], r["median_hours"]) == (
         "noise", 4, 1, 10.0, 10.0)
+
+
+def test_profile_columns_against_parquet_metadata(spark, sf0001):
+    import pyarrow.parquet as pq
+
+    from requestflow.plans.ingest_jobs import profile_columns
+
+    got = {(r["table_name"], r["column_name"]): r for r in profile_columns(spark, sf0001).collect()}
+    for name in ("request_feed", "landed_pages", "stored_requests", "legacy_requests", "load_runs"):
+        table = pq.read_table(f"{sf0001}/{name}.parquet")
+        for col in table.column_names:
+            row = got[(name, col)]
+            assert row["n_rows"] == table.num_rows
+            assert row["n_non_null"] == table.num_rows - table.column(col).null_count
+    assert got[("landed_pages", "landed_at")]["dtype"] == "timestamp_ntz"
+    assert got[("request_feed", "batch_date")]["dtype"] == "date"
