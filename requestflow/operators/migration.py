@@ -90,13 +90,15 @@ def strict_projection(df: DataFrame) -> DataFrame:
     )
 
 
-def migrate(spark: SparkSession, table: str, views: dict[str, str] | None = None) -> tuple[bool, int]:
+def migrate(spark: SparkSession, table: str, views: dict[str, str] | None = None,
+            drop_old: bool = False) -> tuple[bool, int]:
     """Rewrite ``table`` with strict types and swap it in, or leave everything as it was.
 
     ``views`` maps each dependent view name to its defining SQL; they are recreated over
     the new table. Steps: check the blockers; write the typed copy; verify it lost no
-    row or value; rename the old table aside, rename the copy in, recreate the views,
-    drop the old table last. Returns ``(migrated, rows under the name afterwards)``.
+    row or value; rename the old table aside (``<table>__untyped``), rename the copy in,
+    recreate the views, and last, only when ``drop_old`` is set, drop the old table.
+    Returns ``(migrated, rows under the name afterwards)``.
     """
     old = spark.table(table)
     if not migration_blockers(old).isEmpty():
@@ -116,5 +118,6 @@ def migrate(spark: SparkSession, table: str, views: dict[str, str] | None = None
     spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
     for name, sql in (views or {}).items():
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
-    spark.sql(f"DROP TABLE {aside}")
+    if drop_old:
+        spark.sql(f"DROP TABLE {aside}")
     return True, spark.table(table).count()

@@ -133,7 +133,8 @@ def migrate_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     views = {f"{wh.db}.{name}": sql.format(table=wh.requests) for name, sql in DEPENDENT_VIEWS.items()}
     for name, sql in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
-    migrated, rows = migrate(spark, wh.requests, views)
+    # The old table is this run's own copy, so it is dropped once the new one is in place.
+    migrated, rows = migrate(spark, wh.requests, views, drop_old=True)
     return spark.createDataFrame([(migrated, rows)], "migrated boolean, table_rows bigint")
 
 

@@ -15,7 +15,6 @@ import urllib.parse
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from requestflow.functions.parsing import parse_timestamp, wall_clock

@@ -43,6 +43,7 @@ def test_hotspots_find_two_clusters(spark):
 
 
 def test_anomalies_flag_spike(spark):
+    # made-up daily counts: a steady 10-12 a day with one spike of 60
     start = dt.date(2025, 1, 1)
     rows = []
     key = 0

@@ -20,6 +20,7 @@ def test_refresh_dim_time_appends_only_newer(spark):
     t = dt.datetime
     schema = "unique_key string, created_date timestamp_ntz, complaint_type string, descriptor string, " \
              "latitude double, longitude double"
+    # made-up staging rows: one first load, then a tied, a late and two newer rows
     first = spark.createDataFrame([("1", t(2025, 5, 1, 10), "a", "d", 1.0, 1.0)], schema)
     assert refresh_dim_time(spark, first, table) == 1
     later = spark.createDataFrame(

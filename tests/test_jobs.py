@@ -85,6 +85,7 @@ RUNS_SCHEMA = "run_id bigint, run_date date, run_kind string, partition_mode str
 
 
 def test_owed_runs_and_unloaded_batches(spark):
+    # made-up run log: success, a failure followed by a running retry, a skip, two failures, a gap
     t = dt.datetime
     runs = spark.createDataFrame(
         [

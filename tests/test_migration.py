@@ -5,6 +5,7 @@ from requestflow.session import new_database
 
 SCHEMA = "unique_key string, created_date string, complaint_type string, descriptor string, latitude string, " \
          "longitude string"
+# Made-up legacy rows; BAD adds deliberately malformed keys, dates and coordinates.
 GOOD = [
     ("1", "2023-01-01T10:00:00.000", "Noise", "Loud", "40.7", "-73.9"),
     (" 2 ", "2023-01-02 11:00:00", "NOISE", None, " 4.07e1 ", "-73.9"),
@@ -59,7 +60,7 @@ def test_failed_migration_leaves_everything(spark):
 
 def test_successful_migration_swaps_types_and_views(spark):
     table, views = setup_table(spark, GOOD)
-    assert migrate(spark, table, views) == (True, 3)
+    assert migrate(spark, table, views, drop_old=True) == (True, 3)
     types = dict(spark.table(table).dtypes)
     assert (types["unique_key"], types["created_date"], types["latitude"]) == ("bigint", "timestamp_ntz", "double")
     rows = {r["unique_key"]: r for r in spark.table(table).collect()}
@@ -67,3 +68,9 @@ def test_successful_migration_swaps_types_and_views(spark):
     assert rows[3]["created_date"] is None
     assert spark.table(list(views)[0]).count() == 3
     assert not spark.catalog.tableExists(f"{table}__untyped")
+
+
+def test_old_table_kept_unless_asked(spark):
+    table, views = setup_table(spark, GOOD)
+    assert migrate(spark, table, views) == (True, 3)
+    assert spark.table(f"{table}__untyped").count() == 3

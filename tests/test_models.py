@@ -12,6 +12,7 @@ STORED_SCHEMA = (
 
 
 def stored(spark):
+    # made-up loaded rows with a Sunday, mixed case, a year end, an undated row and a null type
     t = dt.datetime
     rows = [
         (1, t(2025, 5, 4, 23, 59, 59), "Noise", "Loud", 40.7, -73.9, dt.date(2025, 5, 5)),

@@ -20,6 +20,7 @@ def test_not_null_and_ranges(spark):
 
 
 def test_unique_and_accepted_values(spark):
+    # made-up keys and types, including a repeated key and a lower-cased accepted value
     df = spark.createDataFrame(
         [("1", "Noise"), ("1", "noise"), ("2", "Illegal Parking"), (None, None), (None, "Noise")],
         "unique_key string, complaint_type string",
