@@ -36,20 +36,21 @@ def split_rejects(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 def store_rejects(rejected: DataFrame, table: str, by: str = "run_date") -> None:
     """Keep refused rows with their reason in ``table``, partitioned by ``by``.
 
-    Each run replaces only its own partitions (dynamic partition overwrite), so
-    rerunning a day does not store its refused rows twice.
+    The table is created with dynamic partition overwrite, so each run replaces only
+    its own partitions and rerunning a day does not store its refused rows twice.
     """
     spark = rejected.sparkSession
     cols = [c for c in rejected.columns if c != by] + [by]
     if not spark.catalog.tableExists(table):
-        rejected.select(*cols).write.partitionBy(by).format("parquet").saveAsTable(table)
+        (
+            rejected.select(*cols)
+            .write.partitionBy(by)
+            .option("partitionOverwriteMode", "dynamic")
+            .format("parquet")
+            .saveAsTable(table)
+        )
         return
-    (
-        rejected.select(*spark.table(table).columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
-    )
+    rejected.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
 
 
 def reject_counts(clean: DataFrame, by: str = "batch_date") -> DataFrame:

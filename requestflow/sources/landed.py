@@ -1,11 +1,12 @@
 """Landed JSON pages: one row per page whose ``body`` is a JSON array of request objects.
 
-Each body is parsed once, into ``array<map<string,string>>``: a map keeps every field
-an object carries (so an absent field and a JSON null stay distinguishable through
-``map_keys``), values arrive as text, and a body that is not a JSON array of objects
-(truncated, ``null``, a bare object) parses to null. All of it is per-row work inside
-one narrow stage; only the field inventory shuffles, and only after partial
-aggregation.
+Each body's objects are parsed once, into ``array<map<string,string>>``: a map keeps
+every field an object carries (so an absent field and a JSON null stay
+distinguishable through ``map_keys``), values arrive as text, and a body that is not a
+JSON array of objects (truncated, ``null``, a bare object) parses to null. Whether a
+page is a valid batch, and how many records it holds, is ``json_array_length``. All
+of it is per-row work inside one narrow stage; only the field inventory shuffles,
+and only after partial aggregation.
 """
 
 from __future__ import annotations
@@ -36,14 +37,18 @@ def missing_fields_of(objects: Column, required: Iterable[str] = REQUIRED_COLUMN
 
 
 def with_page_status(pages: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Add ``objects``, ``is_valid``, ``n_records``, ``is_empty`` and ``missing_fields``."""
-    objects = page_objects("body")
+    """Add ``objects``, ``is_valid``, ``n_records``, ``is_empty`` and ``missing_fields``.
+
+    Validity and size come from ``json_array_length`` (any valid JSON array counts, even
+    one whose elements are not objects); the objects come from the one map parse.
+    """
+    length = F.json_array_length("body").cast("bigint")
+    objects = F.coalesce(page_objects("body"), F.array().cast(PAGE_OBJECTS_TYPE))
     return (
-        pages.withColumn("objects", objects)
-        .withColumn("is_valid", F.col("objects").isNotNull())
-        .withColumn("n_records", F.size("objects").cast("bigint"))
-        .withColumn("n_records", F.when(F.col("is_valid"), F.col("n_records")))
+        pages.withColumn("n_records", length)
+        .withColumn("is_valid", F.col("n_records").isNotNull())
         .withColumn("is_empty", F.col("is_valid") & (F.col("n_records") == 0))
+        .withColumn("objects", F.when(F.col("is_valid"), objects))
         .withColumn(
             "missing_fields",
             F.when(F.col("is_valid") & ~F.col("is_empty"), missing_fields_of(F.col("objects"), required)),
@@ -83,11 +88,12 @@ def explode_records(pages: DataFrame, fields: Iterable[str] = API_FIELDS,
                     keep: Iterable[str] = ("page_id",), objects: str | None = None) -> DataFrame:
     """One row per object of each valid page, at its 0-based ``position``, fields as text.
 
-    An absent field and a JSON null both give null; other fields are ignored.
+    An absent field and a JSON null both give null; other fields are ignored; array
+    elements that are not objects give no row.
     """
     objects_col = F.col(objects) if objects else page_objects("body")
     exploded = pages.select(*keep, F.posexplode(objects_col).alias("position", "_obj"))
-    return exploded.select(
+    return exploded.where(F.col("_obj").isNotNull()).select(
         *keep,
         F.col("position").cast("int").alias("position"),
         *[F.col("_obj").getItem(f).alias(f) for f in fields],

@@ -17,13 +17,15 @@ way: one partition of count deltas per micro-batch on top of the base counts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from requestflow.operators.cleaning import clean
 from requestflow.operators.dedupe import first_wins
-from requestflow.operators.loading import new_keys_of_small_batch, split_rejects
+from requestflow.operators.loading import new_keys_of_small_batch, split_rejects, stage
 from requestflow.plans.jobs import Warehouse
 from requestflow.plans.models import complaint_summary, staging
 from requestflow.schema import LANDED_PAGE_SCHEMA, REQUEST_COLUMNS
@@ -46,25 +48,27 @@ def landed_page_stream(spark: SparkSession, folder: str, glob: str | None = None
     return reader.parquet(folder)
 
 
+# Inserts that overwrite replace only the partitions they write to.
+_DYNAMIC = "OPTIONS ('partitionOverwriteMode' = 'dynamic')"
+
+
+# Tables the stream writes, one partition per micro-batch: name -> columns before batch_id.
+STREAM_TABLES = {
+    "stream_appended": "unique_key BIGINT, created_date TIMESTAMP_NTZ, complaint_type STRING, descriptor STRING, "
+                       "latitude DOUBLE, longitude DOUBLE, load_date DATE",
+    "stream_quarantine": "page_id BIGINT, batch_date DATE, landed_at TIMESTAMP_NTZ, reason STRING, body STRING",
+    "stream_rejected": "page_id BIGINT, position INT, unique_key BIGINT, created_date TIMESTAMP_NTZ, "
+                       "complaint_type STRING, descriptor STRING, latitude DOUBLE, longitude DOUBLE, reject_reason STRING",
+    "type_day_deltas": "complaint_type STRING, complaint_day DATE, complaint_count BIGINT",
+}
+
+
 def _create_tables(spark: SparkSession, wh: Warehouse, base: DataFrame) -> None:
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.stream_appended} (unique_key BIGINT, created_date TIMESTAMP_NTZ, "
-        "complaint_type STRING, descriptor STRING, latitude DOUBLE, longitude DOUBLE, load_date DATE, "
-        "batch_id BIGINT) USING parquet PARTITIONED BY (batch_id)"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.stream_quarantine} (page_id BIGINT, batch_date DATE, "
-        "landed_at TIMESTAMP_NTZ, reason STRING, body STRING, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id)"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.stream_rejected} (page_id BIGINT, position INT, unique_key BIGINT, "
-        "created_date TIMESTAMP_NTZ, complaint_type STRING, descriptor STRING, latitude DOUBLE, longitude DOUBLE, "
-        "reject_reason STRING, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id)"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.type_day_deltas} (complaint_type STRING, complaint_day DATE, "
-        "complaint_count BIGINT, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id)"
-    )
+    for name, cols in STREAM_TABLES.items():
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {getattr(wh, name)} ({cols}, batch_id BIGINT) "
+            f"USING parquet {_DYNAMIC} PARTITIONED BY (batch_id)"
+        )
     if not spark.catalog.tableExists(wh.type_day_base):
         complaint_summary(staging(base)).write.format("parquet").saveAsTable(wh.type_day_base)
 
@@ -72,17 +76,16 @@ def _create_tables(spark: SparkSession, wh: Warehouse, base: DataFrame) -> None:
 def _overwrite_partition(df: DataFrame, table: str, batch_id: int) -> None:
     spark = df.sparkSession
     cols = spark.table(table).columns
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .select(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
-    )
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*cols).write.mode("overwrite").insertInto(table)
+
 
+def process_pages(pages: DataFrame, batch_id: int, base: DataFrame, wh: Warehouse, work_dir: str) -> None:
+    """Load one micro-batch of landed pages; safe to run again for the same ``batch_id``.
 
-def process_pages(pages: DataFrame, batch_id: int, base: DataFrame, wh: Warehouse) -> None:
-    """Load one micro-batch of landed pages; safe to run again for the same ``batch_id``."""
+    The micro-batch's new rows are staged under ``work_dir`` (a fresh folder per
+    attempt) before they replace partition ``batch_id``: the key lookup reads the
+    earlier partitions of the same table, which Spark will not overwrite in one query.
+    """
     spark = pages.sparkSession
     status = with_page_status(pages).withColumn("reason", quarantine_reason(pages)).persist()
     winners = None
@@ -101,9 +104,9 @@ def process_pages(pages: DataFrame, batch_id: int, base: DataFrame, wh: Warehous
         earlier = spark.table(wh.stream_appended).where(F.col("batch_id") < batch_id).select("unique_key")
         held = base.select("unique_key").unionByName(earlier)
         new_rows = new_keys_of_small_batch(winners, held).withColumn("load_date", F.col("batch_date"))
-        _overwrite_partition(new_rows.select(*APPENDED_COLUMNS), wh.stream_appended, batch_id)
-        appended = spark.table(wh.stream_appended).where(F.col("batch_id") == batch_id)
-        _overwrite_partition(complaint_summary(staging(appended)), wh.type_day_deltas, batch_id)
+        staged = stage(new_rows.select(*APPENDED_COLUMNS), f"{work_dir}/batch_id={batch_id}/{uuid.uuid4().hex}")
+        _overwrite_partition(staged, wh.stream_appended, batch_id)
+        _overwrite_partition(complaint_summary(staging(staged)), wh.type_day_deltas, batch_id)
     finally:
         if winners is not None:
             winners.unpersist()
@@ -115,11 +118,13 @@ def ingest_stream(spark: SparkSession, pages: DataFrame, base: DataFrame, wh: Wa
     """Start the ingest of a stream of landed pages; ``base`` is the already loaded table.
 
     With ``available_now`` it processes every page not yet processed, then stops.
+    Micro-batch staging lives next to the checkpoint.
     """
     _create_tables(spark, wh, base)
+    work_dir = f"{checkpoint.rstrip('/')}_staging"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_pages(batch, batch_id, base, wh)
+        process_pages(batch, batch_id, base, wh, work_dir)
 
     writer = pages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

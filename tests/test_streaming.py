@@ -89,10 +89,11 @@ def test_replayed_micro_batch_changes_nothing(spark, sf0001):
     wh = Warehouse(new_database(spark, "replay"))
     pages = spark.read.parquet(f"{sf0001}/landed_pages.parquet")
     ingest._create_tables(spark, wh, stored)
-    ingest.process_pages(pages, 0, stored, wh)
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    ingest.process_pages(pages, 0, stored, wh, work)
     once = sorted((tuple(r) for r in spark.table(wh.stream_appended).collect()), key=repr)
-    ingest.process_pages(pages, 0, stored, wh)
+    ingest.process_pages(pages, 0, stored, wh, work)
     assert sorted((tuple(r) for r in spark.table(wh.stream_appended).collect()), key=repr) == once
     # the same pages again as a later micro-batch add nothing
-    ingest.process_pages(pages, 1, stored, wh)
+    ingest.process_pages(pages, 1, stored, wh, work)
     assert spark.table(wh.stream_appended).where("batch_id = 1").count() == 0
