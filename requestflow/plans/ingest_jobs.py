@@ -219,9 +219,12 @@ def resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Leading and trailing ASCII white space, removed before parsing.
 _STRIP = r"regexp_replace({c}, '^[\t\n\v\f\r ]+|[\t\n\v\f\r ]+$', '', 'g')"
 
-FEED_PARSED_SQL = f"""
+
+def parsed_cte_sql(source: str, keep: str) -> str:
+    """CTEs ``parsed`` (lenient typing of every row) and ``clean`` (complete rows that parse)."""
+    return f"""
 parsed AS (
-  SELECT ingest_seq, batch_date, complaint_type, descriptor,
+  SELECT {keep}, complaint_type, descriptor,
          unique_key IS NOT NULL AND created_date IS NOT NULL AND complaint_type IS NOT NULL
            AND descriptor IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AS complete,
          CASE WHEN regexp_full_match({_STRIP.format(c='unique_key')}, '[+-]?[0-9]+(\\.0+)?')
@@ -233,16 +236,19 @@ parsed AS (
               THEN TRY_CAST({_STRIP.format(c='latitude')} AS DOUBLE) END AS lat_v,
          CASE WHEN regexp_full_match({_STRIP.format(c='longitude')}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
               THEN TRY_CAST({_STRIP.format(c='longitude')} AS DOUBLE) END AS lon_v
-  FROM request_feed
+  FROM {source}
 ),
 clean AS (
-  SELECT ingest_seq, batch_date, key_v AS unique_key, ts_v AS created_date, complaint_type, descriptor,
+  SELECT {keep}, key_v AS unique_key, ts_v AS created_date, complaint_type, descriptor,
          lat_v AS latitude, lon_v AS longitude,
          length(rtrim(complaint_type, ' ')) > 100 OR length(rtrim(descriptor, ' ')) > 100 AS refused
   FROM parsed
   WHERE complete AND key_v IS NOT NULL AND ts_v IS NOT NULL AND lat_v IS NOT NULL AND lon_v IS NOT NULL
 )"""
 
+
+FEED_PARSED_SQL = parsed_cte_sql("request_feed", "ingest_seq, batch_date")
+
 CLEAN_BATCH_SQL = f"""WITH {FEED_PARSED_SQL}
 SELECT ingest_seq, batch_date, unique_key, created_date, complaint_type, descriptor, latitude, longitude FROM clean"""
 
@@ -309,3 +315,63 @@ JSON_ROUND_TRIP_SQL = f"""WITH {FEED_PARSED_SQL}
 SELECT ingest_seq, unique_key, date_trunc('millisecond', created_date) AS created_date, complaint_type, descriptor,
        round(latitude, 10) AS latitude, round(longitude, 10) AS longitude
 FROM clean"""
+
+# Landed pages: validity, objects at their 0-based position, fields carried.
+PAGES_CTE_SQL = """
+pages AS (
+  SELECT page_id, batch_date, landed_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS is_valid
+  FROM landed_pages
+),
+objs AS (
+  SELECT p.page_id, p.batch_date, p.landed_at, CAST(o.pos - 1 AS INTEGER) AS position, o.obj
+  FROM pages p,
+       unnest(CASE WHEN p.is_valid THEN json_extract(p.body, '$[*]') END) WITH ORDINALITY AS o(obj, pos)
+  WHERE json_type(o.obj) = 'OBJECT'
+),
+carried AS (SELECT DISTINCT page_id, unnest(json_keys(obj)) AS field FROM objs),
+required AS (
+  SELECT unnest(['unique_key', 'created_date', 'complaint_type', 'descriptor', 'latitude', 'longitude']) AS field
+),
+missing AS (
+  SELECT p.page_id, p.batch_date, r.field AS missing_field
+  FROM pages p, required r
+  WHERE CASE WHEN p.is_valid THEN json_array_length(p.body) > 0 ELSE false END
+    AND NOT EXISTS (SELECT 1 FROM carried c WHERE c.page_id = p.page_id AND c.field = r.field)
+),
+records AS (
+  SELECT page_id, batch_date, landed_at, position,
+         obj->>'unique_key' AS unique_key, obj->>'created_date' AS created_date, obj->>'closed_date' AS closed_date,
+         obj->>'agency' AS agency, obj->>'complaint_type' AS complaint_type, obj->>'descriptor' AS descriptor,
+         obj->>'incident_zip' AS incident_zip, obj->>'borough' AS borough, obj->>'status' AS status,
+         obj->>'latitude' AS latitude, obj->>'longitude' AS longitude
+  FROM objs
+)"""
+
+PARSE_JSON_RECORDS_SQL = f"""WITH {PAGES_CTE_SQL}
+SELECT page_id, position, unique_key, created_date, closed_date, agency, complaint_type, descriptor,
+       incident_zip, borough, status, latitude, longitude
+FROM records"""
+
+SKIP_EMPTY_BATCH_SQL = f"""WITH {PAGES_CTE_SQL}
+SELECT page_id, batch_date, is_valid, CASE WHEN is_valid THEN CAST(json_array_length(body) AS BIGINT) END AS n_records,
+       CASE WHEN is_valid THEN json_array_length(body) = 0 ELSE false END AS is_empty
+FROM pages"""
+
+REQUIRE_COLUMNS_SQL = f"WITH {PAGES_CTE_SQL} SELECT page_id, batch_date, missing_field FROM missing"
+
+STREAM_QUARANTINE_SQL = f"""WITH {PAGES_CTE_SQL}
+SELECT page_id, batch_date, 'invalid_json' AS reason FROM pages WHERE NOT is_valid
+UNION ALL
+SELECT DISTINCT page_id, batch_date, 'missing_field' FROM missing"""
+
+LANDED_FIELD_INVENTORY_SQL = f"""WITH {PAGES_CTE_SQL},
+fields AS (SELECT batch_date, unnest(json_keys(obj)) AS field_name FROM objs)
+SELECT field_name, count(*) AS n_objects, min(batch_date) AS first_batch_date, max(batch_date) AS last_batch_date
+FROM fields GROUP BY field_name"""
+
+API_FETCH_WINDOW_SQL = f"""WITH {PAGES_CTE_SQL},
+{parsed_cte_sql("records", "page_id, position, created_date AS created_text")}
+SELECT r.page_id, r.position, r.unique_key, r.created_date, r.complaint_type, r.descriptor, r.latitude, r.longitude
+FROM records r JOIN parsed p ON p.page_id = r.page_id AND p.position = r.position
+WHERE p.ts_v >= TIMESTAMP '2025-10-01 00:00:00' AND p.ts_v < TIMESTAMP '2025-10-02 00:00:00'"""

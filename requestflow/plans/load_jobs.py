@@ -29,7 +29,7 @@ from requestflow.operators.migration import migrate
 from requestflow.operators.partitioning import periods_needed
 from requestflow.operators.quality import run_checks, store_results
 from requestflow.plans import jobs
-from requestflow.plans.ingest_jobs import FEED_PARSED_SQL
+from requestflow.plans.ingest_jobs import PAGES_CTE_SQL, FEED_PARSED_SQL, parsed_cte_sql
 from requestflow.plans.report_jobs import MIGRATION_BLOCKERS_SQL, STG_SQL
 from requestflow.plans.jobs import Warehouse
 from requestflow.plans.models import dim_complaint_type, register_staging_view, staging
@@ -343,3 +343,26 @@ UNION ALL SELECT 'dim_time_incremental', (SELECT count(*) FROM stg)"""
 MIGRATE_SCHEMA_SQL = f"""WITH blockers AS ({MIGRATION_BLOCKERS_SQL})
 SELECT (SELECT count(*) FROM blockers) = 0 AS migrated, (SELECT count(*) FROM legacy_requests) AS table_rows"""
 
+
+_STREAM_APPENDED_SQL = f"""WITH {PAGES_CTE_SQL},
+{parsed_cte_sql("(SELECT * FROM records WHERE page_id NOT IN (SELECT page_id FROM missing))",
+             "page_id, batch_date, landed_at, position")},
+firsts AS (
+  SELECT * FROM clean WHERE NOT refused
+  QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY landed_at, page_id, position) = 1
+),
+appended AS (
+  SELECT f.unique_key, f.created_date, f.complaint_type, f.descriptor, f.latitude, f.longitude,
+         f.batch_date AS load_date
+  FROM firsts f ANTI JOIN stored_requests s ON s.unique_key = f.unique_key
+)"""
+
+STREAM_INGEST_SQL = f"{_STREAM_APPENDED_SQL} SELECT * FROM appended"
+
+STREAM_TYPE_DAY_COUNTS_SQL = f"""{_STREAM_APPENDED_SQL},
+loaded AS (
+  SELECT complaint_type, created_date FROM stored_requests
+  UNION ALL SELECT complaint_type, created_date FROM appended
+)
+SELECT lower(complaint_type) AS complaint_type, CAST(created_date AS DATE) AS complaint_day, count(*) AS complaint_count
+FROM loaded WHERE created_date IS NOT NULL GROUP BY 1, 2"""

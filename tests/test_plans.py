@@ -38,7 +38,8 @@ def test_cleaning_is_one_narrow_stage(spark, sf0001):
 REPORTS = [n for n in dir(report_jobs) if not n.startswith("_") and n.islower() and callable(getattr(report_jobs, n))
            and getattr(getattr(report_jobs, n), "__module__", "") == report_jobs.__name__]
 INGEST = [n for n in dir(ingest_jobs) if not n.startswith("_") and n.islower() and callable(getattr(ingest_jobs, n))
-          and getattr(getattr(ingest_jobs, n), "__module__", "") == ingest_jobs.__name__ and n != "json_round_trip"]
+          and getattr(getattr(ingest_jobs, n), "__module__", "") == ingest_jobs.__name__ and n != "json_round_trip"
+          and not n.endswith("_sql")]
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS + INGEST))
