@@ -41,6 +41,8 @@ def store_rejects(rejected: DataFrame, table: str, by: str = "run_date") -> None
     """
     spark = rejected.sparkSession
     cols = [c for c in rejected.columns if c != by] + [by]
+    # Refused rows are rare: one task per day writes one file per day partition.
+    rejected = rejected.repartition(by)
     if not spark.catalog.tableExists(table):
         (
             rejected.select(*cols)
