@@ -24,7 +24,8 @@ DEFAULT_PAGE_SIZE = 1000
 
 
 def http_fetch(url: str, since: str, until: str, limit: int, offset: int) -> list[dict]:
-    """One page of records with ``created_date`` in ``[since, until)`` from a Socrata-style endpoint."""
+    """One page of records with ``created_date`` in ``[since, until)`` from an endpoint taking
+    ``$where``, ``$order``, ``$limit`` and ``$offset`` query parameters and answering with a JSON array."""
     query = urllib.parse.urlencode(
         {
             "$where": f"created_date >= '{since}' AND created_date < '{until}'",
