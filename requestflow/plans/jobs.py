@@ -162,7 +162,8 @@ def backfill(spark: SparkSession, feed: DataFrame, wh: Warehouse, start, end, mo
     end_d = dt.date.fromisoformat(str(end))
     run_dir = new_run_dir(spark, f"backfill-{start_d:%Y%m%d}-{end_d:%Y%m%d}")
     window = time_window(feed, start_d, end_d + dt.timedelta(days=1))
-    accepted, rejected = split_rejects(clean(window))
+    # Read three times below (partition dates, refused rows, the load): parse once.
+    accepted, rejected = split_rejects(stage(clean(window), f"{run_dir}/clean"))
     store_rejects(rejected.withColumn("run_date", F.to_date("created_date")), wh.rejected_rows)
     dated = accepted.withColumn("load_date", F.to_date("created_date"))
     loaded = load_partitioned(dated, wh.requests_partitioned, f"{run_dir}/partitioned", mode,

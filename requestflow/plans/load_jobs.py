@@ -23,6 +23,7 @@ from requestflow.operators.loading import (
     insert_ignore,
     load_partitioned as _load_partitioned,
     split_rejects,
+    stage,
     store_rejects,
 )
 from requestflow.operators.migration import migrate
@@ -89,11 +90,14 @@ def load_partitioned(spark: SparkSession, tables_dir: str, mode: str = "week") -
     """Load every feed batch into the partitioned table (``load_date`` = batch date); return the inserted rows."""
     check_mode(mode)
     wh = _warehouse(spark, "partitioned")
+    run_dir = new_run_dir(spark, "partitioned")
     create_partitioned_table(spark, wh.requests_partitioned, mode, _stored(spark, tables_dir))
-    accepted, rejected = split_rejects(cleaning.clean(_feed(spark, tables_dir)))
+    # Read three times below (partition dates, refused rows, the load): parse once.
+    cleaned = stage(cleaning.clean(_feed(spark, tables_dir)), f"{run_dir}/clean")
+    accepted, rejected = split_rejects(cleaned)
     store_rejects(rejected.withColumn("run_date", F.col("batch_date")), wh.rejected_rows)
     dated = accepted.withColumn("load_date", F.col("batch_date"))
-    return _load_partitioned(dated, wh.requests_partitioned, f"{new_run_dir(spark, 'partitioned')}/inserted", mode)
+    return _load_partitioned(dated, wh.requests_partitioned, f"{run_dir}/inserted", mode)
 
 
 def partition_ensure(spark: SparkSession, tables_dir: str, mode: str = "week", prefix: str = "requests") -> DataFrame:
