@@ -57,6 +57,18 @@ def test_daily_load_counts_match_sql(spark, sf0001):
            (SELECT count(*) FROM firsts f ANTI JOIN stored_requests s ON s.unique_key = f.unique_key)"""
     _, expected = compare.duckdb_rows(sf0001, sql)
     assert (got["raw_rows"], got["clean_rows"], got["rejected_rows"], got["inserted_rows"]) == expected[0]
+    from requestflow.plans.report_jobs import CHECK_SUMMARY_SQL
+
+    loaded = f"""(SELECT unique_key, created_date, complaint_type, descriptor, latitude, longitude FROM stored_requests
+      UNION ALL
+      SELECT f.unique_key, f.created_date, f.complaint_type, f.descriptor, f.latitude, f.longitude
+      FROM firsts f ANTI JOIN stored_requests s ON s.unique_key = f.unique_key)"""
+    checks_sql = CHECK_SUMMARY_SQL.replace("FROM stored_requests WHERE created_date IS NOT NULL",
+                                           f"FROM {loaded} WHERE created_date IS NOT NULL")
+    firsts = sql[sql.index("firsts AS"):sql.index("SELECT (SELECT")].rstrip()
+    checks_sql = checks_sql.replace("WITH stg AS", f"WITH {FEED_PARSED_SQL},\n{firsts},\nstg AS", 1)
+    _, summary = compare.duckdb_rows(sf0001, checks_sql)
+    assert (got["warnings"], got["failures"]) == summary[0]
 
 
 def test_backfill_equals_day_by_day(spark, sf0001):

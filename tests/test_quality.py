@@ -60,3 +60,19 @@ def test_non_digit_keys(spark):
     assert set(got) <= bad
     few = spark.createDataFrame([("1",), ("X",), ("X",), (None,)], "unique_key string")
     assert [r[0] for r in non_digit_keys(few).collect()] == ["X"]
+
+
+def test_check_key_digits_on_tables(spark, data_root):
+    import re
+
+    import pyarrow.parquet as pq
+
+    from requestflow.plans.report_jobs import check_key_digits
+
+    for scale in ("sf0.001", "odd"):
+        tables_dir = f"{data_root}/{scale}"
+        keys = pq.read_table(f"{tables_dir}/legacy_requests.parquet", columns=["unique_key"]).column(0).to_pylist()
+        failing = {k for k in keys if k is not None and not re.fullmatch(r"[0-9]+", k)}
+        got = [r[0] for r in check_key_digits(spark, tables_dir).collect()]
+        assert len(got) == len(set(got)) == min(10, len(failing))
+        assert set(got) <= failing
