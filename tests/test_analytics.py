@@ -125,3 +125,15 @@ def test_profile_columns_against_parquet_metadata(spark, sf0001):
             assert row["n_non_null"] == table.num_rows - table.column(col).null_count
     assert got[("landed_pages", "landed_at")]["dtype"] == "timestamp_ntz"
     assert got[("request_feed", "batch_date")]["dtype"] == "date"
+
+
+def test_anomalies_ignore_noise_of_rare_types(spark):
+    # made-up rare type: zero to two requests a day, one day with three
+    start = dt.date(2025, 1, 1)
+    rows = []
+    for i in range(60):
+        for j in range([0, 1, 2, 1][i % 4] + (1 if i == 40 else 0)):
+            rows.append((f"{i}-{j}", dt.datetime.combine(start + dt.timedelta(days=i), dt.time(9)), "rare", "d", 1.0, 1.0))
+    stg = spark.createDataFrame(rows, "unique_key string, created_date timestamp_ntz, complaint_type string, "
+                                      "descriptor string, latitude double, longitude double")
+    assert daily_count_anomalies(stg).count() == 0
