@@ -63,6 +63,33 @@ STREAM_TABLES = {
 }
 
 
+def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Stream a landing folder holding one JSON file per page, oldest files first.
+
+    Each file is read whole as one page: ``page_id`` is a hash of its path, ``landed_at``
+    its modification time (as UTC wall-clock time) and ``batch_date`` comes from a
+    ``batch_date=YYYY-MM-DD`` folder in its path, or the landing day when there is none.
+    """
+    pages = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .load(folder)
+    )
+    path = F.col("_metadata.file_path")
+    landed_at = F.expr(
+        "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    )
+    folder_date = F.regexp_extract(path, r"batch_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    return pages.select(
+        F.xxhash64(path).alias("page_id"),
+        F.coalesce(F.when(folder_date != "", folder_date).cast("date"), F.to_date(landed_at)).alias("batch_date"),
+        landed_at.alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def _create_tables(spark: SparkSession, wh: Warehouse, base: DataFrame) -> None:
     for name, cols in STREAM_TABLES.items():
         spark.sql(

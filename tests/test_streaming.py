@@ -97,3 +97,28 @@ def test_replayed_micro_batch_changes_nothing(spark, sf0001):
     # the same pages again as a later micro-batch add nothing
     ingest.process_pages(pages, 1, stored, wh, work)
     assert spark.table(wh.stream_appended).where("batch_id = 1").count() == 0
+
+
+def test_stream_from_json_files_matches_batch(spark, sf0001):
+    """Pages landed as one JSON file each, in landing order, load the same rows."""
+    table = pq.read_table(f"{sf0001}/landed_pages.parquet").sort_by(
+        [("landed_at", "ascending"), ("page_id", "ascending")]
+    )
+    folder = tempfile.mkdtemp(prefix="landing-json-")
+    for i, page in enumerate(table.to_pylist()):
+        day_dir = os.path.join(folder, f"batch_date={page['batch_date'].isoformat()}")
+        os.makedirs(day_dir, exist_ok=True)
+        path = os.path.join(day_dir, f"page-{page['page_id']}.json")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(page["body"])
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    stored = spark.read.parquet(f"{sf0001}/stored_requests.parquet")
+    wh = Warehouse(new_database(spark, "files"))
+    pages = ingest.landed_file_stream(spark, folder, max_files_per_trigger=40)
+    query = ingest.ingest_stream(spark, pages, stored, wh, tempfile.mkdtemp(prefix="checkpoint-"))
+    query.awaitTermination()
+    assert query.exception() is None
+    got = sorted((tuple(r) for r in ingest.appended_rows(spark, wh).collect()), key=repr)
+    assert got == expected_rows(spark, sf0001)
+    assert spark.table(wh.stream_quarantine).count() == landed.quarantined_pages(
+        spark.read.parquet(f"{sf0001}/landed_pages.parquet")).count()
