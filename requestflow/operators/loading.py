@@ -89,17 +89,22 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def create_keyed_table(spark: SparkSession, table: str, source: DataFrame | None = None) -> None:
-    """Create the keyed request table if absent, empty or from ``source``."""
+def create_keyed_table(spark: SparkSession, table: str, source: DataFrame | None = None,
+                       buckets: int | None = None, key: str = "unique_key") -> None:
+    """Create the keyed request table if absent, empty or from ``source``.
+
+    With ``buckets`` the table is bucketed by ``key``: joins on the key then read the
+    table bucket by bucket and shuffle only the other side, so a large batch's key
+    lookup never moves the stored keys across the network.
+    """
     if spark.catalog.tableExists(table):
         return
-    if source is None:
-        cols = ", ".join(
-            f"{c} {t}" for c, t in zip(REQUEST_COLUMNS, ("BIGINT", "TIMESTAMP_NTZ", "STRING", "STRING", "DOUBLE", "DOUBLE"))
-        )
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet")
-    else:
-        source.select(*REQUEST_COLUMNS).write.format("parquet").saveAsTable(table)
+    types = ("BIGINT", "TIMESTAMP_NTZ", "STRING", "STRING", "DOUBLE", "DOUBLE")
+    cols = ", ".join(f"{c} {t}" for c, t in zip(REQUEST_COLUMNS, types))
+    bucketing = f" CLUSTERED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
+    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{bucketing}")
+    if source is not None:
+        source.select(*REQUEST_COLUMNS).write.insertInto(table)
 
 
 def insert_ignore(batch: DataFrame, table: str, stage_path: str, key: str = "unique_key",

@@ -51,6 +51,11 @@ def _warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(new_database(spark, label))
 
 
+def _buckets(spark: SparkSession) -> int:
+    """Bucket count of the keyed table: the shuffle partition count, so key joins line up."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _register_stored(spark: SparkSession, tables_dir: str, wh: Warehouse) -> None:
     """Register the loaded table in place (external, read-only) as ``requests``."""
     spark.sql(f"CREATE TABLE {wh.requests} USING parquet LOCATION '{table_path(tables_dir, 'stored_requests')}'")
@@ -81,7 +86,7 @@ def published_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every feed batch into the keyed table seeded from the loaded rows; return the inserted rows."""
     wh = _warehouse(spark, "keyed")
-    create_keyed_table(spark, wh.requests, _stored(spark, tables_dir))
+    create_keyed_table(spark, wh.requests, _stored(spark, tables_dir), buckets=_buckets(spark))
     accepted, _ = split_rejects(cleaning.clean(_feed(spark, tables_dir)))
     return insert_ignore(accepted, wh.requests, f"{new_run_dir(spark, 'insert')}/inserted")
 
@@ -160,7 +165,7 @@ def daily_load(spark: SparkSession, tables_dir: str, run_date: str = "2025-10-01
     """One scheduled day end to end against tables seeded from the loaded rows."""
     wh = _warehouse(spark, "daily")
     stored = _stored(spark, tables_dir)
-    create_keyed_table(spark, wh.requests, stored)
+    create_keyed_table(spark, wh.requests, stored, buckets=_buckets(spark))
     create_partitioned_table(spark, wh.requests_partitioned, mode, stored)
     return jobs.run_day(spark, _feed(spark, tables_dir), wh, run_date, mode)
 

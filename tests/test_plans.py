@@ -48,3 +48,26 @@ def test_no_python_udf(spark, sf0001, name):
     text = plan(getattr(module, name)(spark, sf0001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert marker not in text
+
+
+def test_bucketed_keyed_table_is_not_shuffled(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from requestflow.operators.loading import create_keyed_table, new_keys_of_small_batch
+
+    db = new_database(spark, "bucketed")
+    stored = spark.read.parquet(f"{sf0001}/stored_requests.parquet")
+    create_keyed_table(spark, f"{db}.requests", stored, buckets=4)
+    batch = spark.range(0, 100_000).select(F.col("id").alias("unique_key"), F.lit("x").alias("v"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(new_keys_of_small_batch(batch, spark.table(f"{db}.requests")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    table_scan = [line for line in text.splitlines() if f"{db}.requests" in line]
+    assert table_scan and all("Bucketed: true" in line for line in table_scan)
+    for i, line in enumerate(text.splitlines()):
+        if f"{db}.requests" in line:
+            above = text.splitlines()[max(0, i - 3):i]
+            assert not any("Exchange" in a for a in above)
