@@ -6,35 +6,58 @@ late and tied rows stay out for good. An absent or empty table gets a full build
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from requestflow.functions.parsing import wall_clock
+from requestflow.operators.loading import stage
 from requestflow.plans.models import dim_time
+from requestflow.session import new_run_dir
+
+
+# Table property holding the newest created_date in the table (its high-water mark).
+HIGH_WATER_MARK = "max_created_date"
+
+
+def high_water_mark(spark: SparkSession, table: str):
+    """The table's newest ``created_date``: read from its property, else by one scan (None if empty)."""
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    if props.get(HIGH_WATER_MARK):
+        return dt.datetime.fromisoformat(props[HIGH_WATER_MARK])
+    return spark.table(table).agg(F.max("created_date")).first()[0]
+
+
+def _set_high_water_mark(spark: SparkSession, table: str, value) -> None:
+    if value is not None:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{HIGH_WATER_MARK}' = '{value.isoformat(sep=' ')}')")
 
 
-def refresh_dim_time(spark: SparkSession, stg: DataFrame, table: str, full_refresh: bool = False) -> int:
+def refresh_dim_time(spark: SparkSession, stg: DataFrame, table: str, full_refresh: bool = False,
+                     stage_path: str | None = None) -> int:
     """Extend ``table`` from the staging rows; returns the number of rows appended.
 
-    The table maximum is one scalar read from the driver; the filter is then a plain
-    predicate on the staging scan.
+    The table's maximum is kept as a table property after every refresh, so a daily
+    refresh reads one property instead of scanning the dimension; the new rows are a
+    plain predicate on the staging scan, staged once, counted and appended.
     """
     rows = dim_time(stg)
     exists = spark.catalog.tableExists(table)
-    current_max = spark.table(table).agg(F.max("created_date")).first()[0] if exists and not full_refresh else None
+    if full_refresh or not exists:
+        writer = rows.write.mode("overwrite" if exists else "errorifexists").format("parquet")
+        writer.saveAsTable(table)
+        stats = spark.table(table).agg(F.count(F.lit(1)).alias("n"), F.max("created_date").alias("m")).first()
+        _set_high_water_mark(spark, table, stats["m"])
+        return stats["n"]
+    current_max = high_water_mark(spark, table)
     if current_max is not None:
         rows = rows.where(F.col("created_date") > wall_clock(current_max))
-    if full_refresh and exists:
-        rows.write.mode("overwrite").format("parquet").saveAsTable(table)
-        return spark.table(table).count()
-    if exists:
-        rows.write.insertInto(table)
-        if current_max is None:
-            return spark.table(table).count()
-        # Before the append no row was newer than the old maximum.
-        return spark.table(table).where(F.col("created_date") > wall_clock(current_max)).count()
-    rows.write.format("parquet").saveAsTable(table)
-    return spark.table(table).count()
+    new_rows = stage(rows, stage_path or f"{new_run_dir(spark, 'dim-time')}/rows")
+    stats = new_rows.agg(F.count(F.lit(1)).alias("n"), F.max("created_date").alias("m")).first()
+    new_rows.write.insertInto(table)
+    _set_high_water_mark(spark, table, stats["m"])
+    return stats["n"]
 
 
 def replay_thresholds(initial_max, inserted: DataFrame, batch_col: str = "batch_date") -> DataFrame:

@@ -83,3 +83,19 @@ def test_replay_equals_full_build_without_late_rows(spark):
     full = dim_time(staging(stored.drop("load_date").unionByName(
         clean(feed).drop("ingest_seq", "batch_date"))))
     assert rows(jobs.dim_time_incremental_replay(spark, feed, stored)) == rows(full)
+
+
+def test_high_water_mark_is_kept_as_property(spark):
+    from requestflow.plans.incremental import HIGH_WATER_MARK, high_water_mark
+
+    db = new_database(spark, "hwm")
+    table = f"{db}.dim_time_incremental"
+    schema = "unique_key string, created_date timestamp_ntz, complaint_type string, descriptor string, " \
+             "latitude double, longitude double"
+    # made-up staging rows
+    refresh_dim_time(spark, spark.createDataFrame([("1", dt.datetime(2025, 5, 1, 10), "a", "d", 1.0, 1.0)], schema), table)
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    assert props[HIGH_WATER_MARK] == "2025-05-01 10:00:00"
+    refresh_dim_time(spark, spark.createDataFrame([("2", dt.datetime(2025, 5, 3, 8, 30, 0, 5), "a", "d", 1.0, 1.0)],
+                                                  schema), table)
+    assert high_water_mark(spark, table) == dt.datetime(2025, 5, 3, 8, 30, 0, 5)
