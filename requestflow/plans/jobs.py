@@ -148,6 +148,16 @@ def first_run(spark: SparkSession, feed: DataFrame, wh: Warehouse, run_date, mod
     return loaded.drop("period_start")
 
 
+def scheduled_load(spark: SparkSession, feed: DataFrame, wh: Warehouse, run_date, mode: str = "week") -> DataFrame:
+    """What a scheduled run does for ``run_date``: the first load when the keyed table is
+    absent or empty, otherwise the daily load. Returns the job's rows (loaded rows for a
+    first load, one row of counts for a daily load)."""
+    has_rows = spark.catalog.tableExists(wh.requests) and not spark.table(wh.requests).isEmpty()
+    if has_rows:
+        return run_day(spark, feed, wh, run_date, mode)
+    return first_run(spark, feed, wh, run_date, mode)
+
+
 def backfill(spark: SparkSession, feed: DataFrame, wh: Warehouse, start, end, mode: str = "day") -> DataFrame:
     """Load every day of ``[start, end]`` as if each day's run had happened in order.
 

@@ -132,3 +132,12 @@ def test_catch_up_runs_owed_days_in_order(spark):
     wh = Warehouse(new_database(spark, "catchup"))
     rows = [tuple(r)[:5] for r in jobs.catch_up(spark, edge_feed(spark), runs, wh, D1, D2).collect()]
     assert rows == [(D1, 7, 3, 0, 2), (D2, 6, 5, 1, 4)]
+
+
+def test_scheduled_load_starts_with_a_first_load(spark):
+    wh = Warehouse(new_database(spark, "scheduled"))
+    first = jobs.scheduled_load(spark, edge_feed(spark), wh, D1)
+    assert "load_date" in first.columns
+    assert sorted(r["unique_key"] for r in first.collect()) == [1, 2]
+    daily = jobs.scheduled_load(spark, edge_feed(spark), wh, D2)
+    assert counts(daily)[3] == 4
