@@ -38,8 +38,8 @@ def strip_ws(c: str | Column) -> Column:
 def parse_key(c: str | Column) -> Column:
     """Request key as bigint: ``12``, `` +12 `` and ``12.00`` parse; ``12.5``, ``SR-1`` and overflow do not."""
     text = strip_ws(c)
-    whole = F.regexp_replace(text, r"\.0+\z", "")
-    return F.when(text.rlike(KEY_PATTERN), whole.try_cast("bigint"))
+    # The pattern allows only a fraction of zeros, so the whole number is the part before '.'.
+    return F.when(text.rlike(KEY_PATTERN), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def parse_coordinate(c: str | Column) -> Column:
@@ -55,10 +55,8 @@ def parse_timestamp(c: str | Column, formats: Iterable[str] = ()) -> Column:
     adds opt-in datetime patterns, tried in order when the ISO form does not match.
     """
     text = strip_ws(c)
-    parsed = F.when(
-        text.rlike(TIMESTAMP_PATTERN),
-        F.regexp_replace(text, r"Z\z", "").try_cast("timestamp_ntz"),
-    )
+    # The pattern allows at most one trailing 'Z' and no leading one.
+    parsed = F.when(text.rlike(TIMESTAMP_PATTERN), F.btrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
     for fmt in formats:
         parsed = F.coalesce(parsed, F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz"))
     return parsed
