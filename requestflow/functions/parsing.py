@@ -20,8 +20,8 @@ WHITESPACE = " \t\n\r\f\u000b"
 
 # Whole number, optionally signed, optionally followed by a fraction of zeros only.
 KEY_PATTERN = r"\A[+-]?[0-9]+(\.0+)?\z"
-# Plain decimal: optional sign, digits with an optional '.' fraction, no exponent.
-COORDINATE_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# Plain decimal: optional sign, digits, optionally '.' and at least one more digit; no exponent.
+COORDINATE_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # ISO date and time with 'T' or a space, an optional 1-6 digit fraction and an optional 'Z'.
 TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?\z"
 

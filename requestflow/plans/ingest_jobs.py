@@ -232,9 +232,9 @@ parsed AS (
          CASE WHEN regexp_full_match({_STRIP.format(c='created_date')},
                    '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?Z?')
               THEN TRY_CAST(regexp_replace({_STRIP.format(c='created_date')}, 'Z$', '') AS TIMESTAMP) END AS ts_v,
-         CASE WHEN regexp_full_match({_STRIP.format(c='latitude')}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+         CASE WHEN regexp_full_match({_STRIP.format(c='latitude')}, '[+-]?[0-9]+(\\.[0-9]+)?')
               THEN TRY_CAST({_STRIP.format(c='latitude')} AS DOUBLE) END AS lat_v,
-         CASE WHEN regexp_full_match({_STRIP.format(c='longitude')}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+         CASE WHEN regexp_full_match({_STRIP.format(c='longitude')}, '[+-]?[0-9]+(\\.[0-9]+)?')
               THEN TRY_CAST({_STRIP.format(c='longitude')} AS DOUBLE) END AS lon_v
   FROM {source}
 ),

@@ -22,8 +22,8 @@ def test_parse_key(spark):
 
 
 def test_parse_coordinate(spark):
-    values = ["40.5", " 40.5 ", "-73.25", "40,5", "1e3", "NaN", "inf", "", "n/a", ".5", "7", "1d", None]
-    expected = [40.5, 40.5, -73.25, None, None, None, None, None, None, 0.5, 7.0, None, None]
+    values = ["40.5", " 40.5 ", "-73.25", "40,5", "1e3", "NaN", "inf", "", "n/a", ".5", "12.", "7", "+7", "1d", None]
+    expected = [40.5, 40.5, -73.25, None, None, None, None, None, None, None, None, 7.0, 7.0, None, None]
     assert one_column(spark, values, parse_coordinate) == expected
 
 
