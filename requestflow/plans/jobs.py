@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from requestflow.functions.parsing import reject_reason
@@ -36,18 +36,42 @@ from requestflow.schema import REQUIRED_COLUMNS
 from requestflow.session import new_run_dir
 
 
+# Tables (and views) kept in one warehouse database, by role.
+WAREHOUSE_TABLES = (
+    "requests",  # keyed table: one row per request, stored rows never change
+    "requests_partitioned",  # the same rows with load_date, partitioned by period_start
+    "stg_requests",  # staging view over requests
+    "dim_complaint_type",
+    "dim_location",
+    "dim_time",
+    "dim_time_incremental",
+    "check_results",  # the nine checks per run, with the run time
+    "rejected_rows",  # rows the typed tables refuse, with the reason, per run date
+    "stream_appended",  # rows the stream appended, per micro-batch
+    "stream_quarantine",  # pages the stream set aside whole, with the reason
+    "stream_rejected",  # refused stream rows
+    "type_day_base",  # per-type daily counts when the stream started
+    "type_day_deltas",  # per-type daily count changes, per micro-batch
+)
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """Names of the tables one pipeline maintains inside catalog database ``db``."""
+    """Qualified names of the tables one set of jobs maintains inside catalog database ``db``."""
 
     db: str
 
-    def __getattr__(self, name: str) -> str:
-        if name.startswith("_"):
-            raise AttributeError(name)
+    def table(self, name: str) -> str:
+        if name not in WAREHOUSE_TABLES:
+            raise KeyError(f"unknown warehouse table {name!r}")
         return f"{self.db}.{name}"
 
 
+for _name in WAREHOUSE_TABLES:
+    setattr(Warehouse, _name, property(lambda self, _n=_name: self.table(_n)))
+del _name
+
+
 MART_TABLES = ("dim_complaint_type", "dim_location", "dim_time", "dim_time_incremental")
 
 
@@ -67,7 +91,7 @@ def refresh_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     materialize_table(dim_time(stg), wh.dim_time)
     refresh_dim_time(spark, stg, wh.dim_time_incremental)
     counts = [
-        spark.table(getattr(wh, name)).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        spark.table(wh.table(name)).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows"
         )
         for name in MART_TABLES
@@ -113,7 +137,14 @@ def run_day(spark: SparkSession, feed: DataFrame, wh: Warehouse, run_date, mode:
     if raw_rows == 0:
         return spark.createDataFrame([(day, 0, 0, 0, 0, 0, 0)], DAILY_COUNTS_SCHEMA)
     run_dir = new_run_dir(spark, f"day-{day:%Y%m%d}")
-    cleaned = stage(clean(batch), f"{run_dir}/clean")
+    # Clean and refused row counts are gathered while the clean batch is written.
+    observed = Observation(f"clean-{day:%Y%m%d}")
+    cleaned = stage(
+        clean(batch).observe(
+            observed, F.count(F.lit(1)).alias("clean_rows"), F.count_if(reject_reason().isNotNull()).alias("refused")
+        ),
+        f"{run_dir}/clean",
+    )
     accepted, rejected = split_rejects(cleaned)
     store_rejects(rejected.withColumn("run_date", F.lit(day)), wh.rejected_rows)
     create_keyed_table(spark, wh.requests)
@@ -122,7 +153,8 @@ def run_day(spark: SparkSession, feed: DataFrame, wh: Warehouse, run_date, mode:
     refresh_marts(spark, wh)
     results = store_results(run_checks(staging(spark.table(wh.requests))), wh.check_results, run_ts)
     summary = summarize(results).first()
-    row = (day, raw_rows, cleaned.count(), rejected.count(), inserted.count(), summary["warnings"], summary["failures"])
+    counts = observed.get
+    row = (day, raw_rows, counts["clean_rows"], counts["refused"], inserted.count(), summary["warnings"], summary["failures"])
     return spark.createDataFrame([row], DAILY_COUNTS_SCHEMA)
 
 

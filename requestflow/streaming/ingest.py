@@ -93,7 +93,7 @@ def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 def _create_tables(spark: SparkSession, wh: Warehouse, base: DataFrame) -> None:
     for name, cols in STREAM_TABLES.items():
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {getattr(wh, name)} ({cols}, batch_id BIGINT) "
+            f"CREATE TABLE IF NOT EXISTS {wh.table(name)} ({cols}, batch_id BIGINT) "
             f"USING parquet {_DYNAMIC} PARTITIONED BY (batch_id)"
         )
     if not spark.catalog.tableExists(wh.type_day_base):
