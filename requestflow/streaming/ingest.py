@@ -1,6 +1,8 @@
-"""Streaming ingest of landed JSON pages into the keyed request table.
+"""Streaming ingest of landed JSON pages on top of an already loaded request table.
 
-Each landed page is one batch. Pages whose body is not a JSON array, or that are
+The loaded table (the base) is only read; the stream appends to its own table,
+``stream_appended``, so the requests held are the base plus the appended rows. Each
+landed page is one batch. Pages whose body is not a JSON array, or that are
 non-empty but lack a required field in every object, are quarantined whole with
 their reason; empty pages are skipped. The other pages are exploded into records,
 cleaned, refused rows are set aside, and a key enters once: the first accepted record
@@ -144,8 +146,10 @@ def ingest_stream(spark: SparkSession, pages: DataFrame, base: DataFrame, wh: Wa
                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the ingest of a stream of landed pages; ``base`` is the already loaded table.
 
-    With ``available_now`` it processes every page not yet processed, then stops.
-    Micro-batch staging lives next to the checkpoint.
+    New requests go to ``wh.stream_appended``, refused rows to ``wh.stream_rejected``,
+    set-aside pages to ``wh.stream_quarantine`` and count changes to
+    ``wh.type_day_deltas``. With ``available_now`` it processes every page not yet
+    processed, then stops. Micro-batch staging lives next to the checkpoint.
     """
     _create_tables(spark, wh, base)
     work_dir = f"{checkpoint.rstrip('/')}_staging"
