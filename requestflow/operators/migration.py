@@ -33,43 +33,42 @@ def strict_number(c: str):
     return F.when(F.col(c).rlike(STRICT_NUMBER), strip_ws(c).try_cast("double"))
 
 
+REASONS = ("bad_key", "bad_created_date", "bad_latitude", "bad_longitude")
+
+
 def migration_blockers(legacy: DataFrame, key: str = "unique_key") -> DataFrame:
     """``reason, unique_key, n_rows`` for every row that would abort the strict migration.
 
     Reasons are ``bad_key``, ``duplicate_key``, ``bad_created_date``, ``bad_latitude`` and
-    ``bad_longitude``; a row can block for several reasons. Duplicates are found on the
-    trimmed key after counting each stored spelling, so a key repeated on many rows is
-    pre-aggregated before the per-key window.
+    ``bad_longitude``; a row can block for several reasons. One scan aggregates each
+    stored key spelling with its row count and its per-reason counts (partially, so a
+    key repeated on many rows is combined before the shuffle); duplicates are then a
+    window over those spellings by trimmed key.
     """
-    bad_key = F.col(key).isNull() | ~strip_ws(key).rlike(STRICT_KEY) | strict_key(key).isNull()
-    bad_time = F.col("created_date").isNotNull() & strict_timestamp("created_date").isNull()
-    bad_lat = F.col("latitude").isNotNull() & strict_number("latitude").isNull()
-    bad_lon = F.col("longitude").isNotNull() & strict_number("longitude").isNull()
-    reasons = F.array_compact(
-        F.array(
-            F.when(bad_key, F.lit("bad_key")),
-            F.when(bad_time, F.lit("bad_created_date")),
-            F.when(bad_lat, F.lit("bad_latitude")),
-            F.when(bad_lon, F.lit("bad_longitude")),
-        )
+    flags = {
+        "bad_key": F.col(key).isNull() | ~strip_ws(key).rlike(STRICT_KEY) | strict_key(key).isNull(),
+        "bad_created_date": F.col("created_date").isNotNull() & strict_timestamp("created_date").isNull(),
+        "bad_latitude": F.col("latitude").isNotNull() & strict_number("latitude").isNull(),
+        "bad_longitude": F.col("longitude").isNotNull() & strict_number("longitude").isNull(),
+    }
+    per_key = legacy.groupBy(F.col(key).alias("unique_key")).agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.count_if(flag).alias(name) for name, flag in flags.items()]
     )
     row_reasons = (
-        legacy.select(F.col(key).alias("unique_key"), F.explode(reasons).alias("reason"))
-        .groupBy("reason", "unique_key")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-    spellings = (
-        legacy.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("unique_key"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumn("_trimmed", strip_ws("unique_key"))
+        per_key.select(
+            "unique_key",
+            F.explode(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("n")) for r in REASONS])).alias("_r"),
+        )
+        .where(F.col("_r.n") > 0)
+        .select(F.col("_r.reason").alias("reason"), "unique_key", F.col("_r.n").alias("n_rows"))
     )
     duplicates = (
-        spellings.withColumn("_total", F.sum("n_rows").over(Window.partitionBy("_trimmed")))
+        per_key.where(F.col("unique_key").isNotNull())
+        .withColumn("_total", F.sum("n_rows").over(Window.partitionBy(strip_ws("unique_key"))))
         .where(F.col("_total") >= 2)
         .select(F.lit("duplicate_key").alias("reason"), "unique_key", "n_rows")
     )
-    return row_reasons.select("reason", "unique_key", "n_rows").unionByName(duplicates)
+    return row_reasons.unionByName(duplicates)
 
 
 def non_digit_keys(df: DataFrame, col: str = "unique_key", limit: int = 10) -> DataFrame:
