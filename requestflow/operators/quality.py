@@ -1,9 +1,8 @@
 """Data-quality checks. Each check returns its violations; no rows means it passes.
 
-``run_checks`` evaluates all nine checks of the staging view without failing the run:
-the five not-null checks and the two range checks share one scan and one global
-aggregate; the uniqueness and accepted-values checks are grouped counts that combine
-partially before their shuffle.
+``run_checks`` evaluates all nine checks of the staging view without failing the run,
+from two grouped counts that combine partially before their shuffle: one per
+complaint type (row checks and accepted values) and one per key (uniqueness).
 """
 
 from __future__ import annotations
@@ -73,31 +72,40 @@ def in_range(df: DataFrame, col: str, lo: float, hi: float, key: str = "unique_k
 
 def run_checks(stg: DataFrame, key: str = "unique_key", type_col: str = "complaint_type",
                accepted: Sequence[str] = ACCEPTED_COMPLAINT_TYPES) -> DataFrame:
-    """``check_name, severity, failures, status`` for the nine checks; never raises on failures."""
-    row_checks = stg.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in NOT_NULL_COLUMNS],
-        F.count_if(out_of_range("latitude", *LATITUDE_RANGE)).alias("check_latitude"),
-        F.count_if(out_of_range("longitude", *LONGITUDE_RANGE)).alias("check_longitude"),
+    """``check_name, severity, failures, status`` for the nine checks; never raises on failures.
+
+    Two aggregates answer all nine: one per complaint type carries the row-level counts
+    (summed for the not-null and range checks, and counted over the non-accepted types
+    for the accepted-values check), one per key finds repeated keys.
+    """
+    row_names = [f"not_null_{c}" for c in NOT_NULL_COLUMNS] + ["check_latitude", "check_longitude"]
+    row_flags = [F.col(c).isNull() for c in NOT_NULL_COLUMNS] + [
+        out_of_range("latitude", *LATITUDE_RANGE),
+        out_of_range("longitude", *LONGITUDE_RANGE),
+    ]
+    per_type = stg.groupBy(F.col(type_col).alias("_type")).agg(
+        *[F.count_if(flag).alias(name) for name, flag in zip(row_names, row_flags)]
     )
-    names = [f"not_null_{c}" for c in NOT_NULL_COLUMNS] + ["check_latitude", "check_longitude"]
-    row_results = row_checks.select(
+    totals = per_type.agg(
+        *[F.sum(n).alias(n) for n in row_names],
+        F.count_if(F.col("_type").isNotNull() & ~F.col("_type").isin(*accepted)).alias("accepted_values_complaint_type"),
+    )
+    names = row_names + ["accepted_values_complaint_type"]
+    type_results = totals.select(
         F.inline(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failures")) for n in names]))
     )
     unique_result = unique(stg, key).agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit("unique_unique_key").alias("check_name"), "failures"
     )
-    accepted_result = accepted_values(stg, type_col, accepted).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("accepted_values_complaint_type").alias("check_name"), "failures"
-    )
     severity = F.lit("error")
     for name, sev in CHECKS:
         if sev != "error":
             severity = F.when(F.col("check_name") == name, F.lit(sev)).otherwise(severity)
-    results = row_results.unionByName(unique_result).unionByName(accepted_result)
+    results = type_results.unionByName(unique_result)
     return results.select(
         "check_name",
         severity.alias("severity"),
-        F.col("failures").cast("bigint").alias("failures"),
+        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
     ).withColumn(
         "status",
         F.when(F.col("failures") == 0, F.lit("pass")).when(F.col("severity") == "warn", F.lit("warn")).otherwise(F.lit("fail")),

@@ -31,7 +31,7 @@ from requestflow.operators.partitioning import periods_needed
 from requestflow.operators.quality import run_checks, store_results
 from requestflow.plans import jobs
 from requestflow.plans.ingest_jobs import PAGES_CTE_SQL, FEED_PARSED_SQL, parsed_cte_sql
-from requestflow.plans.report_jobs import MIGRATION_BLOCKERS_SQL, STG_SQL
+from requestflow.plans.report_jobs import CHECK_RESULTS_CTE_SQL, MIGRATION_BLOCKERS_SQL, STG_SQL
 from requestflow.plans.jobs import Warehouse
 from requestflow.plans.models import dim_complaint_type, register_staging_view, staging
 from requestflow.session import new_database, new_run_dir
@@ -375,3 +375,5 @@ loaded AS (
 )
 SELECT lower(complaint_type) AS complaint_type, CAST(created_date AS DATE) AS complaint_day, count(*) AS complaint_count
 FROM loaded WHERE created_date IS NOT NULL GROUP BY 1, 2"""
+
+RUN_QUALITY_CHECKS_SQL = f"{CHECK_RESULTS_CTE_SQL} SELECT * FROM results"

@@ -280,7 +280,7 @@ SELECT unique_key, latitude FROM stg WHERE latitude IS NULL OR latitude < -90 OR
 CHECK_LONGITUDE_SQL = f"""WITH {STG_SQL}
 SELECT unique_key, longitude FROM stg WHERE longitude IS NULL OR longitude < -180 OR longitude > 180"""
 
-_CHECK_RESULTS_SQL = f"""WITH {STG_SQL},
+CHECK_RESULTS_CTE_SQL = f"""WITH {STG_SQL},
 counts AS (
   SELECT 'not_null_unique_key' AS check_name, 'error' AS severity, count(*) FILTER (WHERE unique_key IS NULL) AS failures FROM stg
   UNION ALL SELECT 'not_null_created_date', 'error', count(*) FILTER (WHERE created_date IS NULL) FROM stg
@@ -303,9 +303,7 @@ results AS (
   FROM counts
 )"""
 
-RUN_QUALITY_CHECKS_SQL = f"{_CHECK_RESULTS_SQL} SELECT * FROM results"
-
-CHECK_SUMMARY_SQL = f"""{_CHECK_RESULTS_SQL}
+CHECK_SUMMARY_SQL = f"""{CHECK_RESULTS_CTE_SQL}
 SELECT count(*) FILTER (WHERE status = 'warn') AS warnings, count(*) FILTER (WHERE status = 'fail') AS failures
 FROM results"""
 
