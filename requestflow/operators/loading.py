@@ -145,7 +145,10 @@ def create_partitioned_table(spark: SparkSession, table: str, mode: str = "week"
         f"TBLPROPERTIES ('partition_mode' = '{mode}')"
     )
     if source is not None:
-        with_period_start(source, mode).select(*PARTITIONED_COLUMNS).write.insertInto(table)
+        # Ranges of (period, key) keep each task to a few adjacent partitions, and the
+        # sampled bounds split a period that holds a large share of the rows.
+        seeded = with_period_start(source, mode).select(*PARTITIONED_COLUMNS)
+        seeded.repartitionByRange("period_start", "unique_key").write.insertInto(table)
 
 
 def with_period_start(df: DataFrame, mode: str) -> DataFrame:
