@@ -40,7 +40,9 @@ def refresh_dim_time(spark: SparkSession, stg: DataFrame, table: str, full_refre
 
     The table's maximum is kept as a table property after every refresh, so a daily
     refresh reads one property instead of scanning the dimension; the new rows are a
-    plain predicate on the staging scan, staged once, counted and appended.
+    plain predicate on the staging scan, staged once, counted and appended. Rows must
+    reach the table only through this function, or the property falls behind; removing
+    the property makes the next refresh find the maximum by a scan.
     """
     rows = dim_time(stg)
     exists = spark.catalog.tableExists(table)
