@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_KEYS = 500_000  # key sets up to this size are sent to all tasks, larger ones shuffled
+BROADCAST_KEYS = 200_000  # key sets up to this size are sent to all tasks, larger ones shuffled
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:

@@ -102,7 +102,7 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 def _check(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of content keys whose texts are similar enough."""
-    keys = pairs.select(F.col("a").alias("content")).union(pairs.select(F.col("b").alias("content")))
+    keys = pairs.select(F.col("a").alias("content")).union(pairs.select(F.col("b").alias("content"))).distinct()
     held = keep_keys(texts, keys, "content").groupBy("content").agg(F.first("text").alias("text")).checkpoint()
     both = pairs.join(held.select(F.col("content").alias("b"), F.col("text").alias("right")), "b").join(
         held.select(F.col("content").alias("a"), F.col("text").alias("text")), "a")
@@ -145,7 +145,7 @@ def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame | None:
         rest = rest.withColumn("component", F.coalesce("component", "content"))
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         members = rest.join(mixed.select("bucket"), "bucket").select("content", "bucket", "met", "component").checkpoint()
-        leaders *= 4
+        leaders *= 8
     return classes
 
 
