@@ -23,7 +23,10 @@ def daily_count_anomalies(stg: DataFrame, baseline_days: int = 28, min_history:
     counts = complaint_summary(stg)
     spans = counts.groupBy("complaint_type").agg(F.min("complaint_day").alias("_lo"), F.max("complaint_day").alias("_hi"))
     spine = spans.select("complaint_type", F.explode(F.sequence("_lo", "_hi")).alias("complaint_day"))
-    filled = spine.join(counts, ["complaint_type", "complaint_day"], "left").select(
+    held = counts.select(F.col("complaint_type").alias("_type"), F.col("complaint_day").alias("_day"), "complaint_count")
+    # Requests without a type are a series of their own.
+    same = F.col("complaint_type").eqNullSafe(F.col("_type")) & (F.col("complaint_day") == F.col("_day"))
+    filled = spine.join(held, same, "left").select(
         "complaint_type",
         "complaint_day",
         F.coalesce(F.col("complaint_count"), F.lit(0)).cast("bigint").alias("complaint_count"),

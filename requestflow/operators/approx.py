@@ -7,37 +7,20 @@ from pyspark.sql import functions as F
 
 from requestflow.operators.partitioning import scan_range
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++): 1 %, so a
-# 5 % error is five standard deviations away.
-DISTINCT_RSD = 0.01
-# Batches the sketch puts at or below this many keys are recounted exactly: the sketch
-# can be off by a key or two on small sets, which is over 5 % of a tiny batch.
-EXACT_BELOW = 2000
+# The sketch keeps 2^LOG_REGISTERS registers: 0.8 % standard error, so a 5 % error is six
+# standard deviations away. Sets far smaller than that are kept as they are.
+LOG_REGISTERS = 14
 
 
 def approx_distinct_keys(feed: DataFrame, by: str = "batch_date", key: str = "unique_key",
-                         rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+                         log_registers: int = LOG_REGISTERS) -> DataFrame:
     """Per batch: exact row count and an estimate of distinct non-null key texts.
 
-    The sketch is merged partially per task, so large batches shuffle no keys at all.
-    Only the rows of small batches (a bounded number of keys each) take the exact
-    route: semi-joined against the small batch dates, then counted per (batch, key).
+    Sketches are merged partially per task, so no keys are shuffled.
     """
-    sketch = feed.groupBy(by).agg(
+    return feed.groupBy(by).agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.approx_count_distinct(key, rsd).cast("bigint").alias("_est"),
-    )
-    small = sketch.where(F.col("_est") <= exact_below).select(by)
-    exact = (
-        feed.where(F.col(key).isNotNull())
-        .join(small, by, "left_semi")
-        .select(by, key)
-        .distinct()
-        .groupBy(by)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketch.join(exact, by, "left").select(
-        by, "raw_rows", F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("est_distinct_keys")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, log_registers)), F.lit(0)).cast("bigint").alias("est_distinct_keys"),
     )
 
 

@@ -85,31 +85,30 @@ def _propagate(dense: DataFrame, max_rounds: int | None = None) -> DataFrame:
     return labels
 
 
-def location_hotspots(requests: DataFrame, cell_deg: float = 0.01, min_share: float = 0.001,
-                      min_count: int = 5) -> DataFrame:
+def location_hotspots(requests: DataFrame, cell_deg: float = 0.01, min_count: int = 5) -> DataFrame:
     """Clusters of dense cells with their size, centre, bounding box and leading complaint type."""
-    binned = _cells(requests, cell_deg)
-    per_cell = binned.groupBy("cell_row", "cell_col").agg(F.count(F.lit(1)).alias("n"))
-    total = per_cell.agg(F.sum("n")).first()[0] or 0
-    threshold = max(min_count, min_share * total)
-    dense = per_cell.where(F.col("n") >= threshold)
+    # One row per cell and type from here on; no request row is shuffled.
+    per_type = _cells(requests, cell_deg).groupBy("cell_row", "cell_col", "complaint_type").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[f(c).alias(f"{name}_{c}") for c in ("latitude", "longitude") for name, f in (("sum", F.sum), ("min", F.min), ("max", F.max))],
+    ).checkpoint()
+    dense = per_type.groupBy("cell_row", "cell_col").agg(F.sum("_n").alias("n")).where(F.col("n") >= min_count)
     labels = _propagate(dense)
     cluster_id = F.concat_ws("_", F.col("label.r").cast("string"), F.col("label.c").cast("string"))
     labelled = labels.select("cell_row", "cell_col", cluster_id.alias("cluster_id"))
-    members = binned.join(labelled, ["cell_row", "cell_col"])
-    per_type = members.groupBy("cluster_id", "complaint_type").agg(F.count(F.lit(1)).alias("_n"))
-    top_type = per_type.groupBy("cluster_id").agg(
+    members = per_type.join(labelled, ["cell_row", "cell_col"])
+    top_type = members.groupBy("cluster_id", "complaint_type").agg(F.sum("_n").alias("_n")).groupBy("cluster_id").agg(
         F.max_by("complaint_type", F.struct("_n", F.col("complaint_type"))).alias("top_complaint_type")
     )
     n_cells = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_cells"))
     stats = members.groupBy("cluster_id").agg(
-        F.count(F.lit(1)).alias("n_requests"),
-        F.avg("latitude").alias("center_latitude"),
-        F.avg("longitude").alias("center_longitude"),
-        F.min("latitude").alias("min_latitude"),
-        F.max("latitude").alias("max_latitude"),
-        F.min("longitude").alias("min_longitude"),
-        F.max("longitude").alias("max_longitude"),
+        F.sum("_n").alias("n_requests"),
+        (F.sum("sum_latitude") / F.sum("_n")).alias("center_latitude"),
+        (F.sum("sum_longitude") / F.sum("_n")).alias("center_longitude"),
+        F.min("min_latitude").alias("min_latitude"),
+        F.max("max_latitude").alias("max_latitude"),
+        F.min("min_longitude").alias("min_longitude"),
+        F.max("max_longitude").alias("max_longitude"),
     )
     return (
         n_cells.join(stats, "cluster_id")

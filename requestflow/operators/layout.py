@@ -3,7 +3,8 @@
 Parquet keeps min/max statistics per file and row group; sorting by the lookup columns
 makes those ranges narrow and non-overlapping, which plays the part of an index.
 ``repartitionByRange`` samples the data to cut it into similarly sized, ordered
-ranges, so a hot value does not end up in one oversized task.
+ranges. Every order ends in the request key, so that a value held by a large share of
+the rows is cut as well and does not end up in one oversized task.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame
 
 # Lookup orders the rewrite supports.
 CLUSTER_ORDERS = {
-    "created_date": ("created_date",),
-    "complaint_type": ("complaint_type",),
-    "complaint_type,created_date": ("complaint_type", "created_date"),
-    "load_date": ("load_date",),
+    "created_date": ("created_date", "unique_key"),
+    "complaint_type": ("complaint_type", "unique_key"),
+    "complaint_type,created_date": ("complaint_type", "created_date", "unique_key"),
+    "load_date": ("load_date", "unique_key"),
 }
 
 

@@ -25,6 +25,10 @@ from requestflow.operators.dedupe import first_wins
 from requestflow.schema import PARTITIONED_COLUMNS, REQUEST_COLUMNS
 
 
+# Buckets of a new keyed table; choose more for a table of many billions of rows.
+KEY_BUCKETS = 16
+
+
 def split_rejects(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(accepted, rejected)``; rejected rows carry a ``reject_reason``."""
     marked = batch.withColumn("reject_reason", reject_reason())
@@ -41,8 +45,8 @@ def store_rejects(rejected: DataFrame, table: str, by: str = "run_date") -> None
     """
     spark = rejected.sparkSession
     cols = [c for c in rejected.columns if c != by] + [by]
-    # Refused rows are rare: one task per day writes one file per day partition.
-    rejected = rejected.repartition(by)
+    # One file for a day of few refused rows, several for a day of many.
+    rejected = rejected.hint("rebalance", by)
     if not spark.catalog.tableExists(table):
         (
             rejected.select(*cols)
@@ -90,10 +94,10 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def create_keyed_table(spark: SparkSession, table: str, source: DataFrame | None = None,
-                       buckets: int | None = None, key: str = "unique_key") -> None:
+                       buckets: int = KEY_BUCKETS, key: str = "unique_key") -> None:
     """Create the keyed request table if absent, empty or from ``source``.
 
-    With ``buckets`` the table is bucketed by ``key``: joins on the key then read the
+    The table is bucketed by ``key`` and records its bucket count: joins on the key then read the
     table bucket by bucket and shuffle only the other side, so a large batch's key
     lookup never moves the stored keys across the network.
     """
@@ -101,10 +105,18 @@ def create_keyed_table(spark: SparkSession, table: str, source: DataFrame | None
         return
     types = ("BIGINT", "TIMESTAMP_NTZ", "STRING", "STRING", "DOUBLE", "DOUBLE")
     cols = ", ".join(f"{c} {t}" for c, t in zip(REQUEST_COLUMNS, types))
-    bucketing = f" CLUSTERED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{bucketing}")
+    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS "
+              f"TBLPROPERTIES ('key_buckets' = '{buckets}')")
     if source is not None:
-        source.select(*REQUEST_COLUMNS).write.insertInto(table)
+        append_keyed(source.select(*REQUEST_COLUMNS), table, key)
+
+
+def append_keyed(rows: DataFrame, table: str, key: str = "unique_key") -> None:
+    """Append to a keyed table with one task, and so one file, per bucket."""
+    properties = {r["key"]: r["value"] for r in rows.sparkSession.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    if "key_buckets" in properties:
+        rows = rows.repartition(int(properties["key_buckets"]), key)
+    rows.write.insertInto(table)
 
 
 def insert_ignore(batch: DataFrame, table: str, stage_path: str, key: str = "unique_key",
@@ -121,7 +133,7 @@ def insert_ignore(batch: DataFrame, table: str, stage_path: str, key: str = "uni
     winners = stage(first_wins(batch, keys=[key], order_by=order_by), f"{stage_path}/batch")
     new_rows = new_keys_of_small_batch(winners, spark.table(table), key).select(*target_cols)
     staged = stage(new_rows, f"{stage_path}/new")
-    staged.write.insertInto(table)
+    append_keyed(staged, table, key)
     return staged
 
 
@@ -188,5 +200,6 @@ def load_partitioned(batch: DataFrame, table: str, stage_path: str, mode: str =
     winners = stage(first_wins(batch, keys=[key], order_by=order_by), f"{stage_path}/batch")
     new_rows = with_period_start(new_keys_of_small_batch(winners, spark.table(table), key), mode)
     staged = stage(new_rows.select(*PARTITIONED_COLUMNS), f"{stage_path}/new")
-    staged.write.insertInto(table)
+    # One file for a small partition, several for a large one.
+    staged.hint("rebalance", "period_start").write.insertInto(table)
     return staged

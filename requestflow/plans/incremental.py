@@ -34,6 +34,12 @@ def _set_high_water_mark(spark: SparkSession, table: str, value) -> None:
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{HIGH_WATER_MARK}' = '{value.isoformat(sep=' ')}')")
 
 
+def _forget_high_water_mark(spark: SparkSession, table: str) -> None:
+    """Without the property the next refresh scans for the maximum, so one that stops
+    between appending rows and recording their maximum does no harm."""
+    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{HIGH_WATER_MARK}')")
+
+
 def refresh_dim_time(spark: SparkSession, stg: DataFrame, table: str, full_refresh: bool = False,
                      stage_path: str | None = None) -> int:
     """Extend ``table`` from the staging rows; returns the number of rows appended.
@@ -46,6 +52,8 @@ def refresh_dim_time(spark: SparkSession, stg: DataFrame, table: str, full_refre
     """
     rows = dim_time(stg)
     exists = spark.catalog.tableExists(table)
+    if exists and full_refresh:
+        _forget_high_water_mark(spark, table)
     if full_refresh or not exists:
         writer = rows.write.mode("overwrite" if exists else "errorifexists").format("parquet")
         writer.saveAsTable(table)
@@ -57,8 +65,10 @@ def refresh_dim_time(spark: SparkSession, stg: DataFrame, table: str, full_refre
         rows = rows.where(F.col("created_date") > wall_clock(current_max))
     new_rows = stage(rows, stage_path or f"{new_run_dir(spark, 'dim-time')}/rows")
     stats = new_rows.agg(F.count(F.lit(1)).alias("n"), F.max("created_date").alias("m")).first()
-    new_rows.write.insertInto(table)
-    _set_high_water_mark(spark, table, stats["m"])
+    if stats["n"]:
+        _forget_high_water_mark(spark, table)
+        new_rows.write.insertInto(table)
+        _set_high_water_mark(spark, table, stats["m"])
     return stats["n"]
 
 

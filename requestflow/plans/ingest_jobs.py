@@ -141,12 +141,14 @@ def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     grouped = cleaned.groupBy("unique_key", "batch_date", version.alias("_v")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("ingest_seq").alias("_first")
     )
-    per_key = grouped.groupBy("unique_key").agg(
+    repeated = grouped.groupBy("unique_key").agg(F.sum("_n").alias("_rows")).where("_rows >= 2").select("unique_key")
+    # The distinct counts multiply rows, so only repeated keys reach them.
+    per_key = grouped.join(repeated, "unique_key", "left_semi").groupBy("unique_key").agg(
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.count_distinct("batch_date").alias("n_batches"),
         F.min("_first").alias("first_seq"),
         F.count_distinct("_v").alias("n_versions"),
-    ).where(F.col("n_rows") >= 2)
+    )
     stored = read_table(spark, tables_dir, "stored_requests").select("unique_key", F.lit(True).alias("_stored"))
     return per_key.join(stored, "unique_key", "left").select(
         "unique_key", "n_rows", "n_batches", "first_seq", "n_versions",

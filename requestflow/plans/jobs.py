@@ -47,11 +47,10 @@ WAREHOUSE_TABLES = (
     "dim_time_incremental",
     "check_results",  # the nine checks per run, with the run time
     "rejected_rows",  # rows the typed tables refuse, with the reason, per run date
-    "stream_appended",  # rows the stream appended, per micro-batch
+    "stream_candidates",  # first rows per key the stream found, per micro-batch
     "stream_quarantine",  # pages the stream set aside whole, with the reason
     "stream_rejected",  # refused stream rows
     "type_day_base",  # per-type daily counts when the stream started
-    "type_day_deltas",  # per-type daily count changes, per micro-batch
 )
 
 
@@ -197,7 +196,8 @@ def backfill(spark: SparkSession, feed: DataFrame, wh: Warehouse, start, end, mo
     is the one with the earliest (created day, arrival order) among the range's clean
     rows, provided the table does not already hold the key. The whole range is one job:
     its output is committed at once, and a rerun (or a restart after a failure) adds
-    nothing already loaded, so it ends equal to an uninterrupted run.
+    nothing already loaded, so it ends equal to an uninterrupted run. Where the
+    warehouse keeps the keyed table, the rows go there too and the marts are rebuilt once.
     """
     check_mode(mode)
     start_d = dt.date.fromisoformat(str(start))
@@ -210,6 +210,9 @@ def backfill(spark: SparkSession, feed: DataFrame, wh: Warehouse, start, end, mo
     dated = accepted.withColumn("load_date", F.to_date("created_date"))
     loaded = load_partitioned(dated, wh.requests_partitioned, f"{run_dir}/partitioned", mode,
                               order_by=("load_date", "ingest_seq"))
+    if spark.catalog.tableExists(wh.requests):
+        insert_ignore(loaded, wh.requests, f"{run_dir}/keyed", order_by=("load_date",))
+        refresh_marts(spark, wh)
     return loaded.drop("period_start")
 
 
@@ -332,29 +335,26 @@ def load_funnel(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def incremental_history(spark: SparkSession, feed: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def incremental_history(spark: SparkSession, feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Replay of the daily incremental refreshes after loading each batch in order.
 
-    Returns ``(initial dimension, inserted rows flagged added)``. The starting maximum is
+    Returns the inserted rows flagged ``added``. The starting maximum is
     one scalar; the per-batch thresholds come from a running maximum over batch days.
     """
-    initial = dim_time(staging(stored))
-    initial_max = initial.agg(F.max("created_date")).first()[0]
+    initial_max = staging(stored).agg(F.max("created_date")).first()[0]
     # Read twice below (per-batch thresholds and the rows themselves): materialize once.
-    inserted = first_inserts(feed, stored).checkpoint()
-    return initial, replay_additions(initial_max, inserted)
+    inserted = first_inserts(feed, stored).select("batch_date", "created_date").checkpoint()
+    return replay_additions(initial_max, inserted)
 
 
-def dim_time_incremental_replay(spark: SparkSession, feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incremental time dimension after the last batch, as a multiset of rows."""
-    initial, flagged = incremental_history(spark, feed, stored)
-    added = dim_time(flagged.where("added").select("created_date"))
-    return initial.unionByName(added)
+def dim_time_additions(spark: SparkSession, feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Created times that refreshing the dimension after each batch would add to it."""
+    return incremental_history(spark, feed, stored).where("added").select("created_date")
 
 
 def dim_time_missed(spark: SparkSession, feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch with inserts: rows inserted, rows added to the time dimension, rows missed."""
-    _, flagged = incremental_history(spark, feed, stored)
+    flagged = incremental_history(spark, feed, stored)
     return flagged.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("inserted_rows"),
         F.count_if("added").alias("added_rows"),

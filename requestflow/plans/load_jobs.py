@@ -32,9 +32,11 @@ from requestflow.operators.quality import run_checks, store_results
 from requestflow.plans import jobs
 from requestflow.plans.ingest_jobs import PAGES_CTE_SQL, FEED_PARSED_SQL, parsed_cte_sql
 from requestflow.plans.report_jobs import CHECK_RESULTS_CTE_SQL, MIGRATION_BLOCKERS_SQL, STG_SQL
+from requestflow.plans.incremental import refresh_dim_time
 from requestflow.plans.jobs import Warehouse
-from requestflow.plans.models import dim_complaint_type, register_staging_view, staging
+from requestflow.plans.models import dim_complaint_type, dim_location, dim_time, register_staging_view, staging
 from requestflow.session import new_database, new_run_dir
+from requestflow.sources import landed
 from requestflow.sources.tables import read_table, table_path
 from requestflow.streaming import ingest
 
@@ -51,14 +53,13 @@ def _warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(new_database(spark, label))
 
 
-def _buckets(spark: SparkSession) -> int:
-    """Bucket count of the keyed table: the shuffle partition count, so key joins line up."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _register_stored(spark: SparkSession, tables_dir: str, wh: Warehouse) -> None:
-    """Register the loaded table in place (external, read-only) as ``requests``."""
-    spark.sql(f"CREATE TABLE {wh.requests} USING parquet LOCATION '{table_path(tables_dir, 'stored_requests')}'")
+    """Publish the loaded table in place (read-only) as ``requests``.
+
+    A view over its path finds all files and partitions each time it is read; a table
+    would show only partitions that its catalog entry knows.
+    """
+    spark.sql(f"CREATE VIEW {wh.requests} AS SELECT * FROM parquet.`{table_path(tables_dir, 'stored_requests')}`")
 
 
 def stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def published_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every feed batch into the keyed table seeded from the loaded rows; return the inserted rows."""
     wh = _warehouse(spark, "keyed")
-    create_keyed_table(spark, wh.requests, _stored(spark, tables_dir), buckets=_buckets(spark))
+    create_keyed_table(spark, wh.requests, _stored(spark, tables_dir))
     accepted, _ = split_rejects(cleaning.clean(_feed(spark, tables_dir)))
     return insert_ignore(accepted, wh.requests, f"{new_run_dir(spark, 'insert')}/inserted")
 
@@ -148,8 +149,40 @@ def migrate_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_time_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The incremental time dimension after every feed batch has been loaded in date order."""
-    return jobs.dim_time_incremental_replay(spark, _feed(spark, tables_dir), _stored(spark, tables_dir))
+    """The incremental time dimension, written as a table, after every feed batch in date order."""
+    wh = _warehouse(spark, "dim_time")
+    refresh_dim_time(spark, staging(_stored(spark, tables_dir)), wh.dim_time_incremental)
+    added = jobs.dim_time_additions(spark, _feed(spark, tables_dir), _stored(spark, tables_dir))
+    refresh_dim_time(spark, added, wh.dim_time_incremental)
+    return spark.table(wh.dim_time_incremental)
+
+
+def complaint_type_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The complaint-type mart, rebuilt as a table and read back."""
+    wh = _warehouse(spark, "mart")
+    jobs.materialize_table(dim_complaint_type(staging(_stored(spark, tables_dir))), wh.dim_complaint_type)
+    return spark.table(wh.dim_complaint_type)
+
+
+def location_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The location mart, rebuilt as a table and read back."""
+    wh = _warehouse(spark, "mart")
+    jobs.materialize_table(dim_location(staging(_stored(spark, tables_dir))), wh.dim_location)
+    return spark.table(wh.dim_location)
+
+
+def time_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time mart, rebuilt as a table and read back."""
+    wh = _warehouse(spark, "mart")
+    jobs.materialize_table(dim_time(staging(_stored(spark, tables_dir))), wh.dim_time)
+    return spark.table(wh.dim_time)
+
+
+def quarantined_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages set aside whole, written with their unchanged bodies to the quarantine table."""
+    wh = _warehouse(spark, "quarantine")
+    jobs.materialize_table(landed.quarantined_pages(read_table(spark, tables_dir, "landed_pages"), keep_body=True), wh.stream_quarantine)
+    return spark.table(wh.stream_quarantine).select("page_id", "batch_date", "reason")
 
 
 def dim_time_missed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,8 +198,9 @@ def daily_load(spark: SparkSession, tables_dir: str, run_date: str = "2025-10-01
     """One scheduled day end to end against tables seeded from the loaded rows."""
     wh = _warehouse(spark, "daily")
     stored = _stored(spark, tables_dir)
-    create_keyed_table(spark, wh.requests, stored, buckets=_buckets(spark))
+    create_keyed_table(spark, wh.requests, stored)
     create_partitioned_table(spark, wh.requests_partitioned, mode, stored)
+    refresh_dim_time(spark, staging(stored), wh.dim_time_incremental)
     return jobs.run_day(spark, _feed(spark, tables_dir), wh, run_date, mode)
 
 
@@ -186,7 +220,7 @@ def backfill_range(spark: SparkSession, tables_dir: str, start: str = "2025-06-0
 
 def _run_stream(spark: SparkSession, tables_dir: str) -> Warehouse:
     wh = _warehouse(spark, "stream")
-    pages = ingest.landed_page_stream(spark, tables_dir.rstrip("/"), glob="landed_pages.parquet")
+    pages = ingest.landed_table_stream(spark, table_path(tables_dir, "landed_pages"))
     checkpoint = f"{new_run_dir(spark, 'stream')}/checkpoint"
     query = ingest.ingest_stream(spark, pages, _stored(spark, tables_dir), wh, checkpoint)
     query.awaitTermination()

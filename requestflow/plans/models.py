@@ -12,19 +12,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestflow.functions.parsing import wall_clock
 from requestflow.operators.partitioning import scan_range
 
 
+def lower_case(text: str) -> Column:
+    """Lower-case text character by character; ``lower`` alone turns a final capital sigma
+    into a final sigma."""
+    return F.lower(F.translate(text, "\u03a3", "\u03c3"))
+
+
 def staging(requests: DataFrame) -> DataFrame:
     """Key as text, complaint_type lower-cased, undated rows dropped; load_date not exposed."""
     return requests.where(F.col("created_date").isNotNull()).select(
         F.col("unique_key").cast("string").alias("unique_key"),
         F.col("created_date"),
-        F.lower(F.col("complaint_type")).alias("complaint_type"),
+        lower_case("complaint_type").alias("complaint_type"),
         F.col("descriptor"),
         F.col("latitude"),
         F.col("longitude"),
@@ -34,7 +40,7 @@ def staging(requests: DataFrame) -> DataFrame:
 STAGING_SQL = """
 SELECT CAST(unique_key AS STRING) AS unique_key,
        created_date,
-       lower(complaint_type) AS complaint_type,
+       lower(translate(complaint_type, '\u03a3', '\u03c3')) AS complaint_type,
        descriptor,
        latitude,
        longitude

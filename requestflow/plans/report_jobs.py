@@ -16,7 +16,7 @@ from requestflow.operators.migration import migration_blockers as _migration_blo
 from requestflow.operators.migration import non_digit_keys
 from requestflow.operators.partitioning import partition_bounds, scan_range
 from requestflow.plans import models
-from requestflow.sources.tables import read_table
+from requestflow.sources.tables import read_table, table_path
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,9 +28,10 @@ def _stg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_view(spark: SparkSession, tables_dir: str, view: str = "stg_requests") -> DataFrame:
-    """The staging view over the loaded table, registered under ``view``."""
-    _stored(spark, tables_dir).createOrReplaceTempView("stored_requests_scan")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {models.STAGING_SQL.format(table='stored_requests_scan')}")
+    """The staging view over the loaded table, registered under ``view``; reading the view
+    again shows rows loaded since."""
+    files = f"parquet.`{table_path(tables_dir, 'stored_requests')}`"
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {models.STAGING_SQL.format(table=files)}")
     return spark.table(view)
 
 

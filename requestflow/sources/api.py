@@ -83,11 +83,11 @@ class RequestApiReader(DataSourceReader):
         offset = 0
         while True:
             page = fetch(self.url, partition.since, partition.until, self.page_size, offset)
+            if not page:  # a source may send fewer records a page than asked for
+                return
             for record in page:
                 yield tuple(_as_text(record.get(f)) for f in API_FIELDS)
-            if len(page) < self.page_size:
-                return
-            offset += self.page_size
+            offset += len(page)
 
 
 class RequestApiSource(DataSource):

@@ -1,10 +1,10 @@
 """Landed JSON pages: one row per page whose ``body`` is a JSON array of request objects.
 
-Each body's objects are parsed once, into ``array<map<string,string>>``: a map keeps
-every field an object carries (so an absent field and a JSON null stay
-distinguishable through ``map_keys``), values arrive as text, and a body that is not a
-JSON array of objects (truncated, ``null``, a bare object) parses to null. Whether a
-page is a valid batch, and how many records it holds, is ``json_array_length``. All
+Each body is parsed once, element by element, into ``array<map<string,string>>``: a map
+keeps every field an object carries (so an absent field and a JSON null stay
+distinguishable through ``map_keys``), values arrive as text with numbers as plain
+decimals, an element that is not an object is null, and a body that is not one JSON
+array (truncated, single-quoted, followed by text, ``null``, a bare object) is null. All
 of it is per-row work inside one narrow stage; only the field inventory shuffles,
 and only after partial aggregation.
 """
@@ -22,13 +22,26 @@ PAGE_OBJECTS_TYPE = "array<map<string,string>>"
 
 
 def page_objects(body: str | Column = "body") -> Column:
-    """The page's objects, or null when the body is not a valid JSON array of objects."""
-    return F.from_json(F.col(body) if isinstance(body, str) else body, PAGE_OBJECTS_TYPE)
+    """The page's elements, null where not an object; null when the body is not a JSON array.
+
+    The parser stops after the first value, so the body is parsed as the only element of
+    an array: text behind it makes that array invalid.
+    """
+    wrapped = F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit("]"))
+    only = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+    elements = F.when(F.size(only) == 1, F.try_variant_get(only[0], "$", "array<variant>"))
+    is_object = lambda e: F.schema_of_variant(e).startswith("OBJECT")
+    return F.transform(elements, lambda e: F.when(is_object(e), F.try_variant_get(e, "$", "map<string,string>")))
+
+
+def given(objects: Column) -> Column:
+    """The page's elements without those that are not objects."""
+    return F.filter(objects, lambda m: m.isNotNull())
 
 
 def carried_fields(objects: Column) -> Column:
     """Distinct field names carried by at least one object of the page."""
-    return F.array_distinct(F.flatten(F.transform(objects, lambda m: F.map_keys(m))))
+    return F.array_distinct(F.flatten(F.transform(given(objects), lambda m: F.map_keys(m))))
 
 
 def missing_fields_of(objects: Column, required: Iterable[str] = REQUIRED_COLUMNS) -> Column:
@@ -39,16 +52,13 @@ def missing_fields_of(objects: Column, required: Iterable[str] = REQUIRED_COLUMN
 def with_page_status(pages: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Add ``objects``, ``is_valid``, ``n_records``, ``is_empty`` and ``missing_fields``.
 
-    Validity and size come from ``json_array_length`` (any valid JSON array counts, even
-    one whose elements are not objects); the objects come from the one map parse.
+    Any JSON array is valid, even one whose elements are not objects.
     """
-    length = F.json_array_length("body").cast("bigint")
-    objects = F.coalesce(page_objects("body"), F.array().cast(PAGE_OBJECTS_TYPE))
     return (
-        pages.withColumn("n_records", length)
-        .withColumn("is_valid", F.col("n_records").isNotNull())
+        pages.withColumn("objects", page_objects("body"))
+        .withColumn("is_valid", F.col("objects").isNotNull())
+        .withColumn("n_records", F.when(F.col("is_valid"), F.size("objects")).cast("bigint"))
         .withColumn("is_empty", F.col("is_valid") & (F.col("n_records") == 0))
-        .withColumn("objects", F.when(F.col("is_valid"), objects))
         .withColumn(
             "missing_fields",
             F.when(F.col("is_valid") & ~F.col("is_empty"), missing_fields_of(F.col("objects"), required)),
@@ -103,7 +113,7 @@ def explode_records(pages: DataFrame, fields: Iterable[str] = API_FIELDS,
 def field_inventory(pages: DataFrame) -> DataFrame:
     """Per field name: objects carrying it, and the first and last batch dates it appears in."""
     fields = pages.select(
-        "batch_date", F.explode(F.transform(page_objects("body"), lambda m: F.map_keys(m))).alias("_keys")
+        "batch_date", F.explode(F.transform(given(page_objects("body")), lambda m: F.map_keys(m))).alias("_keys")
     ).select("batch_date", F.explode("_keys").alias("field_name"))
     return fields.groupBy("field_name").agg(
         F.count(F.lit(1)).alias("n_objects"),

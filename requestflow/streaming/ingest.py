@@ -1,20 +1,22 @@
 """Streaming ingest of landed JSON pages on top of an already loaded request table.
 
-The loaded table (the base) is only read; the stream appends to its own table,
-``stream_appended``, so the requests held are the base plus the appended rows. Each
+The loaded table (the base) is only read; the stream keeps the rows it adds in its own
+table, ``stream_candidates``, until ``load_streamed`` moves them to the keyed table. Each
 landed page is one batch. Pages whose body is not a JSON array, or that are
 non-empty but lack a required field in every object, are quarantined whole with
 their reason; empty pages are skipped. The other pages are exploded into records,
 cleaned, refused rows are set aside, and a key enters once: the first accepted record
 by (landed_at, page_id, position), and only if the table does not hold it yet.
 
+Pages may reach the stream in any order and in any split over micro-batches. Each
+micro-batch therefore keeps its first row per key with its landing order, and the first
+of these over all micro-batches is the row that counts, so the result does not depend on
+how files were read. Per-type daily counts follow from the same rows.
+
 Exactly-once without a transactional table format: everything a micro-batch writes
 goes into partition ``batch_id = N`` of its tables, written with dynamic partition
-overwrite, and the key lookup for batch N reads only the base table and partitions
-``batch_id < N``. A micro-batch replayed after a failure therefore recomputes and
-replaces exactly the same rows, and the checkpoint records which pages are done, so a
-restart resumes where it stopped. The per-type daily counts are maintained the same
-way: one partition of count deltas per micro-batch on top of the base counts.
+overwrite. A micro-batch replayed after a failure replaces exactly the same rows, and the
+checkpoint records which pages are done, so a restart resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -27,16 +29,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from requestflow.operators.cleaning import clean
 from requestflow.operators.dedupe import first_wins
-from requestflow.operators.loading import new_keys_of_small_batch, split_rejects, stage
+from requestflow.operators.loading import insert_ignore, new_keys_of_small_batch, split_rejects, stage
 from requestflow.plans.jobs import Warehouse
 from requestflow.plans.models import complaint_summary, staging
 from requestflow.schema import LANDED_PAGE_SCHEMA, REQUEST_COLUMNS
+from requestflow.session import new_run_dir
 from requestflow.sources.landed import explode_records, quarantine_reason, with_page_status
 
 APPENDED_COLUMNS = REQUEST_COLUMNS + ("load_date",)
 PAGE_ORDER = ("landed_at", "page_id", "position")
 
 
+def landed_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream a stored table of pages, whether a folder of files or a single file."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return landed_page_stream(spark, path)
+    return landed_page_stream(spark, place.getParent().toString(), glob=place.getName())
+
+
 def landed_page_stream(spark: SparkSession, folder: str, glob: str | None = None,
                        max_files_per_trigger: int = 100) -> DataFrame:
     """Stream the Parquet files of a landing folder (oldest files first), one row per page."""
@@ -46,7 +57,8 @@ def landed_page_stream(spark: SparkSession, folder: str, glob: str | None = None
         .option("latestFirst", "false")
     )
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        # Other folders beside the file are no partitions of it.
+        reader = reader.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     return reader.parquet(folder)
 
 
@@ -56,12 +68,11 @@ _DYNAMIC = "OPTIONS ('partitionOverwriteMode' = 'dynamic')"
 
 # Tables the stream writes, one partition per micro-batch: name -> columns before batch_id.
 STREAM_TABLES = {
-    "stream_appended": "unique_key BIGINT, created_date TIMESTAMP_NTZ, complaint_type STRING, descriptor STRING, "
-                       "latitude DOUBLE, longitude DOUBLE, load_date DATE",
+    "stream_candidates": "unique_key BIGINT, created_date TIMESTAMP_NTZ, complaint_type STRING, descriptor STRING, "
+                         "latitude DOUBLE, longitude DOUBLE, load_date DATE, landed_at TIMESTAMP_NTZ, page_id BIGINT, position INT",
     "stream_quarantine": "page_id BIGINT, batch_date DATE, landed_at TIMESTAMP_NTZ, reason STRING, body STRING",
     "stream_rejected": "page_id BIGINT, position INT, unique_key BIGINT, created_date TIMESTAMP_NTZ, "
                        "complaint_type STRING, descriptor STRING, latitude DOUBLE, longitude DOUBLE, reject_reason STRING",
-    "type_day_deltas": "complaint_type STRING, complaint_day DATE, complaint_count BIGINT",
 }
 
 
@@ -111,13 +122,11 @@ def _overwrite_partition(df: DataFrame, table: str, batch_id: int) -> None:
 def process_pages(pages: DataFrame, batch_id: int, base: DataFrame, wh: Warehouse, work_dir: str) -> None:
     """Load one micro-batch of landed pages; safe to run again for the same ``batch_id``.
 
-    The micro-batch's new rows are staged under ``work_dir`` (a fresh folder per
-    attempt) before they replace partition ``batch_id``: the key lookup reads the
-    earlier partitions of the same table, which Spark will not overwrite in one query.
+    The micro-batch's first rows are staged under ``work_dir`` (a fresh folder per
+    attempt), as the key lookup reads them twice.
     """
     spark = pages.sparkSession
     status = with_page_status(pages).withColumn("reason", quarantine_reason(pages)).persist()
-    winners = None
     try:
         _overwrite_partition(
             status.where(F.col("reason").isNotNull()).select("page_id", "batch_date", "landed_at", "reason", "body"),
@@ -129,16 +138,11 @@ def process_pages(pages: DataFrame, batch_id: int, base: DataFrame, wh: Warehous
         cleaned = clean(records, keep=("page_id", "batch_date", "landed_at", "position"))
         accepted, rejected = split_rejects(cleaned)
         _overwrite_partition(rejected, wh.stream_rejected, batch_id)
-        winners = first_wins(accepted, keys=["unique_key"], order_by=PAGE_ORDER).persist()
-        earlier = spark.table(wh.stream_appended).where(F.col("batch_id") < batch_id).select("unique_key")
-        held = base.select("unique_key").unionByName(earlier)
-        new_rows = new_keys_of_small_batch(winners, held).withColumn("load_date", F.col("batch_date"))
-        staged = stage(new_rows.select(*APPENDED_COLUMNS), f"{work_dir}/batch_id={batch_id}/{uuid.uuid4().hex}")
-        _overwrite_partition(staged, wh.stream_appended, batch_id)
-        _overwrite_partition(complaint_summary(staging(staged)), wh.type_day_deltas, batch_id)
+        first = first_wins(accepted, keys=["unique_key"], order_by=PAGE_ORDER)
+        staged = stage(first, f"{work_dir}/batch_id={batch_id}/{uuid.uuid4().hex}")
+        new_rows = new_keys_of_small_batch(staged, base).withColumn("load_date", F.col("batch_date"))
+        _overwrite_partition(new_rows, wh.stream_candidates, batch_id)
     finally:
-        if winners is not None:
-            winners.unpersist()
         status.unpersist()
 
 
@@ -146,9 +150,8 @@ def ingest_stream(spark: SparkSession, pages: DataFrame, base: DataFrame, wh: Wa
                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the ingest of a stream of landed pages; ``base`` is the already loaded table.
 
-    New requests go to ``wh.stream_appended``, refused rows to ``wh.stream_rejected``,
-    set-aside pages to ``wh.stream_quarantine`` and count changes to
-    ``wh.type_day_deltas``. With ``available_now`` it processes every page not yet
+    New requests go to ``wh.stream_candidates``, refused rows to ``wh.stream_rejected``
+    and set-aside pages to ``wh.stream_quarantine``. With ``available_now`` it processes every page not yet
     processed, then stops. Micro-batch staging lives next to the checkpoint.
     """
     _create_tables(spark, wh, base)
@@ -163,16 +166,23 @@ def ingest_stream(spark: SparkSession, pages: DataFrame, base: DataFrame, wh: Wa
 
 
 def appended_rows(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Rows the stream has appended so far."""
-    return spark.table(wh.stream_appended).select(*APPENDED_COLUMNS)
+    """Rows the stream has added so far: the first per key in landing order."""
+    return first_wins(spark.table(wh.stream_candidates), keys=["unique_key"], order_by=PAGE_ORDER).select(*APPENDED_COLUMNS)
 
 
 def type_day_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Current per-type daily counts: base counts plus every micro-batch's deltas."""
-    deltas = spark.table(wh.type_day_deltas).drop("batch_id")
+    """Current per-type daily counts: base counts plus those of the streamed rows."""
     return (
         spark.table(wh.type_day_base)
-        .unionByName(deltas)
+        .unionByName(complaint_summary(staging(appended_rows(spark, wh))))
         .groupBy("complaint_type", "complaint_day")
         .agg(F.sum("complaint_count").cast("bigint").alias("complaint_count"))
     )
+
+
+def load_streamed(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Append streamed rows to the keyed table, where marts and later loads see them.
+
+    Keys the table holds stay as they are, so running it again appends nothing.
+    """
+    return insert_ignore(appended_rows(spark, wh), wh.requests, f"{new_run_dir(spark, 'streamed')}/inserted", order_by=("load_date",))

@@ -33,7 +33,7 @@ def test_hotspots_find_two_clusters(spark):
     rows += [(key + 1, None, "x", "d", 0.0, 0.0, None), (key + 2, None, "x", "d", 95.0, 10.0, None),
              (key + 3, None, "x", "d", None, None, None)]
     df = spark.createDataFrame(rows, STORED_SCHEMA)
-    got = location_hotspots(df, cell_deg=0.001, min_share=0.05, min_count=5).collect()
+    got = location_hotspots(df, cell_deg=0.001, min_count=20).collect()
     assert len(got) == 2
     biggest = got[0]
     assert biggest["n_requests"] >= 100 and biggest["n_cells"] == 2
@@ -67,7 +67,7 @@ def test_approx_distinct_exact_for_small_batches(spark):
 
 def test_approx_distinct_large_batch_within_bound(spark):
     df = spark.range(200_000).selectExpr("date'2025-01-01' AS batch_date", "CAST(id % 50000 AS STRING) AS unique_key")
-    est = approx_distinct_keys(df, exact_below=1000).first()["est_distinct_keys"]
+    est = approx_distinct_keys(df).first()["est_distinct_keys"]
     assert abs(est - 50_000) <= 0.05 * 50_000
 
 

@@ -32,6 +32,10 @@ def test_operator_sequence(spark, sf0001):
     query.awaitTermination()
     appended = ingest.appended_rows(spark, wh)
     assert appended.join(keyed, "unique_key", "left_semi").count() == 0
+    held, streamed = keyed.count(), appended.count()
+    ingest.load_streamed(spark, wh)
+    keyed = spark.table(wh.requests)
+    assert keyed.count() == held + streamed == keyed.select("unique_key").distinct().count()
 
     marts = {r["table_name"]: r["n_rows"] for r in jobs.refresh_marts(spark, wh).collect()}
     assert marts["dim_time"] == keyed.where(F.col("created_date").isNotNull()).count()

@@ -1,10 +1,11 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from requestflow.operators.cleaning import clean
 from requestflow.operators.loading import create_keyed_table, insert_ignore, split_rejects
-from requestflow.plans import jobs
+from requestflow.plans import incremental, jobs
 from requestflow.plans.incremental import refresh_dim_time
 from requestflow.plans.models import dim_time, staging
 from requestflow.session import new_database, new_run_dir
@@ -14,6 +15,29 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def replayed(spark, feed, stored):
+    return dim_time(staging(stored)).unionByName(dim_time(jobs.dim_time_additions(spark, feed, stored)))
+
+
+def test_refresh_stopped_before_recording_its_maximum(spark, monkeypatch):
+    """A refresh that appends rows and then stops doesn't append them again when rerun."""
+    table = f"{new_database(spark, 'dim')}.dim_time_incremental"
+    schema = "created_date timestamp_ntz"
+    first = spark.createDataFrame([(dt.datetime(2025, 5, 1),)], schema)
+    both = first.union(spark.createDataFrame([(dt.datetime(2025, 5, 2),)], schema))
+    refresh_dim_time(spark, first, table)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_set_high_water_mark", stop)
+        with pytest.raises(RuntimeError):
+            refresh_dim_time(spark, both, table)
+    assert refresh_dim_time(spark, both, table) == 0
+    assert spark.table(table).count() == 2
+
+
 def test_refresh_dim_time_appends_only_newer(spark):
     db = new_database(spark, "dim")
     table = f"{db}.dim_time_incremental"
@@ -61,7 +85,7 @@ def test_replay_equals_daily_sequence(spark, sf0001):
         if inserted:
             per_batch[d] = (inserted, added, inserted - added)
     limited = feed.where(F.col("batch_date") <= F.lit(dates[39]))
-    assert rows(spark.table(dim)) == rows(jobs.dim_time_incremental_replay(spark, limited, stored))
+    assert rows(spark.table(dim)) == rows(replayed(spark, limited, stored))
     missed = {r["batch_date"]: (r["inserted_rows"], r["added_rows"], r["missed_rows"])
               for r in jobs.dim_time_missed(spark, limited, stored).collect()}
     assert missed == per_batch
@@ -82,7 +106,7 @@ def test_replay_equals_full_build_without_late_rows(spark):
     )
     full = dim_time(staging(stored.drop("load_date").unionByName(
         clean(feed).drop("ingest_seq", "batch_date"))))
-    assert rows(jobs.dim_time_incremental_replay(spark, feed, stored)) == rows(full)
+    assert rows(replayed(spark, feed, stored)) == rows(full)
 
 
 def test_high_water_mark_is_kept_as_property(spark):

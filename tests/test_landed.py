@@ -101,3 +101,14 @@ def test_read_json_array_files(spark, tmp_path):
     assert dict(df.dtypes)["latitude"] == "string"
     typed = read_records(spark, str(tmp_path), schema="unique_key string, latitude double")
     assert {r["unique_key"]: r["latitude"] for r in typed.collect()}["2"] == 40.5
+
+
+def test_pages_are_parsed_element_by_element(spark):
+    """Made-up bodies: mixed elements, text behind the array, single quotes, plain decimals."""
+    bodies = ['[{"unique_key": "1"}, 5, {"unique_key": "2", "latitude": 12345678.9, "longitude": 0.0005}]',
+              '[{"unique_key": "3"}] x', "[{'unique_key': '4'}]"]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string")
+    got = landed.explode_records(pages).select("page_id", "position", "unique_key", "latitude", "longitude").collect()
+    assert sorted(map(tuple, got)) == [(0, 0, "1", None, None), (0, 2, "2", "12345678.9", "0.0005")]
+    valid = {r["page_id"]: r["is_valid"] for r in landed.with_page_status(pages).collect()}
+    assert valid == {0: True, 1: False, 2: False}

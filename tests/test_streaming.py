@@ -91,12 +91,23 @@ def test_replayed_micro_batch_changes_nothing(spark, sf0001):
     ingest._create_tables(spark, wh, stored)
     work = tempfile.mkdtemp(prefix="stream-work-")
     ingest.process_pages(pages, 0, stored, wh, work)
-    once = sorted((tuple(r) for r in spark.table(wh.stream_appended).collect()), key=repr)
+    once = sorted((tuple(r) for r in spark.table(wh.stream_candidates).collect()), key=repr)
     ingest.process_pages(pages, 0, stored, wh, work)
-    assert sorted((tuple(r) for r in spark.table(wh.stream_appended).collect()), key=repr) == once
+    assert sorted((tuple(r) for r in spark.table(wh.stream_candidates).collect()), key=repr) == once
     # the same pages again as a later micro-batch add nothing
     ingest.process_pages(pages, 1, stored, wh, work)
-    assert spark.table(wh.stream_appended).where("batch_id = 1").count() == 0
+    assert sorted((tuple(r) for r in ingest.appended_rows(spark, wh).collect()), key=repr) == expected_rows(spark, sf0001)
+
+
+def test_winners_do_not_depend_on_micro_batches(spark, sf0001):
+    """Pages that arrive out of order, one file at a time, load the same rows."""
+    stored = spark.read.parquet(f"{sf0001}/stored_requests.parquet")
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for i, part in enumerate(reversed(landing_parts(sf0001, 4))):
+        land(folder, part, i)
+    wh = Warehouse(new_database(spark, "shuffled"))
+    run(spark, folder, stored, wh, tempfile.mkdtemp(prefix="checkpoint-"))
+    assert sorted((tuple(r) for r in ingest.appended_rows(spark, wh).collect()), key=repr) == expected_rows(spark, sf0001)
 
 
 def test_stream_from_json_files_matches_batch(spark, sf0001):
