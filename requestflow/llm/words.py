@@ -1,6 +1,6 @@
 """Words of many texts at once, as NumPy arrays over the bytes of an Arrow column.
 
-Tasks that look at every word of a corpus work on blocks of a few megabytes of text:
+Tasks that look at every word of a corpus work on blocks of about a megabyte of text:
 one pass finds all words of a block, and hashes of words, lines or windows come from
 prefix sums, so no Python code runs per word.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 4_000_000  # text per block; a longer single text is a block of its own
+BLOCK_BYTES = 1_000_000  # text per block; a longer single text is a block of its own
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 NOT_WORD = bytes(b for b in range(128) if not chr(b).isalnum())
 
@@ -31,7 +31,7 @@ def byte_set(members: bytes) -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     forward, inverse = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
     forward[0] = inverse[0] = 1
@@ -71,7 +71,7 @@ class Texts:
 
     def span_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """64-bit hashes of byte spans; equal bytes have equal hashes anywhere."""
-        size = 1 << max(12, int(len(self.data)).bit_length())
+        size = 1 << max(21, len(self.data).bit_length())
         forward, inverse = _powers(size)
         if self._sums is None:
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
