@@ -1,9 +1,9 @@
 """Benchmark decontamination through a positional inverted index, in DataFrame operations.
 
 The index holds a posting (row, position) for every occurrence of a benchmark word in the
-training texts. A phrase of a benchmark item is looked up by its rarest word; each posting
-of that word fixes where the item would lie in the text, and the postings of the item's
-other words are intersected at these adjusted offsets.
+training texts. A phrase of a benchmark item is looked up by its rarest words; each posting
+of one fixes where the item would lie in the text. Only places that all of these words
+agree on are left, and there the item's other words are intersected at adjusted offsets.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from requestflow.session import checkpoint_root, new_run_dir
 from requestflow.sources.tables import read_table
 
 WINDOW_WORDS = 10
+RAREST_WORDS = 3  # of each phrase, looked up first
 BROADCAST_WORDS = 300_000  # benchmark vocabularies up to this size are sent to all tasks
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -61,12 +62,15 @@ def phrase_matches(postings: DataFrame, items: DataFrame, size: int = WINDOW_WOR
         F.sort_array(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("words"))
     by_rarity = F.transform("words", lambda w: F.struct(w.n.alias("n"), w.place.alias("place"), w.term.alias("term")))
     starts = F.sequence(F.lit(1), F.greatest(F.col("size") - size + 1, F.lit(1)))
-    rarest = F.array_distinct(F.transform(starts, lambda start: F.array_min(F.slice(by_rarity, start, size))))
-    anchors = known.select("item", F.explode(rarest).alias("rarest")).select("item", "rarest.place", "rarest.term").checkpoint()
+    rarest = F.array_distinct(F.flatten(F.transform(
+        starts, lambda start: F.slice(F.array_sort(F.slice(by_rarity, start, size)), 1, RAREST_WORDS))))
+    anchors = known.select("item", "size", F.explode(rarest).alias("rarest")).select("item", "size", "rarest.place", "rarest.term").checkpoint()
     anchors = F.broadcast(anchors) if anchors.count() <= BROADCAST_WORDS else anchors
-    placed = postings.join(anchors, "term").select("row", "item", (F.col("position") - F.col("place")).alias("begin")).distinct().checkpoint()
+    begin = (F.col("position") - F.col("place")).alias("begin")
+    placed = postings.join(anchors, "term").groupBy("row", "item", begin).agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    placed = placed.where(F.col("n") >= F.least("size", F.lit(RAREST_WORDS))).select("row", "item", "begin").checkpoint()
     expected = placed.join(items.select("item", "size", "place", "term"), "item").withColumn("position", F.col("begin") + F.col("place"))
-    there = keep_keys(postings.select("row", "term", "position"), placed.select("row"), "row")
+    there = keep_keys(postings.select("row", "term", "position"), placed.select("row").distinct(), "row")
     found = expected.join(there, ["row", "term", "position"])
     run = F.col("place") - F.row_number().over(Window.partitionBy("row", "item", "begin").orderBy("place"))
     runs = found.withColumn("run", run).groupBy("row", "item", "begin", "run").agg(

@@ -117,35 +117,40 @@ def _check(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame | None:
     """Classes (node, component) of the contents that share buckets and are similar.
 
-    Each round compares the members of a bucket with its leader: the member that meets
-    most others over all bands, as the original of a group of copies does. A leader then
-    leaves its bucket. Buckets whose members are in one class are done; the others go on
-    with four times as many leaders, until every pair has been compared or is connected.
+    A bucket's leader is the member that meets most others over all bands, as the original
+    of a group of copies does. First every member is compared with the best of its leaders
+    alone, which joins most groups. Then the members of each bucket that are not yet in one
+    class are compared with its leader, which leaves the bucket, and the rest with eight
+    times as many leaders, until every pair has been compared or is connected.
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = buckets.join(sizes, "bucket")
     popularity = members.groupBy("content").agg(F.sum("size").alias("met"))
     members = members.drop("size").join(popularity, "content").withColumn("component", F.col("content")).checkpoint()
-    links, classes, leaders = None, None, 1
+    links, classes, leaders = None, None, 0
     while not members.isEmpty():
-        if leaders == 1:
+        if leaders <= 1:
             first = members.groupBy("bucket").agg(F.max(F.struct("met", "content", "component")).alias("leader"))
-            first = first.select("bucket", F.col("leader.content").alias("a"), F.col("leader.component").alias("led"))
+            first = first.select("bucket", F.col("leader.content").alias("a"), F.col("leader.component").alias("led"), F.col("leader.met").alias("led_met"))
         else:
             place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), F.desc("content")))
             first = members.withColumn("place", place).where(F.col("place") <= leaders).select(
                 "bucket", F.col("content").alias("a"), F.col("component").alias("led"))
-        pairs = members.join(first, "bucket").where("component != led").select(
-            F.greatest("a", "content").alias("a"), F.least("a", "content").alias("b")).distinct().checkpoint()
+        pairs = members.join(first, "bucket").where("component != led")
+        if leaders == 0:
+            pairs = pairs.groupBy("content").agg(F.max(F.struct("led_met", "a")).alias("best")).select("content", F.col("best.a").alias("a"))
+        pairs = pairs.select(F.greatest("a", "content").alias("a"), F.least("a", "content").alias("b")).distinct().checkpoint()
         found = _check(pairs, texts)
         links = (found if links is None else links.union(found)).checkpoint()
         classes = connected_components(links)
-        rest = members.join(first.select("bucket", F.col("a").alias("content")), ["bucket", "content"], "left_anti")
+        rest = members
+        if leaders:
+            rest = members.join(first.select("bucket", F.col("a").alias("content")), ["bucket", "content"], "left_anti")
         rest = rest.drop("component").join(classes.withColumnRenamed("node", "content"), "content", "left")
         rest = rest.withColumn("component", F.coalesce("component", "content"))
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         members = rest.join(mixed.select("bucket"), "bucket").select("content", "bucket", "met", "component").checkpoint()
-        leaders *= 8
+        leaders = max(1, leaders * 8)
     return classes
 
 
