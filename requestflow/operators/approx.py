@@ -16,11 +16,13 @@ def approx_distinct_keys(feed: DataFrame, by: str = "batch_date", key: str = "un
                          log_registers: int = LOG_REGISTERS) -> DataFrame:
     """Per batch: exact row count and an estimate of distinct non-null key texts.
 
-    Sketches are merged partially per task, so no keys are shuffled.
+    Sketches are merged partially per task, so no keys are shuffled. They skip empty
+    text, hence the prefix.
     """
+    text = F.concat(F.lit("_"), key)
     return feed.groupBy(by).agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, log_registers)), F.lit(0)).cast("bigint").alias("est_distinct_keys"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(text, log_registers)), F.lit(0)).cast("bigint").alias("est_distinct_keys"),
     )
 
 
