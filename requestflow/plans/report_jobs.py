@@ -7,6 +7,7 @@ lazy DataFrame over ``stored_requests`` (the loaded, partitioned table).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from requestflow.operators import quality
 from requestflow.operators.anomalies import daily_count_anomalies as _daily_count_anomalies
@@ -335,3 +336,22 @@ UNION ALL SELECT 'bad_created_date', unique_key, count(*) FROM flagged WHERE bad
 UNION ALL SELECT 'bad_latitude', unique_key, count(*) FROM flagged WHERE bad_latitude GROUP BY unique_key
 UNION ALL SELECT 'bad_longitude', unique_key, count(*) FROM flagged WHERE bad_longitude GROUP BY unique_key
 UNION ALL SELECT 'duplicate_key', unique_key, n_rows FROM spellings WHERE total >= 2"""
+
+
+def _stg_details(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
+    """Staging rows with the details that the source held when last seen."""
+    details = read_table(spark, tables_dir, "request_details")
+    return _stg(spark, tables_dir).join(details.withColumn("unique_key", F.col("unique_key").cast("string")), "unique_key", how)
+
+
+def open_backlog(spark: SparkSession, tables_dir: str, as_of: str = "2025-06-30") -> DataFrame:
+    """Requests open at the end of day ``as_of``, per agency and complaint type."""
+    end = F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp_ntz")
+    is_open = (F.col("created_date") < end) & (F.col("closed_date").isNull() | (F.col("closed_date") >= end))
+    return _stg_details(spark, tables_dir, "inner").where(is_open).groupBy("agency", "complaint_type").agg(F.count(F.lit(1)).alias("open_count"))
+
+
+def borough_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per borough and day filed; those of unknown borough are one group a day."""
+    day = F.to_date("created_date").alias("request_day")
+    return _stg_details(spark, tables_dir, "left").groupBy("borough", day).agg(F.count(F.lit(1)).alias("n_requests"))
