@@ -14,6 +14,14 @@ def keep_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi"
     return rows.join(F.broadcast(keys) if small else keys, key, how)
 
 
+def relabel(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``rows`` with each ``component`` that is a node of ``classes`` replaced by the node's own."""
+    small = classes.count() <= BROADCAST_KEYS // 4
+    moves = classes.select(F.col("node").alias("component"), F.col("component").alias("to"))
+    moved = rows.join(F.broadcast(moves) if small else moves, "component", "left")
+    return moved.withColumn("component", F.coalesce("to", "component")).drop("to")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Components of the undirected graph with ``edges`` (a, b): rows (node, component).
 
@@ -27,15 +35,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
     turn = 0
     while not edges.isEmpty():
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         ranked = both.groupBy("a").agg(F.count("*").alias("degree")).select(
             "a", F.struct("degree", F.xxhash64("a", F.lit(turn)).alias("tie"), F.col("a").alias("to")).alias("rank"))
-        offers = both.join(ranked.withColumnRenamed("a", "b"), "b").select("a", "rank").union(ranked)
-        moves = offers.groupBy("a").agg(F.max("rank").alias("rank")).select("a", F.col("rank.to").alias("to")).checkpoint()
-        labels = labels.join(moves.withColumnRenamed("a", "component"), "component", "left").select(
-            "node", F.coalesce("to", "component").alias("component"))
-        moved = edges.join(moves, "a").select(F.col("to").alias("a"), "b")
-        moved = moved.join(moves.select(F.col("a").alias("b"), F.col("to").alias("end")), "b").select("a", F.col("end").alias("b"))
-        edges = moved.where("a != b").distinct().checkpoint()
+        offers = both.join(ranked.select(F.col("a").alias("b"), F.col("rank").alias("offer")), "b").groupBy("a").agg(F.max("offer").alias("offer"))
+        moves = offers.join(ranked, "a").select(F.col("a").alias("node"), F.greatest("offer", "rank")["to"].alias("component")).checkpoint()
+        labels = relabel(labels, moves)
+        edges = relabel(edges.withColumnRenamed("a", "component"), moves).withColumnRenamed("component", "a")
+        edges = relabel(edges.withColumnRenamed("b", "component"), moves).withColumnRenamed("component", "b")
+        edges = edges.where("a != b").distinct().checkpoint()
         turn += 1
     return labels.checkpoint()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from requestflow.llm.components import BROADCAST_KEYS, connected_components, keep_keys
+from requestflow.llm.components import BROADCAST_KEYS, connected_components, keep_keys, relabel
 from requestflow.llm.words import Texts, map_texts, mix
 from requestflow.session import checkpoint_root
 from requestflow.sources.tables import read_table
@@ -101,11 +101,11 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def _check(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of content keys whose texts are similar enough."""
-    keys = pairs.select(F.col("a").alias("content")).union(pairs.select(F.col("b").alias("content"))).distinct()
+    """The classes (a, b) of the pairs (left, right) of contents whose texts are similar enough."""
+    keys = pairs.select(F.explode(F.array("left.content", "right.content")).alias("content")).distinct()
     held = keep_keys(texts, keys, "content").groupBy("content").agg(F.first("text").alias("text")).checkpoint()
-    both = pairs.join(held.select(F.col("content").alias("b"), F.col("text").alias("right")), "b").join(
-        held.select(F.col("content").alias("a"), F.col("text").alias("text")), "a")
+    both = pairs.select(F.col("left.component").alias("a"), F.col("right.component").alias("b"), F.col("left.content").alias("content"), F.col("right.content").alias("other"))
+    both = both.join(held.withColumnRenamed("content", "other").withColumnRenamed("text", "right"), "other").join(held, "content")
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         alike = similarities(batch.column("text"), batch.column("right")) >= SIMILARITY
@@ -114,40 +114,40 @@ def _check(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_texts(both.select("a", "b", "text", "right"), "text", compare, "a binary, b binary")
 
 
-def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame | None:
+def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes (node, component) of the contents that share buckets and are similar.
 
     A bucket's leader is the member that meets most others over all bands, as the original
     of a group of copies does. First every member is compared with the best of its leaders
     alone, which joins most groups. Then the members of each bucket that are not yet in one
     class are compared with its leader, which leaves the bucket, and the rest with eight
-    times as many leaders, until every pair has been compared or is connected.
+    times as many leaders, until every pair has been compared or is connected. Each step
+    links the classes of the one before, so old links are not read again.
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = buckets.join(sizes, "bucket")
     popularity = members.groupBy("content").agg(F.sum("size").alias("met"))
     members = members.drop("size").join(popularity, "content").withColumn("component", F.col("content")).checkpoint()
-    links, classes, leaders = None, None, 0
+    classes = members.select(F.col("content").alias("node"), "component").distinct()
+    leaders = 0
     while not members.isEmpty():
+        member = F.struct("content", "component")
         if leaders <= 1:
-            first = members.groupBy("bucket").agg(F.max(F.struct("met", "content", "component")).alias("leader"))
-            first = first.select("bucket", F.col("leader.content").alias("a"), F.col("leader.component").alias("led"), F.col("leader.met").alias("led_met"))
+            first = members.groupBy("bucket").agg(F.max(F.struct("met", member.alias("leader"))).alias("best")).select("bucket", "best.*")
         else:
             place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), F.desc("content")))
-            first = members.withColumn("place", place).where(F.col("place") <= leaders).select(
-                "bucket", F.col("content").alias("a"), F.col("component").alias("led"))
-        pairs = members.join(first, "bucket").where("component != led")
+            first = members.withColumn("place", place).where(F.col("place") <= leaders).select("bucket", "met", member.alias("leader"))
+        pairs = members.select("bucket", member.alias("member")).join(first, "bucket").where("member.component != leader.component")
         if leaders == 0:
-            pairs = pairs.groupBy("content").agg(F.max(F.struct("led_met", "a")).alias("best")).select("content", F.col("best.a").alias("a"))
-        pairs = pairs.select(F.greatest("a", "content").alias("a"), F.least("a", "content").alias("b")).distinct().checkpoint()
-        found = _check(pairs, texts)
-        links = (found if links is None else links.union(found)).checkpoint()
-        classes = connected_components(links)
+            pairs = pairs.groupBy("member").agg(F.max(F.struct("met", "leader")).alias("best")).select("member", "best.leader")
+        pairs = pairs.select(F.greatest("member", "leader").alias("left"), F.least("member", "leader").alias("right")).distinct().checkpoint()
+        found = _check(pairs, texts).distinct().checkpoint()
         rest = members
         if leaders:
-            rest = members.join(first.select("bucket", F.col("a").alias("content")), ["bucket", "content"], "left_anti")
-        rest = rest.drop("component").join(classes.withColumnRenamed("node", "content"), "content", "left")
-        rest = rest.withColumn("component", F.coalesce("component", "content"))
+            rest = members.join(first.select("bucket", "leader.content"), ["bucket", "content"], "left_anti")
+        if not found.isEmpty():
+            joined = connected_components(found)
+            classes, rest = relabel(classes, joined).checkpoint(), relabel(rest, joined)
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         members = rest.join(mixed.select("bucket"), "bucket").select("content", "bucket", "met", "component").checkpoint()
         leaders = max(1, leaders * 8)
@@ -165,10 +165,7 @@ def _classed_contents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     signed = map_texts(rows, "text", sign, "doc_id long, content binary, bands array<long>").checkpoint()
     contents = signed.groupBy("content").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     classes = _links(contents.select("content", F.explode("bands").alias("bucket")), rows.select("content", "text"))
-    named = contents.select("content", "least_id", "copies")
-    if classes is None:
-        return signed, named.withColumn("component", F.col("content"))
-    named = named.join(classes.withColumnRenamed("node", "content"), "content", "left")
+    named = contents.select("content", "least_id", "copies").join(classes.withColumnRenamed("node", "content"), "content", "left")
     return signed, named.withColumn("component", F.coalesce("component", "content"))
 
 
