@@ -21,6 +21,7 @@ from requestflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+PARITY_LONGS = 8
 BANDS, BAND_ROWS = 24, 6  # a pair at similarity 0.8 meets in a band with probability 0.999
 _DART_COUNTS = (np.cumsum([np.exp(-1) / f for f in (1, 1, 2, 6, 24, 120, 720, 5040)]) * 2.0**64 * (1 - 1e-9)).astype(np.uint64)
 _STEP, _CELL, _DART = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB), np.uint64(0x8EBC6AF09C88C6E3)
@@ -39,21 +40,27 @@ def shingles(texts: Texts, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     return np.concatenate(docs), np.concatenate(keys)
 
 
-def dart_signatures(doc: np.ndarray, element: np.ndarray, n_docs: int, size: int) -> np.ndarray:
-    """Signatures of ``size`` coordinates; ``element`` holds one hash per unit of weight."""
-    weight = np.bincount(doc, minlength=n_docs)
-    # Enough darts below this rank to reach all but a few coordinates of any text.
-    top = (size * np.log(size) + 4 * size) / np.maximum(weight, 1)
+def weight_units(doc: np.ndarray, element: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and hash of every unit of weight; the copies of an element in a text differ."""
     order = np.argsort(element + doc.astype(np.uint64) * _STEP)
     doc, element = doc[order], element[order]
     new = np.ones(len(doc), dtype=bool)
     new[1:] = (element[1:] != element[:-1]) | (doc[1:] != doc[:-1])
     place = np.arange(len(doc))
-    copy = place - np.maximum.accumulate(np.where(new, place, 0))  # unit of weight within its element
+    copy = place - np.maximum.accumulate(np.where(new, place, 0))
+    return doc, element + copy.astype(np.uint64) * _CELL
+
+
+def dart_signatures(doc: np.ndarray, element: np.ndarray, n_docs: int, size: int) -> np.ndarray:
+    """Signatures of ``size`` coordinates; ``element`` holds one hash per unit of weight."""
+    weight = np.bincount(doc, minlength=n_docs)
+    # Enough darts below this rank to reach all but a few coordinates of any text.
+    top = (size * np.log(size) + 4 * size) / np.maximum(weight, 1)
+    doc, unit = weight_units(doc, element)
     cells = np.ceil(top).astype(np.int64)[doc]
     rank = np.arange(cells.sum()) - np.repeat(np.cumsum(cells) - cells, cells)
     doc = np.repeat(doc, cells)
-    cell = mix(np.repeat(element + copy.astype(np.uint64) * _CELL, cells) + rank.astype(np.uint64) * _DART)
+    cell = mix(np.repeat(unit, cells) + rank.astype(np.uint64) * _DART)
     count = np.searchsorted(_DART_COUNTS, cell)  # Poisson with mean 1 for every unit cell
     signature = np.full(n_docs * size, np.iinfo(np.uint64).max)
     at = np.flatnonzero(count)
@@ -100,10 +107,15 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     return shared / np.maximum(total - shared, 1)
 
 
+def _texts_of(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row (content, text) for each of the distinct contents ``keys``."""
+    return keep_keys(texts, keys, "content").groupBy("content").agg(F.first("text").alias("text"))
+
+
 def _check(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The classes (a, b) of the pairs (left, right) of contents whose texts are similar enough."""
     keys = pairs.select(F.explode(F.array("left.content", "right.content")).alias("content")).distinct()
-    held = keep_keys(texts, keys, "content").groupBy("content").agg(F.first("text").alias("text")).checkpoint()
+    held = _texts_of(keys, texts).checkpoint()
     both = pairs.select(F.col("left.component").alias("a"), F.col("right.component").alias("b"), F.col("left.content").alias("content"), F.col("right.content").alias("other"))
     both = both.join(held.withColumnRenamed("content", "other").withColumnRenamed("text", "right"), "other").join(held, "content")
 
@@ -114,33 +126,83 @@ def _check(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_texts(both.select("a", "b", "text", "right"), "text", compare, "a binary, b binary")
 
 
+def _rare_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """New buckets for ``members``: the rarest fifth of the shingles of each text.
+
+    With shingles in one order for all texts, two texts of similarity 0.8 always share one
+    among the first fifth (and one more) of each. Rare ones come first, so most texts that
+    only have a common passage, or the same distant original, no longer meet. ``parity``
+    tells for 512 classes of shingles whether the text has an odd number of them, so two
+    texts differ in at least as many shingles as in bits.
+    """
+
+    def split(batch: pa.RecordBatch) -> pa.RecordBatch:
+        column = Texts(batch.column("text"), lower=True)
+        doc, unit = weight_units(*shingles(column))
+        offsets = np.concatenate(([0], np.cumsum(np.bincount(doc, minlength=column.n))))
+        parity = np.zeros(column.n * PARITY_LONGS, np.uint64)
+        np.bitwise_xor.at(parity, doc * PARITY_LONGS + (unit >> np.uint64(6)).astype(np.int64) % PARITY_LONGS, np.uint64(1) << (unit & np.uint64(63)))
+        units = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(unit[np.argsort(doc, kind="stable")].view(np.int64)))
+        bits = pa.ListArray.from_arrays(pa.array(np.arange(column.n + 1) * PARITY_LONGS, pa.int32()), pa.array(parity.view(np.int64)))
+        return pa.RecordBatch.from_pydict({"content": batch.column("content"), "units": units, "parity": bits})
+
+    contents = members.select("content", "met", "component").distinct()
+    held = map_texts(_texts_of(contents.select("content"), texts), "text", split, "content binary, units array<long>, parity array<long>").checkpoint()
+    units = held.select("content", F.size("units").alias("weight"), F.explode("units").alias("bucket"))
+    shared = units.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1").checkpoint()
+    small = shared.count() <= BROADCAST_KEYS
+    of_text = Window.partitionBy("content")
+    placed = units.join(F.broadcast(shared) if small else shared, "bucket").withColumn(
+        "place", F.row_number().over(of_text.orderBy("holders", "bucket")) + F.col("weight") - F.count("*").over(of_text))
+    first = placed.where(F.col("place") <= F.floor(F.col("weight") * (1 - SIMILARITY) + 1e-6) + 1)
+    known = contents.join(held.select("content", F.size("units").alias("weight"), "parity"), "content")
+    return first.select("content", "bucket").join(known, "content")
+
+
+def _may_be_similar(one: str, other: str) -> Column:
+    """False only if the parities, where known, prove two members less similar than ``SIMILARITY``."""
+    differing = sum(F.bit_count(F.col(f"{one}.parity")[i].bitwiseXOR(F.col(f"{other}.parity")[i])) for i in range(PARITY_LONGS))
+    most = (F.col(f"{one}.weight") + F.col(f"{other}.weight")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    return F.coalesce(differing <= most, F.lit(True))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one class."""
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return members.join(mixed.select("bucket"), "bucket", "left_semi").checkpoint()
+
+
 def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes (node, component) of the contents that share buckets and are similar.
 
     A bucket's leader is the member that meets most others over all bands, as the original
     of a group of copies does. First every member is compared with the best of its leaders
     alone, which joins most groups. Then the members of each bucket that are not yet in one
-    class are compared with its leader, which leaves the bucket, and the rest with eight
-    times as many leaders, until every pair has been compared or is connected. Each step
-    links the classes of the one before, so old links are not read again.
+    class are compared with its leader, which leaves the bucket. Texts that still share a
+    bucket with another class are dealt anew by their rare shingles, and those buckets get
+    eight times as many leaders in each step, until every pair has been compared or is
+    connected. Each step links the classes of the one before, so old links are not read again.
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = buckets.join(sizes, "bucket")
     popularity = members.groupBy("content").agg(F.sum("size").alias("met"))
-    members = members.drop("size").join(popularity, "content").withColumn("component", F.col("content")).checkpoint()
+    members = members.drop("size").join(popularity, "content").withColumn("component", F.col("content")).withColumns(
+        {"weight": F.lit(None).cast("int"), "parity": F.lit(None).cast("array<long>")}).checkpoint()
     classes = members.select(F.col("content").alias("node"), "component").distinct()
     leaders = 0
     while not members.isEmpty():
-        member = F.struct("content", "component")
+        member = F.struct("content", "component", "weight", "parity")
         if leaders <= 1:
             first = members.groupBy("bucket").agg(F.max(F.struct("met", member.alias("leader"))).alias("best")).select("bucket", "best.*")
         else:
             place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), F.desc("content")))
             first = members.withColumn("place", place).where(F.col("place") <= leaders).select("bucket", "met", member.alias("leader"))
         pairs = members.select("bucket", member.alias("member")).join(first, "bucket").where("member.component != leader.component")
+        pairs = pairs.where(_may_be_similar("member", "leader"))
         if leaders == 0:
             pairs = pairs.groupBy("member").agg(F.max(F.struct("met", "leader")).alias("best")).select("member", "best.leader")
-        pairs = pairs.select(F.greatest("member", "leader").alias("left"), F.least("member", "leader").alias("right")).distinct().checkpoint()
+        ends = [F.struct(f"{end}.content", f"{end}.component") for end in ("member", "leader")]
+        pairs = pairs.select(F.greatest(*ends).alias("left"), F.least(*ends).alias("right")).distinct().checkpoint()
         found = _check(pairs, texts).distinct().checkpoint()
         rest = members
         if leaders:
@@ -148,8 +210,9 @@ def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
         if not found.isEmpty():
             joined = connected_components(found)
             classes, rest = relabel(classes, joined).checkpoint(), relabel(rest, joined)
-        mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        members = rest.join(mixed.select("bucket"), "bucket").select("content", "bucket", "met", "component").checkpoint()
+        members = _unsettled(rest)
+        if leaders == 1 and not members.isEmpty():
+            members = _unsettled(_rare_shingles(members, texts))
         leaders = max(1, leaders * 8)
     return classes
 

@@ -42,6 +42,22 @@ def test_copies_of_an_original_that_differ_from_each_other(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [0, *range(32, 52)]
 
 
+def test_group_around_the_threshold_equals_brute_force(spark):
+    """Many copies at similarities just above and below the limit, most unlike each other."""
+    original = prose(150, 3)
+    texts = sorted({changed(original, 1 + i % 8, i) for i in range(120)})
+    left, right = np.triu_indices(len(texts), 1)
+    alike = similarities(pa.array([texts[i] for i in left]), pa.array([texts[i] for i in right])) >= 0.8
+    expected = list(range(len(texts)))
+    for i, j in zip(left[alike], right[alike]):
+        low, high = sorted((expected[i], expected[j]))
+        expected = [low if label == high else label for label in expected]
+    assert 1 < len(set(expected)) < len(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_texts())
     got = near_duplicate_classes(docs)
