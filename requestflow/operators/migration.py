@@ -6,7 +6,7 @@ and no key repeats; otherwise the old table and its views stay exactly as they w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from requestflow.functions.parsing import strip_ws
@@ -36,6 +36,16 @@ def strict_number(c: str):
 REASONS = ("bad_key", "bad_created_date", "bad_latitude", "bad_longitude")
 
 
+def bad_values(key: str = "unique_key") -> dict[str, Column]:
+    """Per reason, whether a row fails the strict cast of that column."""
+    return {
+        "bad_key": F.col(key).isNull() | ~strip_ws(key).rlike(STRICT_KEY) | strict_key(key).isNull(),
+        "bad_created_date": F.col("created_date").isNotNull() & strict_timestamp("created_date").isNull(),
+        "bad_latitude": F.col("latitude").isNotNull() & strict_number("latitude").isNull(),
+        "bad_longitude": F.col("longitude").isNotNull() & strict_number("longitude").isNull(),
+    }
+
+
 def migration_blockers(legacy: DataFrame, key: str = "unique_key") -> DataFrame:
     """``reason, unique_key, n_rows`` for every row that would abort the strict migration.
 
@@ -45,14 +55,8 @@ def migration_blockers(legacy: DataFrame, key: str = "unique_key") -> DataFrame:
     key repeated on many rows is combined before the shuffle); duplicates are then a
     window over those spellings by trimmed key.
     """
-    flags = {
-        "bad_key": F.col(key).isNull() | ~strip_ws(key).rlike(STRICT_KEY) | strict_key(key).isNull(),
-        "bad_created_date": F.col("created_date").isNotNull() & strict_timestamp("created_date").isNull(),
-        "bad_latitude": F.col("latitude").isNotNull() & strict_number("latitude").isNull(),
-        "bad_longitude": F.col("longitude").isNotNull() & strict_number("longitude").isNull(),
-    }
     per_key = legacy.groupBy(F.col(key).alias("unique_key")).agg(
-        F.count(F.lit(1)).alias("n_rows"), *[F.count_if(flag).alias(name) for name, flag in flags.items()]
+        F.count(F.lit(1)).alias("n_rows"), *[F.count_if(flag).alias(name) for name, flag in bad_values(key).items()]
     )
     row_reasons = (
         per_key.select(
@@ -103,7 +107,6 @@ def migrate(spark: SparkSession, table: str, views: dict[str, str] | None = None
     if not migration_blockers(old).isEmpty():
         return False, old.count()
     staged = f"{table}__typed"
-    aside = f"{table}__untyped"
     strict_projection(old).write.format("parquet").saveAsTable(staged)
     new = spark.table(staged)
     before = old.agg(*[F.count(c).alias(c) for c in ("unique_key", "created_date", "latitude", "longitude")],
@@ -113,10 +116,46 @@ def migrate(spark: SparkSession, table: str, views: dict[str, str] | None = None
     if before != after:
         spark.sql(f"DROP TABLE {staged}")
         return False, old.count()
-    spark.sql(f"ALTER TABLE {table} RENAME TO {aside}")
+    _swap_in(spark, staged, table, views, drop_old)
+    return True, spark.table(table).count()
+
+
+def _swap_in(spark: SparkSession, staged: str, table: str, views: dict[str, str] | None, drop_old: bool) -> None:
+    """Put ``staged`` in the place of ``table``, recreate the views, and last drop the old table."""
+    old = f"{table}__untyped"
+    spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
     for name, sql in (views or {}).items():
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
     if drop_old:
-        spark.sql(f"DROP TABLE {aside}")
-    return True, spark.table(table).count()
+        spark.sql(f"DROP TABLE {old}")
+
+
+def split_repairable(legacy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(migrated, set_aside)``: typed rows, one per key, and the old rows left out.
+
+    Rows with a value that fails its strict cast are set aside, and so are all rows of a
+    key that still has different typed rows, as nothing tells which is right. They stay
+    unchanged and carry their ``reasons``. Equal typed rows count once.
+    """
+    flags = F.array(*[F.when(flag, F.lit(name)) for name, flag in bad_values().items()])
+    marked = legacy.withColumn("reasons", F.array_compact(flags))
+    values = F.struct("created_date", "complaint_type", "descriptor", "latitude", "longitude")
+    # The least and the greatest version of a key are equal only if it has one version.
+    versions = strict_projection(marked.where(F.size("reasons") == 0)).groupBy("unique_key").agg(
+        F.min(values).alias("least"), F.max(values).alias("greatest"))
+    single = F.col("least").eqNullSafe(F.col("greatest"))
+    clashing = versions.where(~single).select(F.col("unique_key").alias("_key"), F.lit(True).alias("_clashes"))
+    keyed = marked.withColumn("_key", F.when(F.size("reasons") == 0, strict_key()))
+    reasons = F.when(F.col("_clashes"), F.array(F.lit("conflicting_key"))).otherwise(F.col("reasons"))
+    set_aside = keyed.join(clashing, "_key", "left").withColumn("reasons", reasons).where(F.size("reasons") > 0)
+    return versions.where(single).select("unique_key", "least.*"), set_aside.select(*legacy.columns, "reasons")
+
+
+def repair(spark: SparkSession, table: str, aside_table: str, views: dict[str, str] | None = None,
+           drop_old: bool = False) -> None:
+    """Migrate every row of ``table`` that can be, and keep the others in ``aside_table``."""
+    migrated, set_aside = split_repairable(spark.table(table))
+    set_aside.write.format("parquet").saveAsTable(aside_table)
+    migrated.write.format("parquet").saveAsTable(f"{table}__typed")
+    _swap_in(spark, f"{table}__typed", table, views, drop_old)

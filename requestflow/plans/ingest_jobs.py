@@ -184,6 +184,24 @@ def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Closing times before this are placeholders, not real closings.
+def stale_loaded_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded requests whose latest version at the source differs from the loaded row.
+
+    Loads never change a stored row, so a request keeps its first version: the stored one,
+    or the first to arrive. First and latest versions come from one aggregate per key.
+    """
+    fields = ["created_date", "complaint_type", "descriptor", "latitude", "longitude"]
+    accepted, _ = split_rejects(cleaning.clean(_feed(spark, tables_dir)))
+    version = F.struct("ingest_seq", *fields)
+    seen = accepted.groupBy("unique_key").agg(F.min(version).alias("first"), F.max(version).alias("latest"))
+    stored = read_table(spark, tables_dir, "stored_requests").select("unique_key", F.struct(*fields).alias("stored"))
+    loaded = F.coalesce("stored", F.struct(*[F.col(f"first.{name}") for name in fields]))
+    both = seen.join(stored, "unique_key", "left").withColumn("loaded", loaded)
+    changed = {f"{name}_changed": ~F.col(f"latest.{name}").eqNullSafe(F.col(f"loaded.{name}")) for name in fields}
+    flagged = both.select("unique_key", F.col("latest.ingest_seq").alias("latest_seq"), *[flag.alias(name) for name, flag in changed.items()])
+    return flagged.where(" OR ".join(changed))
+
+
 CLOSED_PLACEHOLDER_BEFORE = "1901-01-01 00:00:00"
 
 

@@ -26,7 +26,7 @@ from requestflow.operators.loading import (
     stage,
     store_rejects,
 )
-from requestflow.operators.migration import migrate
+from requestflow.operators.migration import migrate, repair
 from requestflow.operators.partitioning import periods_needed
 from requestflow.operators.quality import run_checks, store_results
 from requestflow.plans import jobs
@@ -136,13 +136,27 @@ DEPENDENT_VIEWS = {
 }
 
 
-def migrate_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Migrate the old all-text table to strict types, or abort leaving it and its views untouched."""
-    wh = _warehouse(spark, "migrate")
+def _copy_legacy(spark: SparkSession, tables_dir: str, wh: Warehouse) -> dict[str, str]:
+    """Write the old all-text table as ``requests`` with its views; returns the views' SQL."""
     read_table(spark, tables_dir, "legacy_requests").write.format("parquet").saveAsTable(wh.requests)
     views = {f"{wh.db}.{name}": sql.format(table=wh.requests) for name, sql in DEPENDENT_VIEWS.items()}
     for name, sql in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+    return views
+
+
+def repair_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migrate the old rows that fit strict types and keep the others, with reasons, in a table of their own."""
+    wh = _warehouse(spark, "repair")
+    views = _copy_legacy(spark, tables_dir, wh)
+    repair(spark, wh.requests, f"{wh.db}.requests_set_aside", views, drop_old=True)
+    return spark.table(wh.requests)
+
+
+def migrate_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migrate the old all-text table to strict types, or abort leaving it and its views untouched."""
+    wh = _warehouse(spark, "migrate")
+    views = _copy_legacy(spark, tables_dir, wh)
     # The old table is this run's own copy, so it is dropped once the new one is in place.
     migrated, rows = migrate(spark, wh.requests, views, drop_old=True)
     return spark.createDataFrame([(migrated, rows)], "migrated boolean, table_rows bigint")

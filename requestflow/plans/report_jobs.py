@@ -16,6 +16,8 @@ from requestflow.operators.hotspots import location_hotspots as _location_hotspo
 from requestflow.operators.migration import migration_blockers as _migration_blockers
 from requestflow.operators.migration import non_digit_keys
 from requestflow.operators.partitioning import partition_bounds, scan_range
+from requestflow.operators.planning import demand_forecast as _demand_forecast
+from requestflow.operators.planning import repeat_complaints as _repeat_complaints
 from requestflow.plans import models
 from requestflow.sources.tables import read_table, table_path
 
@@ -344,6 +346,16 @@ def _stg_details(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
     return _stg(spark, tables_dir).join(details.withColumn("unique_key", F.col("unique_key").cast("string")), "unique_key", how)
 
 
+def repeat_complaints(spark: SparkSession, tables_dir: str, gap_days: int = 7) -> DataFrame:
+    """Places where the same complaint keeps coming back, one row per episode."""
+    return _repeat_complaints(_stg(spark, tables_dir), gap_days)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, as_of: str = "2025-06-30") -> DataFrame:
+    """Requests to expect per complaint type on each of the seven days after ``as_of``."""
+    return _demand_forecast(_stg(spark, tables_dir), as_of)
+
+
 def open_backlog(spark: SparkSession, tables_dir: str, as_of: str = "2025-06-30") -> DataFrame:
     """Requests open at the end of day ``as_of``, per agency and complaint type."""
     end = F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp_ntz")
