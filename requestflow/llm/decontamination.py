@@ -4,6 +4,7 @@ The index holds a posting (row, position) for every occurrence of a benchmark wo
 training texts. A phrase of a benchmark item is looked up by its rarest words; each posting
 of one fixes where the item would lie in the text. Only places that all of these words
 agree on are left, and there the item's other words are intersected at adjusted offsets.
+A proximity search over the same postings finds passages with changed or inserted words.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from requestflow.sources.tables import read_table
 
 WINDOW_WORDS = 10
 RAREST_WORDS = 3  # of each phrase, looked up first
+NEAR_WORDS, NEAR_PERCENT = 20, 80  # a changed passage has this share of so many words
+CELL_WORDS = 32
 BROADCAST_WORDS = 300_000  # benchmark vocabularies up to this size are sent to all tasks
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -78,20 +81,58 @@ def phrase_matches(postings: DataFrame, items: DataFrame, size: int = WINDOW_WOR
     return runs.where(F.col("n") >= F.least("size", F.lit(size))).select("row", "item", "first", "last")
 
 
-def proximity_matches(postings: DataFrame, items: DataFrame, within: int = 20) -> DataFrame:
-    """Places where the two rarest words of an item lie at most ``within`` words apart.
+def proximity_matches(postings: DataFrame, items: DataFrame, within: int = 5, size: int = NEAR_WORDS) -> DataFrame:
+    """Passages that hold most words of an item near their places: (row, item, first, last).
 
-    Returns (row, item, first, last). Items of one distinct word have no such place.
+    Of ``size`` consecutive item words, or of a shorter item, at least ``NEAR_PERCENT``
+    percent must be there, and words put in or left out may shift their places by less
+    than ``within``. ``first`` and ``last`` are word positions in the text; overlapping
+    passages are one.
     """
+    length = F.least("size", F.lit(size))
+    need = F.ceil(length * NEAR_PERCENT / 100).cast("int")
     counts = postings.groupBy("term").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("item").orderBy("n", "term")
-    rare = items.select("item", "term").distinct().join(counts, "term").withColumn("rank", F.row_number().over(order))
-    one, two = (postings.join(rare.where(F.col("rank") == k).select("item", "term"), "term").select(
-        "row", "item", F.col("position").alias(f"p{k}"), F.floor(F.col("position") / within).alias("cell")) for k in (1, 2))
-    # Near positions are in the same cell of ``within`` words or in neighbouring ones.
-    near = one.withColumn("cell", F.explode(F.array(*[F.col("cell") + d for d in (-1, 0, 1)])))
-    return near.join(two, ["row", "item", "cell"]).where(F.abs(F.col("p1") - F.col("p2")) <= within).select(
-        "row", "item", F.least("p1", "p2").alias("first"), F.greatest("p1", "p2").alias("last"))
+    known = items.join(counts, "term", "left").groupBy("item", "size").agg(
+        F.sort_array(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("words"))
+    by_rarity = F.transform("words", lambda w: F.struct(w.n.alias("n"), w.place.alias("place"), w.term.alias("term")))
+    # With as many more words as may be missing, any match has RAREST_WORDS of those looked up.
+    rarest = F.array_distinct(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.col("size") - length + 1),
+        lambda start: F.slice(F.array_sort(F.slice(by_rarity, start, size)), 1, length - need + RAREST_WORDS))))
+    anchors = known.select("item", F.explode(rarest).alias("rarest"), need.alias("need")).select("item", "need", "rarest.place", "rarest.term").checkpoint()
+    looked_up = keep_keys(postings.select("row", "term", "position"), anchors.select("term").distinct(), "term")
+    anchors = F.broadcast(anchors) if anchors.count() <= BROADCAST_WORDS else anchors
+
+    def cells(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / CELL_WORDS), F.floor(last / CELL_WORDS)))
+
+    # A match begins at ``begin`` if its words point to there or to less than ``within`` words after.
+    # Dealt out by text first, the many pairs of posting and anchor are counted without a shuffle.
+    points_to = F.col("position") - F.col("place")
+    placed = looked_up.repartition("row").join(anchors, "term").select("row", "item", "need", cells(points_to - within + 1, points_to).alias("cell"))
+    placed = placed.groupBy("row", "item", "cell").agg(F.count("*").alias("n"), F.first("need").alias("need"))
+    placed = placed.where(F.col("n") >= F.least("need", F.lit(RAREST_WORDS))).select("row", "item", "cell").checkpoint()
+
+    lowest = F.col("cell") * CELL_WORDS + F.col("place")
+    expected = placed.join(items.select("item", "size", "place", "term"), "item").select(
+        "*", cells(lowest, lowest + CELL_WORDS + within - 2).alias("part"))
+    there = keep_keys(postings.select("row", "term", "position"), placed.select("row").distinct(), "row")
+    found = expected.join(there.withColumn("part", F.floor(F.col("position") / CELL_WORDS)), ["row", "term", "part"])
+    begins = found.select("row", "item", "cell", "size", "place", "position", F.explode(F.sequence(points_to - within + 1, points_to)).alias("begin"))
+    aligned = begins.where(F.floor(F.col("begin") / CELL_WORDS) == F.col("cell")).groupBy("row", "item", "begin").agg(
+        F.first("size").alias("size"), F.array_sort(F.collect_set("place")).alias("places"), F.array_sort(F.collect_set("position")).alias("positions"))
+
+    def close(values: str, most: Column) -> Column:
+        """First and last of every ``need`` successive values that span at most ``most``."""
+        firsts = F.slice(values, 1, F.greatest(F.size(values) - need + 1, F.lit(0)))
+        spans = F.transform(firsts, lambda v, i: F.struct(v.alias("first"), F.get(values, i + need - 1).alias("last")))
+        return F.filter(spans, lambda s: s["last"] - s["first"] < most)
+
+    spans = aligned.where(F.size(close("places", length)) > 0).select("row", "item", F.inline(close("positions", length + within - 1))).distinct()
+    order = Window.partitionBy("row", "item").orderBy("first", "last")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = spans.withColumn("new", F.coalesce(F.col("first") > before, F.lit(True)).cast("int")).withColumn("passage", F.sum("new").over(order))
+    return numbered.groupBy("row", "item", "passage").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("passage")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -99,7 +140,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A phrase is ten consecutive words of an item, or a shorter item as a whole. Returns
     one row per input row: doc_id, n_words, n_hit (words inside phrases), n_items,
-    items_sha256 (of the matching item_ids as sorted text, comma-joined) and contaminated.
+    items_sha256 (of the matching item_ids as sorted text, comma-joined), contaminated and
+    near_matches. These are passages (item_id, first, last) that hold at least 80% of 20
+    consecutive item words, or of an item of 10 to 19, close to their places, so that
+    altered copies are found too; they don't count in the other columns.
     Null and empty texts have no words and match nothing; items without words never match;
     repeated items count once by id, and items with a null id hit words but aren't
     counted. Other columns are ignored. The index is written under the checkpoint folder.
@@ -116,16 +160,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = F.broadcast(found) if found.count() <= BROADCAST_WORDS else found
     all_rows = postings.where("term = -1").select("row", "doc_id", F.col("position").cast("long").alias("n_words"))
     listed = F.coalesce("ids", F.array().cast("array<string>"))
-    return all_rows.join(found, "row", "left").select(
+    near = proximity_matches(postings.where("term >= 0"), items.where(F.col("size") >= WINDOW_WORDS)).join(
+        items.select("item", "item_id").distinct(), "item").groupBy("row").agg(
+        F.array_sort(F.collect_set(F.struct("item_id", "first", "last"))).alias("near_matches")).checkpoint()
+    near = F.broadcast(near) if near.count() <= BROADCAST_WORDS else near
+    return all_rows.join(found, "row", "left").join(near, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.size(listed).cast("long").alias("n_items"),
-        F.sha2(F.array_join(listed, ","), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"))
+        F.sha2(F.array_join(listed, ","), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"),
+        F.coalesce("near_matches", F.array().cast(near.schema["near_matches"].dataType)).alias("near_matches"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all columns, that hold no phrase of ``benchmark``."""
+    """The rows of ``docs``, with all columns, that hold no phrase of ``benchmark``, nor an altered passage."""
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     found = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark)
-    held = found.where("contaminated").select(F.col("doc_id").alias("_key")).distinct().checkpoint()
+    held = found.where("contaminated OR size(near_matches) > 0").select(F.col("doc_id").alias("_key")).distinct().checkpoint()
     return keep_keys(docs.withColumn("_key", key), held, "_key", "left_anti").select(*docs.columns)
 
 
