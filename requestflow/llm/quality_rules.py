@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from requestflow.llm.words import Texts, byte_set, map_texts
 from requestflow.sources.tables import read_table
 
-# Accepted ratios of plain to zstandard size: (bytes from, lowest, highest). Short texts
-# hardly compress, long ones share more with what precedes.
-RATIO_BANDS = ((0, 0.0, 3.0), (256, 1.1, 4.0), (1024, 1.3, 5.0), (4096, 1.5, 6.0), (16384, 1.6, 7.0), (65536, 1.6, 8.0))
+# Accepted ratios of plain to zstandard size: (bytes from, lowest, highest). The lowest lie
+# between those of random base64 and of ordinary prose, notes and code; below 192 bytes these
+# overlap. Random hex digits and letters compress like text and can't be told by their ratio.
+RATIO_BANDS = (
+    (0, 0.0, 3.0), (192, 1.08, 3.0), (224, 1.11, 3.0), (256, 1.13, 4.0), (320, 1.18, 4.0), (384, 1.23, 4.0),
+    (512, 1.3, 4.0), (768, 1.4, 4.0), (1024, 1.48, 5.0), (1536, 1.55, 5.0), (4096, 1.6, 6.0), (16384, 1.6, 7.0), (65536, 1.6, 8.0))
 CHUNK_BYTES = 16384
 CHUNK_SHARE = 0.5  # a text fails if more than this share of its chunks is out of band
 

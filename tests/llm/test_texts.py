@@ -1,5 +1,6 @@
 """Word spans, quality rules and language-model counts against plain Python."""
 
+import base64
 import math
 import random
 import re
@@ -54,6 +55,20 @@ def test_compression_bands(spark):
     assert out_of_band(5000, 100) and not out_of_band(5000, 2000)
 
 
+def noise(size, seed=0):
+    """Random base64 in words of 12 characters, made up as text that says nothing."""
+    letters = base64.b64encode(random.Random(seed).randbytes(size)).decode()
+    return " ".join(letters[i : i + 12] for i in range(0, size, 12))[:size]
+
+
+def test_noise_of_any_length_is_dropped(spark):
+    sizes = [200, 250, 300, 380, 500, 760, 800, 1000, 1500, 2000, 4000, 8000, 15000]
+    texts = {i: text for i, text in enumerate([noise(n) for n in sizes] + [prose(3000, 9)[:n] for n in sizes[:7]])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    kept = {r.doc_id for r in quality_rules(docs).where("kept").collect()}
+    assert kept == set(range(len(sizes), len(texts)))
+
+
 def two_languages(seed):
     """A text in one of two made-up languages, each with a frequent word of its own."""
     choose, language = random.Random(seed), "ab"[seed % 2]
