@@ -17,8 +17,8 @@ from requestflow.sources.tables import read_table
 RATIO_BANDS = (
     (0, 0.0, 3.0), (192, 1.08, 3.0), (224, 1.11, 3.0), (256, 1.13, 4.0), (320, 1.18, 4.0), (384, 1.23, 4.0),
     (512, 1.3, 4.0), (768, 1.4, 4.0), (1024, 1.48, 5.0), (1536, 1.55, 5.0), (4096, 1.6, 6.0), (16384, 1.6, 7.0), (65536, 1.6, 8.0))
-CHUNK_BYTES = 16384
-CHUNK_SHARE = 0.5  # a text fails if more than this share of its chunks is out of band
+CHUNK_BYTES = 512  # small enough to find noise in half of a text of 800 bytes
+CHUNK_SHARE = 0.2  # a text fails if more than this share of its chunks is out of band
 
 RULE_COLUMNS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -84,9 +84,10 @@ def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", b
                 continue
             packed = len(packer.compress(view[lo:hi]))
             ratio[i] = (hi - lo) / packed
-            whole = range(lo, hi - CHUNK_BYTES + 1, CHUNK_BYTES)
-            chunks_out[i] = sum(out_of_band(CHUNK_BYTES, len(packer.compress(view[a : a + CHUNK_BYTES])), bands) for a in whole)
-            kept[i] &= not out_of_band(hi - lo, packed, bands) and chunks_out[i] <= CHUNK_SHARE * len(whole)
+            # The last chunk ends with the text and may overlap the one before.
+            starts = [*range(lo, hi - CHUNK_BYTES, CHUNK_BYTES), hi - CHUNK_BYTES] if hi - lo >= CHUNK_BYTES else []
+            chunks_out[i] = sum(out_of_band(CHUNK_BYTES, len(packer.compress(view[a : a + CHUNK_BYTES])), bands) for a in starts)
+            kept[i] &= not out_of_band(hi - lo, packed, bands) and chunks_out[i] <= CHUNK_SHARE * len(starts)
         columns = {
             "doc_id": batch.column("doc_id"),
             "n_words": words,

@@ -69,6 +69,15 @@ def test_noise_of_any_length_is_dropped(spark):
     assert kept == set(range(len(sizes), len(texts)))
 
 
+def test_noise_in_part_of_a_text_is_dropped(spark):
+    sentences = "The committee met again on Tuesday to discuss how repairs of the old bridge, closed since March, could be paid for; nobody agreed. "
+    plain = sentences + prose(3000, 11)
+    texts = [plain[: n // 2] + " " + noise(n // 2, n) for n in (800, 2000, 8000, 15000)]
+    texts += [plain[:6000] + " " + noise(2500), plain[:800], plain[:2000]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in quality_rules(docs).where("kept").collect()} == {5, 6}
+
+
 def two_languages(seed):
     """A text in one of two made-up languages, each with a frequent word of its own."""
     choose, language = random.Random(seed), "ab"[seed % 2]
