@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,12 +13,13 @@ from pyspark.sql import functions as F
 
 from requestflow.llm.token_ids import END_ID, text_encoder
 from requestflow.llm.words import map_texts
-from requestflow.session import checkpoint_root
+from requestflow.session import checkpoint_root, new_run_dir
 from requestflow.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 OPEN_BINS = 4096
 PIECES_PER_TASK = 200_000  # enough for nearly full sequences, little enough for one task
+BROADCAST_PIECES = 500_000  # places of so many pieces are sent to all tasks, others joined
 
 
 class OpenBins:
@@ -63,56 +63,65 @@ class OpenBins:
 def document_pieces(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise whole texts and cut those longer than ``size`` into pieces.
 
-    All pieces but the first are full. Returns doc_id, piece, start, length and ids_crc32.
+    All pieces but the first are full. Returns doc_id, piece, start, length and ids, the
+    token ids as little-endian 32-bit integers.
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         encode, end = text_encoder(tokenizer_dir), np.array([END_ID], "<u4").tobytes()
-        source, rows = [], []
+        source, rows, pieces = [], [], []
         for i, text in enumerate(batch.column("text").to_pylist()):
             ids = memoryview(encode(text or "") + end)
             total = len(ids) // 4
             start, length, piece = 0, (total - 1) % size + 1, 0
             while start < total:
                 source.append(i)
-                rows.append((piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
+                rows.append((piece, start, length))
+                pieces.append(ids[4 * start : 4 * (start + length)].tobytes())
                 start, length, piece = start + length, size, piece + 1
-        table = np.array(rows, np.int64).reshape(-1, 4)
+        table = np.array(rows, np.int64).reshape(-1, 3)
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(source, pa.int64())), pa.array(table[:, 0].astype(np.int32)), *(pa.array(table[:, k]) for k in (1, 2, 3))],
-            ["doc_id", "piece", "start", "length", "ids_crc32"])
+            [batch.column("doc_id").take(pa.array(source, pa.int64())), pa.array(table[:, 0].astype(np.int32)), *(pa.array(table[:, k]) for k in (1, 2)), pa.array(pieces, pa.binary())],
+            ["doc_id", "piece", "start", "length", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return map_texts(rows, "text", cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return map_texts(rows, "text", cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TOKENS, open_bins: int = OPEN_BINS) -> DataFrame:
     """Place the pieces of all documents (doc_id, text) in sequences of ``size`` tokens.
 
     Returns one row per piece: the columns of ``document_pieces``, sequence_id and offset.
-    Full pieces are sequences of their own; the others, a few numbers each, are dealt out
-    in large random groups and packed by best fit. Null texts are empty and have only an
+    A sequence is the ids of its pieces in the order of offset. Full pieces are sequences
+    of their own; the lengths of the others are dealt out in large random groups and packed
+    by best fit. The pieces are stored under the checkpoint folder. Null texts are empty and have only an
     end token; repeated rows are packed again; other columns are ignored.
     """
-    pieces = document_pieces(docs, tokenizer_dir, size).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    path = new_run_dir(docs.sparkSession, "pieces")
+    numbered = document_pieces(docs, tokenizer_dir, size).withColumn("number", F.monotonically_increasing_id())
+    numbered.write.option("compression", "zstd").parquet(path)
+    pieces = docs.sparkSession.read.parquet(path)
     full = pieces.where(F.col("length") == size)
     rest = pieces.where(F.col("length") < size)
-    groups = rest.count() // PIECES_PER_TASK + 1
+    n_rest = rest.count()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, base = OpenBins(size, open_bins), TaskContext.get().partitionId() << 40
         for batch in batches:
             placed = np.array([bins.place(length) for length in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(placed[:, 0] + base), pa.array(placed[:, 1])],
-                                             [*batch.schema.names, "sequence_id", "offset"])
-
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    dealt = rest.repartition(groups, "number").sortWithinPartitions(F.xxhash64("number"), "number").select(*columns)
-    packed = dealt.mapInArrow(pack, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+            yield pa.RecordBatch.from_arrays([batch.column("number"), pa.array(placed[:, 0] + base), pa.array(placed[:, 1])],
+                                             ["number", "sequence_id", "offset"])
+
+    dealt = rest.select("number", "length").repartition(n_rest // PIECES_PER_TASK + 1, "number").sortWithinPartitions(F.xxhash64("number"), "number")
+    places = dealt.mapInArrow(pack, "number long, sequence_id long, offset long")
+    places = F.broadcast(places) if n_rest <= BROADCAST_PIECES else places
+    columns = ["doc_id", "piece", "start", "length", "ids"]
+    packed = rest.join(places, "number").select(*columns, "sequence_id", "offset")
     return packed.union(full.select(*columns, (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All rows of ``documents``, packed; the vocabulary is in the folder TOKENIZER_DIR."""
+    """Places and digests of all rows of ``documents``, packed; the vocabulary is in the folder TOKENIZER_DIR."""
     checkpoint_root(spark)
-    return pack_documents(read_table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

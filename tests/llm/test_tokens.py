@@ -36,6 +36,14 @@ def test_packed_pieces_fill_sequences(spark):
     for r in docs.collect():
         want[r.doc_id] += len(text_encoder(FOLDER)(r.text or "")) // 4 + 1
     assert by_doc == want
+    # The ids of the pieces, in order, are those of the texts, also for null and repeated doc_ids.
+    texts = Counter((r.doc_id, text_encoder(FOLDER)(r.text or "") + np.array([2], "<u4").tobytes()) for r in docs.collect())
+    assert all(len(r.ids) == 4 * r.length for r in rows)
+    assert Counter((r.doc_id, r.ids) for r in rows if r.piece == 0 and r.length < 256) == Counter({
+        key: n for (doc_id, ids), n in texts.items() if (len(ids) // 4) % 256 for key in [(doc_id, ids[: len(ids) % 1024])]})
+    whole = next(ids for (doc_id, ids) in texts if len(ids) > 8000)
+    long = {r.start: r.ids for r in rows if r.doc_id in {d for d, ids in texts if ids == whole} and r.ids == whole[4 * r.start : 4 * (r.start + r.length)]}
+    assert b"".join(long[start] for start in sorted(long)) == whole
     assert len(by_sequence) <= 1.05 * sum(want.values()) / 256 + 1
     assert pack_documents(empty(spark), FOLDER).count() == 0
 
