@@ -7,7 +7,8 @@ A conversation is written as one text of turns:
 The text is parsed again and compared with its source. Content that the parser reads
 differently, because it holds control strings or escapes, is escaped, and only then.
 Escaping puts one backslash after the "<" of every "<|", "<\\|", "<\\\\|" and so on, and
-the parser takes one away, so it can always be undone and leaves no control string.
+the parser takes one away, so it can always be undone and leaves no control string. A role
+is one line; a line break in it is then written as "<|n|>", which no escaped text holds.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-START, END = "<|im_start|>", "<|im_end|>"
+START, END, BREAK = "<|im_start|>", "<|im_end|>", "<|n|>"
 TURNS = "array<struct<role:string,text:string>>"
 
 
@@ -27,6 +28,14 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
+def escape_role(role: Column) -> Column:
+    return F.replace(escape(role), F.lit("\n"), F.lit(BREAK))
+
+
+def unescape_role(role: Column) -> Column:
+    return unescape(F.replace(role, F.lit(BREAK), F.lit("\n")))
+
+
 def render(turns: Column) -> Column:
     """The formatted text of an array of turns (role, text)."""
     return F.array_join(F.transform(turns, lambda t: F.concat(F.lit(START), t.role, F.lit("\n"), t.text, F.lit(END + "\n"))), "")
@@ -44,7 +53,7 @@ def parse(formatted: Column) -> Column:
         body = F.substring_index(piece, END, 1)
         role = F.substring_index(body, "\n", 1)
         whole = F.concat(body, F.lit(END + "\n")) == piece
-        return F.struct(F.when(whole, unescape(role)).alias("role"), unescape(F.substring(body, F.length(role) + 2, F.length(body))).alias("text"))
+        return F.struct(F.when(whole, unescape_role(role)).alias("role"), unescape(F.substring(body, F.length(role) + 2, F.length(body))).alias("text"))
 
     return F.transform(F.slice(pieces, 2, F.size(pieces)), turn)
 
@@ -54,16 +63,14 @@ def format_conversations(rows: DataFrame) -> DataFrame:
 
     Returns one row per conv_id: conv_id, formatted, turns (parsed back from formatted)
     and escaped, whether any content had to be. Rows follow ``turn``, ties go by role and
-    text; repeated rows are repeated turns. Null roles and texts are empty, and line
-    breaks in a role become blanks, as a role is one line. Rows with a null conv_id form
-    one conversation. Other columns are ignored.
+    text; repeated rows are repeated turns. Null roles and texts are empty. Rows with a
+    null conv_id form one conversation. Other columns are ignored.
     """
-    role = F.translate(F.coalesce("role", F.lit("")), "\n", " ")
-    said = F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = F.transform(F.sort_array(F.collect_list(said)), lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
     plain = rows.groupBy("conv_id").agg(turns.cast(TURNS).alias("source")).withColumn("formatted", render(F.col("source")))
     checked = plain.withColumn("escaped", ~parse(F.col("formatted")).eqNullSafe(F.col("source")))
-    safe = F.transform("source", lambda t: F.struct(escape(t.role).alias("role"), escape(t.text).alias("text")))
+    safe = F.transform("source", lambda t: F.struct(escape_role(t.role).alias("role"), escape(t.text).alias("text")))
     done = checked.withColumn("formatted", F.when(F.col("escaped"), render(safe)).otherwise(F.col("formatted")))
     return done.select("conv_id", "formatted", parse(F.col("formatted")).alias("turns"), "escaped")
 
