@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from requestflow.llm.language_model import score_texts
+from requestflow.llm.language_model import _seat, score_texts
 from requestflow.llm.quality_rules import out_of_band, quality_rules
 from requestflow.llm.words import Texts
 from tests.llm.rows import documents, empty, odd_texts, prose
@@ -84,6 +84,15 @@ def two_languages(seed):
     return " ".join(f"{language}{language}" if choose.random() < 0.3 else f"{language}{choose.randrange(300)}" for _ in range(80))
 
 
+def test_tables_as_if_seated_one_by_one():
+    for new, most in ((0.01, 1000), (1.0, 1000), (100.0, 1000), (0.01, 10_000)):
+        chances, tables = np.random.default_rng(1), np.ones(4000)
+        for seated in range(1, most):
+            tables += chances.random(4000) < new / (seated - 0.6 * tables + new)
+        found = _seat(np.full(4000, most), np.full(4000, new), 0.6, np.random.default_rng(2))
+        assert abs(found.mean() / tables.mean() - 1) < 0.05, (new, found.mean(), tables.mean())
+
+
 def test_language_model_counts_and_gain(spark):
     texts = odd_texts() + [two_languages(i) for i in range(300)]
     docs = documents(spark, texts)
