@@ -94,9 +94,11 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def create_keyed_table(spark: SparkSession, table: str, source: DataFrame | None = None,
-                       buckets: int = KEY_BUCKETS, key: str = "unique_key") -> None:
+                       buckets: int = KEY_BUCKETS, key: str = "unique_key", more: dict[str, str] | None = None) -> None:
     """Create the keyed request table if absent, empty or from ``source``.
 
+    ``more`` names further columns and their types.
+
     The table is bucketed by ``key`` and records its bucket count: joins on the key then read the
     table bucket by bucket and shuffle only the other side, so a large batch's key
     lookup never moves the stored keys across the network.
@@ -104,11 +106,12 @@ def create_keyed_table(spark: SparkSession, table: str, source: DataFrame | None
     if spark.catalog.tableExists(table):
         return
     types = ("BIGINT", "TIMESTAMP_NTZ", "STRING", "STRING", "DOUBLE", "DOUBLE")
-    cols = ", ".join(f"{c} {t}" for c, t in zip(REQUEST_COLUMNS, types))
+    columns = dict(zip(REQUEST_COLUMNS, types)) | (more or {})
+    cols = ", ".join(f"{c} {t}" for c, t in columns.items())
     spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS "
               f"TBLPROPERTIES ('key_buckets' = '{buckets}')")
     if source is not None:
-        append_keyed(source.select(*REQUEST_COLUMNS), table, key)
+        append_keyed(source.select(*columns), table, key)
 
 
 def append_keyed(rows: DataFrame, table: str, key: str = "unique_key") -> None:

@@ -1,4 +1,4 @@
-"""End-to-end jobs: the daily load, the first load, backfills, mart refreshes and catch-up.
+"""End-to-end jobs: the daily load, the first load, backfills, mart refreshes.
 
 Tables live in one catalog database (``Warehouse``): the keyed table ``requests``,
 the partitioned table ``requests_partitioned``, the staging view, the marts, the
@@ -41,12 +41,17 @@ WAREHOUSE_TABLES = (
     "requests",  # keyed table: one row per request, stored rows never change
     "requests_partitioned",  # the same rows with load_date, partitioned by period_start
     "stg_requests",  # staging view over requests
+    "vw_complaint_summary",  # report views over the staging view
+    "vw_complaint_trend",
+    "vw_top_complaints",
     "dim_complaint_type",
     "dim_location",
     "dim_time",
     "dim_time_incremental",
     "check_results",  # the nine checks per run, with the run time
+    "run_results",  # one row per run date of a backfill: state, counts and check summary
     "rejected_rows",  # rows the typed tables refuse, with the reason, per run date
+    "reject_counts",  # clean and refused rows per batch
     "stream_candidates",  # first rows per key the stream found, per micro-batch
     "stream_quarantine",  # pages the stream set aside whole, with the reason
     "stream_rejected",  # refused stream rows
@@ -211,7 +216,8 @@ def backfill(spark: SparkSession, feed: DataFrame, wh: Warehouse, start, end, mo
     loaded = load_partitioned(dated, wh.requests_partitioned, f"{run_dir}/partitioned", mode,
                               order_by=("load_date", "ingest_seq"))
     if spark.catalog.tableExists(wh.requests):
-        insert_ignore(loaded, wh.requests, f"{run_dir}/keyed", order_by=("load_date",))
+        # From the batch, not from the rows just partitioned: an earlier attempt may have stopped between the tables.
+        insert_ignore(dated, wh.requests, f"{run_dir}/keyed", order_by=("load_date", "ingest_seq"))
         refresh_marts(spark, wh)
     return loaded.drop("period_start")
 
@@ -237,19 +243,6 @@ def owed_runs(spark: SparkSession, runs: DataFrame, start, as_of) -> DataFrame:
     )
 
 
-def catch_up(spark: SparkSession, feed: DataFrame, runs: DataFrame, wh: Warehouse, start, as_of,
-             mode: str = "week") -> DataFrame:
-    """Run every owed date in ascending order as a daily load; returns their count rows."""
-    dates = sorted(r["run_date"] for r in owed_runs(spark, runs, start, as_of).select("run_date").collect())
-    rows = [run_day(spark, feed, wh, d, mode) for d in dates]
-    if not rows:
-        return spark.createDataFrame([], DAILY_COUNTS_SCHEMA)
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
 def unloaded_batches(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Batch dates holding feed rows but no run attempt that ended ``success`` or ``skipped``."""
     per_batch = feed.groupBy("batch_date").agg(F.count(F.lit(1)).alias("raw_rows"))

@@ -22,6 +22,7 @@ from requestflow.operators.loading import (
     ensure_partitions,
     insert_ignore,
     load_partitioned as _load_partitioned,
+    reject_counts,
     split_rejects,
     stage,
     store_rejects,
@@ -88,8 +89,11 @@ def load_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every feed batch into the keyed table seeded from the loaded rows; return the inserted rows."""
     wh = _warehouse(spark, "keyed")
     create_keyed_table(spark, wh.requests, _stored(spark, tables_dir))
-    accepted, _ = split_rejects(cleaning.clean(_feed(spark, tables_dir)))
-    return insert_ignore(accepted, wh.requests, f"{new_run_dir(spark, 'insert')}/inserted")
+    run_dir = new_run_dir(spark, "insert")
+    # Read twice below (refused rows, the load): parse once.
+    accepted, rejected = split_rejects(stage(cleaning.clean(_feed(spark, tables_dir)), f"{run_dir}/clean"))
+    store_rejects(rejected, wh.rejected_rows, "batch_date")
+    return insert_ignore(accepted, wh.requests, f"{run_dir}/inserted")
 
 
 def load_partitioned(spark: SparkSession, tables_dir: str, mode: str = "week") -> DataFrame:
@@ -102,6 +106,7 @@ def load_partitioned(spark: SparkSession, tables_dir: str, mode: str = "week") -
     cleaned = stage(cleaning.clean(_feed(spark, tables_dir)), f"{run_dir}/clean")
     accepted, rejected = split_rejects(cleaned)
     store_rejects(rejected.withColumn("run_date", F.col("batch_date")), wh.rejected_rows)
+    jobs.materialize_table(reject_counts(cleaned), wh.reject_counts)
     dated = accepted.withColumn("load_date", F.col("batch_date"))
     return _load_partitioned(dated, wh.requests_partitioned, f"{run_dir}/inserted", mode)
 
@@ -253,11 +258,6 @@ def stream_type_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.type_day_counts(spark, _run_stream(spark, tables_dir))
 
 
-def catchup_runs(spark: SparkSession, tables_dir: str, start: str = "2025-06-01", as_of: str = "2026-12-31") -> DataFrame:
-    """Run dates the scheduler still owes: no attempt ended with success or skip."""
-    return jobs.owed_runs(spark, read_table(spark, tables_dir, "load_runs"), start, as_of)
-
-
 def unloaded_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.unloaded_batches(_feed(spark, tables_dir), read_table(spark, tables_dir, "load_runs"))
 
@@ -357,20 +357,6 @@ SELECT created_date, CAST(created_date AS DATE) AS complaint_date, CAST(hour(cre
        CAST(dayofweek(created_date) AS BIGINT) AS weekday
 FROM rows"""
 
-CATCHUP_RUNS_SQL = """
-WITH days AS (
-  SELECT CAST(d AS DATE) AS run_date
-  FROM generate_series(TIMESTAMP '2025-06-01', TIMESTAMP '2026-12-31', INTERVAL 1 DAY) AS t(d)
-),
-per_date AS (
-  SELECT run_date, count(*) AS attempts, arg_max(state, (started_at, run_id)) AS last_state,
-         count(*) FILTER (WHERE state IN ('success', 'skipped')) AS done
-  FROM load_runs GROUP BY run_date
-)
-SELECT days.run_date, coalesce(attempts, 0) AS attempts, last_state
-FROM days LEFT JOIN per_date USING (run_date)
-WHERE coalesce(done, 0) = 0"""
-
 UNLOADED_BATCHES_SQL = """
 WITH per_batch AS (SELECT batch_date, count(*) AS raw_rows FROM request_feed GROUP BY batch_date),
 per_run AS (

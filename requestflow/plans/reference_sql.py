@@ -8,15 +8,15 @@ brute-force versions instead.
 
 from __future__ import annotations
 
-from requestflow.plans import ingest_jobs, load_jobs, report_jobs
+from requestflow.plans import all_sources, dated_runs, ingest_jobs, load_jobs, published_reports, report_jobs
 
-_MODULES = (ingest_jobs, report_jobs, load_jobs)
+MODULES = (ingest_jobs, report_jobs, load_jobs, dated_runs, all_sources, published_reports)
 
 
 def reference_sql() -> dict[str, str]:
     """``{query name: DuckDB SQL}`` gathered from the ``<NAME>_SQL`` constants beside each query."""
     out = {}
-    for module in _MODULES:
+    for module in MODULES:
         for attr, value in vars(module).items():
             if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
                 name = attr[: -len("_SQL")].lower()

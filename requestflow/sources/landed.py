@@ -95,10 +95,11 @@ def quarantined_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
 
 
 def explode_records(pages: DataFrame, fields: Iterable[str] = API_FIELDS,
-                    keep: Iterable[str] = ("page_id",), objects: str | None = None) -> DataFrame:
+                    keep: Iterable[str] = ("page_id",), objects: str | None = None, names: str | None = None) -> DataFrame:
     """One row per object of each valid page, at its 0-based ``position``, fields as text.
 
-    An absent field and a JSON null both give null; other fields are ignored; array
+    An absent field and a JSON null both give null; ``names`` adds a column of the field
+    names that the object carries, null or not. Other fields are ignored; array
     elements that are not objects give no row.
     """
     objects_col = F.col(objects) if objects else page_objects("body")
@@ -107,6 +108,7 @@ def explode_records(pages: DataFrame, fields: Iterable[str] = API_FIELDS,
         *keep,
         F.col("position").cast("int").alias("position"),
         *[F.col("_obj").getItem(f).alias(f) for f in fields],
+        *([F.map_keys("_obj").alias(names)] if names else []),
     )
 
 

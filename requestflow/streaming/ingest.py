@@ -183,6 +183,8 @@ def type_day_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def load_streamed(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Append streamed rows to the keyed table, where marts and later loads see them.
 
-    Keys the table holds stay as they are, so running it again appends nothing.
+    Keys the table holds stay as they are, so running it again appends nothing. A table
+    that tells where its rows come from gets ``stream`` in ``loaded_by``.
     """
-    return insert_ignore(appended_rows(spark, wh), wh.requests, f"{new_run_dir(spark, 'streamed')}/inserted", order_by=("load_date",))
+    rows = appended_rows(spark, wh).withColumn("loaded_by", F.lit("stream"))
+    return insert_ignore(rows, wh.requests, f"{new_run_dir(spark, 'streamed')}/inserted", order_by=("load_date",))

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from requestflow.operators.migration import migrate
-from requestflow.plans import jobs
+from requestflow.plans import dated_runs, jobs
 from requestflow.plans.jobs import Warehouse
 from requestflow.session import new_database, new_run_dir
 from requestflow.streaming import ingest
@@ -17,8 +17,8 @@ def test_operator_sequence(spark, sf0001):
     first = jobs.scheduled_load(spark, feed, wh, "2025-07-01")
     assert first.count() == spark.table(wh.requests).count() > 0
     jobs.backfill(spark, feed, wh, "2025-06-01", "2025-06-30", mode="week")
-    owed = jobs.catch_up(spark, feed, runs, wh, "2025-07-02", "2025-07-08").collect()
-    assert [r["run_date"] for r in owed] == sorted(r["run_date"] for r in owed)
+    owed = dated_runs.catch_up(spark, feed, runs, wh, "2025-07-02", "2025-07-31").collect()
+    assert {r["run_date"] for r in owed} == {r["run_date"] for r in jobs.owed_runs(spark, runs, "2025-07-02", "2025-07-31").collect()}
 
     keyed = spark.table(wh.requests)
     assert keyed.groupBy("unique_key").count().where("count > 1").count() == 0

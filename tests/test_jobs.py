@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from requestflow.operators.cleaning import clean, time_window
 from requestflow.operators.loading import create_partitioned_table, load_partitioned, split_rejects
-from requestflow.plans import jobs
+from requestflow.plans import dated_runs, jobs
 from requestflow.plans.jobs import Warehouse
 from requestflow.session import new_database, new_run_dir
 from tests import compare
@@ -130,8 +130,8 @@ def test_catch_up_runs_owed_days_in_order(spark):
         [(1, D1, "scheduled", "week", t(2025, 5, 6, 1), t(2025, 5, 6, 2), "failed")], RUNS_SCHEMA
     )
     wh = Warehouse(new_database(spark, "catchup"))
-    rows = [tuple(r)[:5] for r in jobs.catch_up(spark, edge_feed(spark), runs, wh, D1, D2).collect()]
-    assert rows == [(D1, 7, 3, 0, 2), (D2, 6, 5, 1, 4)]
+    rows = sorted(tuple(r) for r in dated_runs.catch_up(spark, edge_feed(spark), runs, wh, D1, D2).collect())
+    assert rows == [(D1, "success", 7, 3, 0, 2, 1, 0), (D2, "success", 6, 5, 1, 4, 1, 2)]
 
 
 def test_scheduled_load_starts_with_a_first_load(spark):

@@ -2,8 +2,7 @@
 
 import pytest
 
-from requestflow.plans import ingest_jobs, load_jobs, report_jobs
-from requestflow.plans.reference_sql import reference_sql
+from requestflow.plans.reference_sql import MODULES, reference_sql
 from tests import compare
 
 ORDERED = {"top_complaints", "top_type_descriptor", "top_types_in_load_range", "approx_top_types_in_load_range"}
@@ -11,7 +10,7 @@ SQL = reference_sql()
 
 
 def query(name):
-    for module in (ingest_jobs, report_jobs, load_jobs):
+    for module in MODULES:
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
