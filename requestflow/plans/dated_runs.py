@@ -34,7 +34,7 @@ from requestflow.operators.quality import checks_by_date, summarize
 from requestflow.plans.incremental import high_water_mark, refresh_dim_time, replay_additions
 from requestflow.plans.ingest_jobs import PAGES_CTE_SQL, parsed_cte_sql
 from requestflow.plans.jobs import Warehouse, owed_runs, refresh_marts
-from requestflow.plans.models import lower_case, staging
+from requestflow.plans.models import staging
 from requestflow.schema import REQUEST_COLUMNS, REQUIRED_COLUMNS
 from requestflow.session import new_database, new_run_dir
 from requestflow.sources.landed import explode_records
@@ -77,12 +77,12 @@ def run_dates(spark: SparkSession, records: DataFrame, states: DataFrame, wh: Wa
     new = new_keys_of_small_batch(first, spark.table(wh.requests))
     inserted = stage(new.select(*REQUEST_COLUMNS, F.col("run_date").alias("load_date")), f"{run_dir}/inserted")
 
-    typed = inserted.select("*", F.col("load_date").alias("run_date")).withColumn("complaint_type", lower_case("complaint_type"))
+    added = staging(inserted, keep=[F.col("load_date").alias("run_date")])
     counts = [
         cleaned.groupBy("run_date").agg(F.count(F.lit(1)).alias("clean_rows")),
         rejected.groupBy("run_date").agg(F.count(F.lit(1)).alias("rejected_rows")),
-        typed.groupBy("run_date").agg(F.count(F.lit(1)).alias("inserted_rows")),
-        summarize(checks_by_date(before, typed, states, "run_date").groupBy("run_date")),
+        added.groupBy("run_date").agg(F.count(F.lit(1)).alias("inserted_rows")),
+        summarize(checks_by_date(before, added, states, "run_date").groupBy("run_date")),
     ]
     results = states
     for count in counts:

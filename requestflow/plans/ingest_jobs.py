@@ -56,6 +56,11 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.quarantined_pages(_pages(spark, tables_dir))
 
 
+def landed_type_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages on which a field starts to come as another JSON type."""
+    return landed.type_changes(_pages(spark, tables_dir))
+
+
 def api_fetch_window(spark: SparkSession, tables_dir: str, since: str = "2025-10-01T00:00:00",
                      until: str = "2025-10-02T00:00:00") -> DataFrame:
     """Records the source holds with created_date in ``[since, until)``; landed pages serve as the source."""
@@ -390,6 +395,20 @@ fields AS (SELECT batch_date, unnest(json_keys(obj)) AS field_name FROM objs)
 SELECT field_name, count(*) AS n_objects, min(batch_date) AS first_batch_date, max(batch_date) AS last_batch_date
 FROM fields GROUP BY field_name"""
 
+LANDED_TYPE_CHANGES_SQL = f"""WITH {PAGES_CTE_SQL},
+vals AS (SELECT page_id, landed_at, obj, unnest(json_keys(obj)) AS field_name FROM objs),
+typed AS (
+  SELECT page_id, landed_at, field_name, json_type(json_extract(obj, '$."' || field_name || '"')) AS t FROM vals
+),
+types AS (
+  SELECT field_name, page_id, landed_at, string_agg(DISTINCT name, ',' ORDER BY name) AS types
+  FROM (SELECT *, CASE WHEN t IN ('ARRAY', 'BOOLEAN', 'OBJECT') THEN lower(t) WHEN t = 'VARCHAR' THEN 'string' ELSE 'number' END AS name
+        FROM typed WHERE t <> 'NULL')
+  GROUP BY ALL
+),
+compared AS (SELECT *, lag(types) OVER (PARTITION BY field_name ORDER BY landed_at, page_id) AS old_types FROM types)
+SELECT field_name, page_id, old_types, types AS new_types FROM compared WHERE old_types <> types"""
+
 API_FETCH_WINDOW_SQL = f"""WITH {PAGES_CTE_SQL},
 {parsed_cte_sql("records", "page_id, position, created_date AS created_text")}
 SELECT r.page_id, r.position, r.unique_key, r.created_date, r.complaint_type, r.descriptor, r.latitude, r.longitude

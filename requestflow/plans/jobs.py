@@ -48,6 +48,9 @@ WAREHOUSE_TABLES = (
     "dim_location",
     "dim_time",
     "dim_time_incremental",
+    "type_parts",  # what each load added to dim_complaint_type
+    "location_parts",  # and to dim_location
+    "checks_by_week",  # the nine checks per load week
     "check_results",  # the nine checks per run, with the run time
     "run_results",  # one row per run date of a backfill: state, counts and check summary
     "rejected_rows",  # rows the typed tables refuse, with the reason, per run date

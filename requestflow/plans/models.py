@@ -11,6 +11,7 @@ with nulls last, and plan as ``TakeOrderedAndProject`` (no global sort).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ def lower_case(text: str) -> Column:
     return F.lower(F.translate(text, "\u03a3", "\u03c3"))
 
 
-def staging(requests: DataFrame) -> DataFrame:
-    """Key as text, complaint_type lower-cased, undated rows dropped; load_date not exposed."""
+def staging(requests: DataFrame, keep: Iterable[str | Column] = ()) -> DataFrame:
+    """Key as text, complaint_type lower-cased, undated rows dropped; load_date not exposed unless in ``keep``."""
     return requests.where(F.col("created_date").isNotNull()).select(
         F.col("unique_key").cast("string").alias("unique_key"),
         F.col("created_date"),
@@ -34,6 +35,7 @@ def staging(requests: DataFrame) -> DataFrame:
         F.col("descriptor"),
         F.col("latitude"),
         F.col("longitude"),
+        *keep,
     )
 
 

@@ -8,9 +8,18 @@ brute-force versions instead.
 
 from __future__ import annotations
 
-from requestflow.plans import all_sources, dated_runs, ingest_jobs, load_jobs, published_reports, report_jobs
+from requestflow.plans import (
+    all_sources,
+    checks_by_week,
+    dated_runs,
+    ingest_jobs,
+    load_jobs,
+    marts_by_load,
+    published_reports,
+    report_jobs,
+)
 
-MODULES = (ingest_jobs, report_jobs, load_jobs, dated_runs, all_sources, published_reports)
+MODULES = (ingest_jobs, report_jobs, load_jobs, dated_runs, all_sources, published_reports, marts_by_load, checks_by_week)
 
 
 def reference_sql() -> dict[str, str]:

@@ -13,6 +13,7 @@ from requestflow.operators import quality
 from requestflow.operators.anomalies import daily_count_anomalies as _daily_count_anomalies
 from requestflow.operators.approx import approx_top_types
 from requestflow.operators.hotspots import location_hotspots as _location_hotspots
+from requestflow.operators.map_tiles import map_tiles as _map_tiles
 from requestflow.operators.migration import migration_blockers as _migration_blockers
 from requestflow.operators.migration import non_digit_keys
 from requestflow.operators.partitioning import partition_bounds, scan_range
@@ -145,6 +146,11 @@ def check_longitude(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.in_range(_stg(spark, tables_dir), "longitude", *quality.LONGITUDE_RANGE)
 
 
+def map_tiles(spark: SparkSession, tables_dir: str, max_requests: int = 100, max_zoom: int = 20) -> DataFrame:
+    """Tiles of the complaint map with at most ``max_requests`` requests each, down to ``max_zoom``."""
+    return _map_tiles(models.complaint_location(_stored(spark, tables_dir)), max_requests, max_zoom)
+
+
 def check_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.summarize(quality.run_checks(_stg(spark, tables_dir)))
 
@@ -367,3 +373,16 @@ def borough_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per borough and day filed; those of unknown borough are one group a day."""
     day = F.to_date("created_date").alias("request_day")
     return _stg_details(spark, tables_dir, "left").groupBy("borough", day).agg(F.count(F.lit(1)).alias("n_requests"))
+
+MAP_TILES_SQL = """
+WITH cells AS (
+  SELECT least(CAST(floor((longitude + 180) / 360 * 1048576) AS BIGINT), 1048575) AS x,
+         least(CAST(floor((latitude + 90) / 180 * 1048576) AS BIGINT), 1048575) AS y
+  FROM stored_requests WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+tiles AS (
+  SELECT CAST(z AS INTEGER) AS zoom, x >> CAST(20 - z AS BIGINT) AS tile_x, y >> CAST(20 - z AS BIGINT) AS tile_y, count(*) AS n_requests
+  FROM cells, range(21) AS zooms(z) GROUP BY ALL
+)
+SELECT t.* FROM tiles t LEFT JOIN tiles p ON p.zoom = t.zoom - 1 AND p.tile_x = t.tile_x >> 1 AND p.tile_y = t.tile_y >> 1
+WHERE (t.zoom = 0 OR p.n_requests > 100) AND (t.n_requests <= 100 OR t.zoom = 20)"""

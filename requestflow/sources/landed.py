@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestflow.schema import API_FIELDS, REQUIRED_COLUMNS
@@ -122,3 +122,44 @@ def field_inventory(pages: DataFrame) -> DataFrame:
         F.min("batch_date").alias("first_batch_date"),
         F.max("batch_date").alias("last_batch_date"),
     )
+
+
+def json_type(value: Column) -> Column:
+    """``array``, ``boolean``, ``number``, ``object``, ``string``, or null for a JSON null."""
+    name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    return F.when(name == "VOID", None).when(name.isin("ARRAY", "BOOLEAN", "OBJECT", "STRING"), F.lower(name)).otherwise("number")
+
+
+def field_types(pages: DataFrame) -> DataFrame:
+    """``page_id, landed_at, field_name, types``: the JSON types of each field on each valid page, sorted and comma-joined."""
+    elements = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    fields = F.flatten(F.transform(F.when(page_objects("body").isNotNull(), elements), object_fields))
+    typed = F.array_distinct(F.transform(fields, lambda f: F.struct(f.key.alias("field_name"), json_type(f.value).alias("type"))))
+    return (
+        pages.select("page_id", "landed_at", F.inline(typed)).where(F.col("type").isNotNull())
+        .groupBy("page_id", "landed_at", "field_name").agg(F.array_join(F.array_sort(F.collect_list("type")), ",").alias("types"))
+    )
+
+
+def object_fields(element: Column) -> Column:
+    """Fields and values of an array element; none if it isn't an object."""
+    is_object = F.schema_of_variant(element).startswith("OBJECT")
+    fields = F.map_entries(F.when(is_object, F.try_variant_get(element, "$", "map<string,variant>")))
+    return F.coalesce(fields, F.array().cast("array<struct<key:string,value:variant>>"))
+
+
+def type_changes(pages: DataFrame) -> DataFrame:
+    """``field_name, page_id, old_types, new_types`` for pages on which a field's types differ from before.
+
+    The page before is the last one, by ``landed_at`` and ``page_id``, on which the field has
+    a type. It is looked up within the hour first. Only an hour's first page of a field needs an earlier hour,
+    so no task ever gets all pages of a field.
+    """
+    order = ["landed_at", "page_id"]
+    types = field_types(pages).withColumn("hour", F.date_trunc("hour", "landed_at"))
+    in_hour = Window.partitionBy("field_name", "hour").orderBy(*order)
+    before = types.withColumn("old_types", F.lag("types").over(in_hour))
+    last = types.groupBy("field_name", "hour").agg(F.max_by("types", F.struct(*order)).alias("types"))
+    hours = last.select("field_name", "hour", F.lag("types").over(Window.partitionBy("field_name").orderBy("hour")).alias("earlier"))
+    compared = before.join(hours, ["field_name", "hour"]).withColumn("old_types", F.coalesce("old_types", "earlier"))
+    return compared.where(F.col("old_types") != F.col("types")).select("field_name", "page_id", "old_types", F.col("types").alias("new_types"))
