@@ -22,6 +22,7 @@ from requestflow.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 PARITY_LONGS = 8
+LISTED_WEIGHT = 2000
 BANDS, BAND_ROWS = 24, 6  # a pair at similarity 0.8 meets in a band with probability 0.999
 _DART_COUNTS = (np.cumsum([np.exp(-1) / f for f in (1, 1, 2, 6, 24, 120, 720, 5040)]) * 2.0**64 * (1 - 1e-9)).astype(np.uint64)
 _STEP, _CELL, _DART = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB), np.uint64(0x8EBC6AF09C88C6E3)
@@ -133,7 +134,9 @@ def _rare_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
     among the first fifth (and one more) of each. Rare ones come first, so most texts that
     only have a common passage, or the same distant original, no longer meet. ``parity``
     tells for 512 classes of shingles whether the text has an odd number of them, so two
-    texts differ in at least as many shingles as in bits.
+    texts differ in at least as many shingles as in bits. ``buckets`` lists the new buckets of
+    a text, so that a pair can be left to the first bucket it shares; the long lists of
+    texts over ``LISTED_WEIGHT`` aren't kept, and their pairs come up in every bucket they share.
     """
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -155,21 +158,32 @@ def _rare_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
     placed = units.join(F.broadcast(shared) if small else shared, "bucket").withColumn(
         "place", F.row_number().over(of_text.orderBy("holders", "bucket")) + F.col("weight") - F.count("*").over(of_text))
     first = placed.where(F.col("place") <= F.floor(F.col("weight") * (1 - SIMILARITY) + 1e-6) + 1)
-    known = contents.join(held.select("content", F.size("units").alias("weight"), "parity"), "content")
+    first = first.select("content", "bucket", "weight").checkpoint()
+    listed = first.where(F.col("weight") <= LISTED_WEIGHT).groupBy("content").agg(F.collect_list("bucket").alias("buckets"))
+    known = contents.join(held.select("content", F.size("units").alias("weight"), "parity"), "content").join(listed, "content", "left")
     return first.select("content", "bucket").join(known, "content")
 
 
-def _may_be_similar(one: str, other: str) -> Column:
-    """False only if the parities, where known, prove two members less similar than ``SIMILARITY``."""
+def _to_compare(one: str, other: str) -> Column:
+    """Whether this ``bucket`` has to compare two of its members.
+
+    Not if their parities prove them less similar than ``SIMILARITY``, or if they share a bucket before this one.
+    """
     differing = sum(F.bit_count(F.col(f"{one}.parity")[i].bitwiseXOR(F.col(f"{other}.parity")[i])) for i in range(PARITY_LONGS))
     most = (F.col(f"{one}.weight") + F.col(f"{other}.weight")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
-    return F.coalesce(differing <= most, F.lit(True))
+    shared = F.array_min(F.array_intersect(f"{one}.buckets", f"{other}.buckets"))
+    return F.when(differing > most, False).otherwise(F.coalesce(shared == F.col("bucket"), F.lit(True)))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one class."""
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    return members.join(mixed.select("bucket"), "bucket", "left_semi").checkpoint()
+    """The members of buckets that hold more than one class; of buckets that hold the same texts, one.
+
+    A passage that texts share gives a bucket for each of its shingles, all with these texts.
+    """
+    texts = [F.bit_xor(F.xxhash64("content", F.lit(i))).alias(f"texts{i}") for i in range(2)]
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"), *texts)
+    kept = mixed.where("low != high").groupBy("size", "texts0", "texts1").agg(F.min("bucket").alias("bucket"))
+    return members.join(kept.select("bucket"), "bucket", "left_semi").checkpoint()
 
 
 def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -187,18 +201,18 @@ def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     members = buckets.join(sizes, "bucket")
     popularity = members.groupBy("content").agg(F.sum("size").alias("met"))
     members = members.drop("size").join(popularity, "content").withColumn("component", F.col("content")).withColumns(
-        {"weight": F.lit(None).cast("int"), "parity": F.lit(None).cast("array<long>")}).checkpoint()
+        {"weight": F.lit(None).cast("int"), "parity": F.lit(None).cast("array<long>"), "buckets": F.lit(None).cast("array<long>")}).checkpoint()
     classes = members.select(F.col("content").alias("node"), "component").distinct()
     leaders = 0
     while not members.isEmpty():
-        member = F.struct("content", "component", "weight", "parity")
+        member = F.struct("content", "component", "weight", "parity", "buckets")
         if leaders <= 1:
             first = members.groupBy("bucket").agg(F.max(F.struct("met", member.alias("leader"))).alias("best")).select("bucket", "best.*")
         else:
             place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), F.desc("content")))
             first = members.withColumn("place", place).where(F.col("place") <= leaders).select("bucket", "met", member.alias("leader"))
         pairs = members.select("bucket", member.alias("member")).join(first, "bucket").where("member.component != leader.component")
-        pairs = pairs.where(_may_be_similar("member", "leader"))
+        pairs = pairs.where(_to_compare("member", "leader"))
         if leaders == 0:
             pairs = pairs.groupBy("member").agg(F.max(F.struct("met", "leader")).alias("best")).select("member", "best.leader")
         ends = [F.struct(f"{end}.content", f"{end}.component") for end in ("member", "leader")]
