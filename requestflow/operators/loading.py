@@ -81,8 +81,13 @@ def new_keys_of_small_batch(batch: DataFrame, existing_keys: DataFrame, key: str
 
     The table's keys are semi-joined against the batch's keys (broadcast by AQE when
     they are small at run time), and the batch is anti-joined against that short hit
-    list. ``batch`` is read twice, so pass a materialized (staged) batch.
+    list. Only keys between the batch's smallest and largest are looked up: keys grow with time
+    and files are sorted by key, so the scan skips what was loaded long before.
+    ``batch`` is read several times, so pass a materialized (staged) batch.
     """
+    least, most = batch.agg(F.min(key), F.max(key)).first()
+    if least is not None:
+        existing_keys = existing_keys.where(F.col(key).between(least, most))
     hits = existing_keys.select(key).join(batch.select(key), key, "left_semi")
     return batch.join(hits, key, "left_anti")
 
@@ -115,10 +120,10 @@ def create_keyed_table(spark: SparkSession, table: str, source: DataFrame | None
 
 
 def append_keyed(rows: DataFrame, table: str, key: str = "unique_key") -> None:
-    """Append to a keyed table with one task, and so one file, per bucket."""
+    """Append to a keyed table with one task, and so one file sorted by key, per bucket."""
     properties = {r["key"]: r["value"] for r in rows.sparkSession.sql(f"SHOW TBLPROPERTIES {table}").collect()}
     if "key_buckets" in properties:
-        rows = rows.repartition(int(properties["key_buckets"]), key)
+        rows = rows.repartition(int(properties["key_buckets"]), key).sortWithinPartitions(key)
     rows.write.insertInto(table)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from requestflow.functions.periods import check_mode
 from requestflow.operators import cleaning
-from requestflow.operators.layout import CLUSTER_ORDERS, cluster
+from requestflow.operators.layout import CLUSTER_ORDERS, EITHER_ORDERS, cluster, cluster_by_either
 from requestflow.operators.loading import (
     create_keyed_table,
     create_partitioned_table,
@@ -123,10 +123,15 @@ def partition_ensure(spark: SparkSession, tables_dir: str, mode: str = "week", p
 
 
 def cluster_layout(spark: SparkSession, tables_dir: str, by: str = "created_date") -> DataFrame:
-    """Rewrite the loaded table range-clustered by ``by`` and return the rewritten rows."""
-    if by not in CLUSTER_ORDERS:
-        raise ValueError(f"unsupported cluster order {by!r}; expected one of {', '.join(CLUSTER_ORDERS)}")
+    """Rewrite the loaded table range-clustered by ``by`` and return the rewritten rows.
+
+    ``complaint_type|created_date`` serves lookups by either column.
+    """
+    if by not in CLUSTER_ORDERS | EITHER_ORDERS:
+        raise ValueError(f"unsupported cluster order {by!r}; expected one of {', '.join(CLUSTER_ORDERS | EITHER_ORDERS)}")
     path = f"{new_run_dir(spark, 'cluster')}/requests"
+    if by in EITHER_ORDERS:
+        return cluster_by_either(_stored(spark, tables_dir), path, EITHER_ORDERS[by])
     return cluster(_stored(spark, tables_dir), path, CLUSTER_ORDERS[by])
 
 
