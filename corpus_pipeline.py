@@ -1,7 +1,7 @@
 """Corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes the documents that the one before kept, written as Parquet and read
-again, so a failed run can go on from the last finished stage.
+again, so a lost executor costs no more than tasks of the current stage.
 """
 
 from __future__ import annotations

@@ -171,11 +171,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all columns, that hold no phrase of ``benchmark``, nor an altered passage."""
+    """The rows of ``docs``, with all columns, that hold no phrase of ``benchmark``, nor an altered passage.
+
+    Null texts hold none, and repeated rows stay or go together. Columns may have any names.
+    """
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     found = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark)
-    held = found.where("contaminated OR size(near_matches) > 0").select(F.col("doc_id").alias("_key")).distinct().checkpoint()
-    return keep_keys(docs.withColumn("_key", key), held, "_key", "left_anti").select(*docs.columns)
+    held = found.where("contaminated OR size(near_matches) > 0").select(F.col("doc_id").alias("key")).distinct().checkpoint()
+    return keep_keys(docs.select(F.struct("*").alias("row"), key.alias("key")), held, "key", "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

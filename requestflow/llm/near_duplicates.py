@@ -267,19 +267,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of every class of near-duplicates, that of the smallest doc_id, with all columns."""
+    """One row of every class of near-duplicates, that of the smallest doc_id, with all columns.
+
+    Nulls and repeated rows are treated as by ``near_duplicate_classes``. Columns may have any names.
+    """
     _, named = _classed_contents(docs)
     first = F.min(F.struct(F.col("least_id").isNull().alias("unnamed"), "least_id", "content")).alias("first")
     totals = named.groupBy("component").agg(first, F.sum("copies").alias("size")).where("size > 1")
     # Only classes of several rows are looked up; all other rows pass.
     classed = named.join(totals, "component").select(
-        F.col("content").alias("_content"), F.when(F.col("content") == F.col("first.content"), F.struct("least_id")).alias("_stays")).checkpoint()
+        "content", F.when(F.col("content") == F.col("first.content"), F.struct("least_id")).alias("stays"), F.lit(True).alias("classed")).checkpoint()
     small = classed.count() <= BROADCAST_KEYS
-    keyed = docs.withColumn("_content", content_key("text")).join(
-        (F.broadcast(classed) if small else classed).withColumn("_classed", F.lit(True)), "_content", "left")
-    alone = keyed.where(F.col("_classed").isNull())
-    chosen = keyed.where(F.col("_stays").isNotNull() & F.col("doc_id").eqNullSafe(F.col("_stays.least_id"))).dropDuplicates(["_content"])
-    return alone.union(chosen).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), content_key("text").alias("content")).join(F.broadcast(classed) if small else classed, "content", "left")
+    alone = keyed.where(F.col("classed").isNull())
+    chosen = keyed.where(F.col("stays").isNotNull() & F.col("row.doc_id").eqNullSafe(F.col("stays.least_id"))).dropDuplicates(["content"])
+    return alone.union(chosen).select("row.*")
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,23 +107,24 @@ def mask_spans(text: str, spans: list[dict]) -> str:
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, source, n_chars) with live secrets masked.
 
-    ``n_chars`` follows the new length of masked texts; other columns stay as they are.
+    ``n_chars`` follows the new length of masked texts; other columns, of any names, stay as
+    they are. Null texts hold no secrets; repeated rows are masked alike.
     """
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     scanned = scan_secrets(docs.select(key.alias("doc_id"), "text", "source"))
-    live = scanned.where("n_live > 0").groupBy(F.col("doc_id").alias("_key")).agg(
-        F.first(F.filter("found", lambda s: s.live)).alias("_live")).checkpoint()
+    live = scanned.where("n_live > 0").groupBy(F.col("doc_id").alias("key")).agg(
+        F.first(F.filter("found", lambda s: s.live)).alias("live")).checkpoint()
     small, names = live.count() <= BROADCAST_KEYS // 10, docs.columns
 
     def mask(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [mask_spans(text, spans) for text, spans in zip(batch.column("text").to_pylist(), batch.column("_live").to_pylist())]
-        columns = {name: batch.column(name) for name in names}
+        texts = [mask_spans(text, spans) for text, spans in zip(batch.column("text").to_pylist(), batch.column("live").to_pylist())]
+        columns = dict(zip(names, batch.column("row").flatten()))
         lengths = pa.array([len(text) for text in texts], columns["n_chars"].type)
-        return pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, batch.schema.field("text").type), "n_chars": lengths})
+        return pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, columns["text"].type), "n_chars": lengths})
 
-    keyed = docs.withColumn("_key", key).join(F.broadcast(live) if small else live, "_key", "left").drop("_key")
-    masked = map_texts(keyed.where(F.col("_live").isNotNull()), "text", mask, docs.schema)
-    return keyed.where(F.col("_live").isNull()).drop("_live").union(masked)
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"), "text").join(F.broadcast(live) if small else live, "key", "left")
+    masked = map_texts(keyed.where(F.col("live").isNotNull()), "text", mask, docs.schema)
+    return keyed.where(F.col("live").isNull()).select("row.*").union(masked)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
