@@ -37,26 +37,29 @@ def split_rejects(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def store_rejects(rejected: DataFrame, table: str, by: str = "run_date") -> None:
-    """Keep refused rows with their reason in ``table``, partitioned by ``by``.
+# Refused rows are kept as they were typed, with where they came from as far as the source tells.
+REJECT_COLUMNS = {
+    "ingest_seq": "bigint", "batch_date": "date", "page_id": "bigint", "position": "int", "unique_key": "bigint",
+    "created_date": "timestamp_ntz", "complaint_type": "string", "descriptor": "string", "latitude": "double",
+    "longitude": "double", "reject_reason": "string", "run_date": "date",
+}
+
+
+def store_rejects(rejected: DataFrame, table: str, run_date: str | Column = "run_date") -> None:
+    """Keep refused rows with their reason in ``table``, partitioned by ``run_date``.
 
     The table is created with dynamic partition overwrite, so each run replaces only
     its own partitions and rerunning a day does not store its refused rows twice.
     """
     spark = rejected.sparkSession
-    cols = [c for c in rejected.columns if c != by] + [by]
+    rejected = rejected.withColumn("run_date", F.col(run_date) if isinstance(run_date, str) else run_date)
+    known = [(F.col(c) if c in rejected.columns else F.lit(None)).cast(t).alias(c) for c, t in REJECT_COLUMNS.items()]
     # One file for a day of few refused rows, several for a day of many.
-    rejected = rejected.hint("rebalance", by)
-    if not spark.catalog.tableExists(table):
-        (
-            rejected.select(*cols)
-            .write.partitionBy(by)
-            .option("partitionOverwriteMode", "dynamic")
-            .format("parquet")
-            .saveAsTable(table)
-        )
-        return
-    rejected.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+    rows = rejected.select(*known).hint("rebalance", "run_date")
+    if spark.catalog.tableExists(table):
+        rows.write.mode("overwrite").insertInto(table)
+    else:
+        rows.write.partitionBy("run_date").option("partitionOverwriteMode", "dynamic").format("parquet").saveAsTable(table)
 
 
 def reject_counts(clean: DataFrame, by: str = "batch_date") -> DataFrame:
