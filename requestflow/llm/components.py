@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_KEYS = 200_000  # key sets up to this size are sent to all tasks, larger ones shuffled
 
 
+def content_key(text: str) -> Column:
+    """A 128-bit key of a text column; null texts are empty."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
 def keep_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """Semi or anti join against a stored key set, broadcast if it is small."""
     small = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS

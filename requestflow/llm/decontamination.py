@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from requestflow.llm.components import keep_keys
+from requestflow.llm.components import content_key, keep_keys
 from requestflow.session import checkpoint_root, new_run_dir
 from requestflow.sources.tables import read_table
 
@@ -42,15 +42,15 @@ def build_index(docs: DataFrame, vocabulary: DataFrame, path: str) -> DataFrame:
     """Write and return the postings (row, doc_id, term, position) of a vocabulary (word, term).
 
     Each text also has a posting of the end mark, term -1, whose position is its number
-    of words; it stands for texts without any word of the vocabulary.
+    of words; it stands for texts without any word of the vocabulary, and it alone has the doc_id.
     """
     known = vocabulary.union(docs.sparkSession.createDataFrame([("", -1)], "word string, term long"))
     if vocabulary.count() <= BROADCAST_WORDS:
         known = F.broadcast(known)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
                        F.array_append(words("text"), "").alias("words"))
     postings = rows.select("row", "doc_id", F.posexplode("words").alias("position", "word")).join(known, "word")
-    postings.select("row", "doc_id", "term", "position").write.parquet(path)
+    postings.select("row", F.when(F.col("term") == -1, F.col("doc_id")).alias("doc_id"), "term", "position").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -175,7 +175,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null texts hold none, and repeated rows stay or go together. Columns may have any names.
     """
-    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    key = content_key("text")
     found = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark)
     held = found.where("contaminated OR size(near_matches) > 0").select(F.col("doc_id").alias("key")).distinct().checkpoint()
     return keep_keys(docs.select(F.struct("*").alias("row"), key.alias("key")), held, "key", "left_anti").select("row.*")

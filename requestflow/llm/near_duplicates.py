@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from requestflow.llm.components import BROADCAST_KEYS, connected_components, keep_keys, relabel
+from requestflow.llm.components import BROADCAST_KEYS, connected_components, content_key, keep_keys, relabel
 from requestflow.llm.words import Texts, map_texts, mix
 from requestflow.session import checkpoint_root
 from requestflow.sources.tables import read_table
@@ -246,10 +246,6 @@ def _classed_contents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return signed, named.withColumn("component", F.coalesce("component", "content"))
 
 
-def content_key(text: str) -> Column:
-    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
-
-
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Group the documents (doc_id, text) whose texts are equal or nearly so.
 

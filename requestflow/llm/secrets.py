@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestflow.llm.components import BROADCAST_KEYS
+from requestflow.llm.components import BROADCAST_KEYS, content_key
 from requestflow.llm.words import map_texts
 from requestflow.session import checkpoint_root
 from requestflow.sources.tables import read_table
@@ -58,7 +58,7 @@ def scan_secrets(docs: DataFrame, repository: str | Column = "doc_id", owner: st
     as one more; repeated rows are scanned again; other columns are ignored.
     """
     keep = lambda name: F.coalesce((F.col(name) if isinstance(name, str) else name).cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", keep(repository).alias("repository"), keep(owner).alias("owner"))
+    rows = docs.select("doc_id", "text", keep(repository).alias("repository"), keep(owner).alias("owner"))
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, digests, spans = [], [], []
@@ -75,7 +75,7 @@ def scan_secrets(docs: DataFrame, repository: str | Column = "doc_id", owner: st
             {n: batch.column(n) for n in ("doc_id", "repository", "owner")} | named
             | {"base_sha256": pa.array(digests, pa.string()), "spans": pa.array(spans, kind)})
 
-    schema = ("doc_id long, repository string, owner string, n_assign long, n_access long, n_hex long, base_sha256 string, "
+    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, repository string, owner string, n_assign long, n_access long, n_hex long, base_sha256 string, "
               "spans array<struct<start:int,kind:int,end:int,value:binary>>")
     scanned = map_texts(rows, "text", scan, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     values = scanned.select("row", "repository", "owner", F.explode("spans").alias("span")).select("row", "repository", "owner", "span.*")
@@ -110,7 +110,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     ``n_chars`` follows the new length of masked texts; other columns, of any names, stay as
     they are. Null texts hold no secrets; repeated rows are masked alike.
     """
-    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    key = content_key("text")
     scanned = scan_secrets(docs.select(key.alias("doc_id"), "text", "source"))
     live = scanned.where("n_live > 0").groupBy(F.col("doc_id").alias("key")).agg(
         F.first(F.filter("found", lambda s: s.live)).alias("live")).checkpoint()
