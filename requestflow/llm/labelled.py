@@ -18,7 +18,8 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
 
     At most ``max_rows`` labels are used, those with the smallest hash of their id, so
     the sample is the same in every run and small enough to broadcast: the texts are
-    picked during the scan and never shuffled. Ids with several labels take the highest.
+    picked during the scan. Ids with several labels take the highest, ids with several
+    texts the first of these in order, so no more than ``max_rows`` texts are returned.
     """
     sample = (
         labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
@@ -26,4 +27,5 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )
     u = (F.pmod(F.xxhash64("doc_id", F.lit("split")), F.lit(1 << 20)) / float(1 << 20)).alias("u")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id").select("text", "label", u)
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label", u)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
@@ -35,7 +37,8 @@ def learn_lexicon(texts: DataFrame, stems: bool, max_words: int = MAX_LEXICON) -
     totals = texts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).first()
     if not totals.toxic or not totals.clean:
         return []
-    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    lower = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    words = F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     units = F.array_distinct(F.transform(words, lambda word: F.substring(word, 1, STEM)) if stems else words)
     counts = texts.select("label", F.explode(units).alias("word")).where(F.length("word") >= (STEM if stems else 1))
     counts = counts.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
