@@ -1,13 +1,11 @@
 """Geographic hotspots: dense grid cells joined into connected clusters.
 
-Located requests (coordinates in range, not the 0/0 placeholder) are binned into
-square cells. A cell is dense when it holds at least ``min_share`` of all located
-requests and at least ``min_count`` of them. Dense cells that touch (including
-diagonally) form one cluster, found by iterative minimum-label propagation over the
-dense cells until no label changes; each round is a join over the dense cells only
-with pointer jumping, and the lineage is cut with ``checkpoint()`` every round. Dense
-cells are few by construction: each holds at least ``min_share`` of all located
-requests, so there are at most ``1 / min_share`` of them whatever the data size.
+Located requests (coordinates in range, not the 0/0 placeholder) are counted in square
+cells. A cell is dense when it holds at least ``min_share`` of all located requests and at
+least ``min_count`` of them, so a place is as hot in a small sample as in the full table.
+Dense cells that touch, also at a corner, form one cluster. Requests are counted where they
+lie; only dense cells, of which there are at most ``1 / min_share`` whatever the data size,
+are brought together to be joined.
 """
 
 from __future__ import annotations
@@ -33,70 +31,36 @@ def _cells(requests: DataFrame, cell_deg: float) -> DataFrame:
     )
 
 
-def _propagate(dense: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Connected components of touching dense cells: ``cell_row, cell_col, label``.
-
-    Each round every cell takes the smallest label among itself and its neighbours,
-    then jumps to the label of that label's cell (pointer jumping), which halves long
-    chains each round, so the number of rounds grows with the logarithm of a
-    cluster's extent rather than with the extent. Every round is checkpointed to keep
-    plans shallow; the loop ends when no label changes.
-    """
-    cells = dense.select("cell_row", "cell_col")
-    offsets = F.array(*[F.struct(F.lit(a).alias("dr"), F.lit(b).alias("dc")) for a, b in OFFSETS])
-    edges = (
-        cells.select("cell_row", "cell_col", F.explode(offsets).alias("o"))
-        .select(
-            "cell_row",
-            "cell_col",
-            (F.col("cell_row") + F.col("o.dr")).alias("n_row"),
-            (F.col("cell_col") + F.col("o.dc")).alias("n_col"),
-        )
-        .join(cells.select(F.col("cell_row").alias("n_row"), F.col("cell_col").alias("n_col")), ["n_row", "n_col"])
-        .checkpoint()
-    )
-    labels = cells.withColumn("label", F.struct(F.col("cell_row").alias("r"), F.col("cell_col").alias("c"))).checkpoint()
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        neighbour_min = (
-            edges.join(
-                labels.select(F.col("cell_row").alias("n_row"), F.col("cell_col").alias("n_col"), F.col("label").alias("n_label")),
-                ["n_row", "n_col"],
-            )
-            .groupBy("cell_row", "cell_col")
-            .agg(F.min("n_label").alias("n_label"))
-        )
-        hooked = labels.join(neighbour_min, ["cell_row", "cell_col"], "left").select(
-            "cell_row", "cell_col", F.least("label", F.coalesce("n_label", "label")).alias("label"), F.col("label").alias("old")
-        )
-        parent = labels.select(
-            F.col("cell_row").alias("p_row"), F.col("cell_col").alias("p_col"), F.col("label").alias("p_label")
-        )
-        jumped = hooked.join(
-            parent, (F.col("label.r") == F.col("p_row")) & (F.col("label.c") == F.col("p_col")), "left"
-        ).select(
-            "cell_row", "cell_col", F.least("label", F.coalesce("p_label", "label")).alias("label"), "old"
-        ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).count()
-        labels = jumped.drop("old")
-        if changed == 0:
-            return labels
-    return labels
+def cluster_cells(cells: set[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:
+    """The cluster of each (row, column) cell, named by the cluster's smallest cell."""
+    clusters: dict[tuple[int, int], tuple[int, int]] = {}
+    for first in sorted(cells):
+        reached = [] if first in clusters else [first]
+        while reached:
+            row, column = reached.pop()
+            clusters[row, column] = first
+            touching = {(row + down, column + right) for down, right in OFFSETS} & cells
+            new = [cell for cell in touching if cell not in clusters]
+            clusters |= dict.fromkeys(new, first)
+            reached += new
+    return clusters
 
 
-def location_hotspots(requests: DataFrame, cell_deg: float = 0.01, min_count: int = 5) -> DataFrame:
+def location_hotspots(requests: DataFrame, cell_deg: float = 0.01, min_count: int = 5, min_share: float = 0.002) -> DataFrame:
     """Clusters of dense cells with their size, centre, bounding box and leading complaint type."""
     # One row per cell and type from here on; no request row is shuffled.
     per_type = _cells(requests, cell_deg).groupBy("cell_row", "cell_col", "complaint_type").agg(
         F.count(F.lit(1)).alias("_n"),
         *[f(c).alias(f"{name}_{c}") for c in ("latitude", "longitude") for name, f in (("sum", F.sum), ("min", F.min), ("max", F.max))],
     ).checkpoint()
-    dense = per_type.groupBy("cell_row", "cell_col").agg(F.sum("_n").alias("n")).where(F.col("n") >= min_count)
-    labels = _propagate(dense)
-    cluster_id = F.concat_ws("_", F.col("label.r").cast("string"), F.col("label.c").cast("string"))
-    labelled = labels.select("cell_row", "cell_col", cluster_id.alias("cluster_id"))
-    members = per_type.join(labelled, ["cell_row", "cell_col"])
+    cells = per_type.groupBy("cell_row", "cell_col").agg(F.sum("_n").alias("n"))
+    total = per_type.agg(F.sum("_n")).first()[0] or 0
+    dense = cells.where(F.col("n") >= max(min_count, min_share * total)).collect()
+    clusters = cluster_cells({(cell.cell_row, cell.cell_col) for cell in dense})
+    labelled = requests.sparkSession.createDataFrame(
+        [(row, column, f"{first[0]}_{first[1]}") for (row, column), first in clusters.items()],
+        "cell_row bigint, cell_col bigint, cluster_id string")
+    members = per_type.join(F.broadcast(labelled), ["cell_row", "cell_col"])
     top_type = members.groupBy("cluster_id", "complaint_type").agg(F.sum("_n").alias("_n")).groupBy("cluster_id").agg(
         F.max_by("complaint_type", F.struct("_n", F.col("complaint_type"))).alias("top_complaint_type")
     )

@@ -6,7 +6,7 @@ import pytest
 
 from requestflow.operators.anomalies import daily_count_anomalies
 from requestflow.operators.approx import approx_distinct_keys
-from requestflow.operators.hotspots import location_hotspots
+from requestflow.operators.hotspots import cluster_cells, location_hotspots
 from requestflow.sources.profile import profile
 from requestflow.sources.records import decode_records, write_records
 from requestflow.session import new_run_dir
@@ -42,6 +42,25 @@ def test_hotspots_find_two_clusters(spark):
     assert got[1]["center_latitude"] == pytest.approx(40.8505, abs=0.001)
 
 
+def test_touching_cells_are_one_cluster():
+    chain = {(k, k % 2) for k in range(3000)}
+    apart = {(5000, 1), (5001, 2), (5003, 2)}
+    clusters = cluster_cells(chain | apart)
+    assert {clusters[cell] for cell in chain} == {(0, 0)}
+    assert [clusters[cell] for cell in sorted(apart)] == [(5000, 1), (5000, 1), (5003, 2)]
+
+
+def test_density_follows_the_number_of_requests(spark):
+    # made-up points: a spot with a third of all requests, and the same data ten times over
+    rows = [(k, None, "Noise", "d", 40.705 if k % 3 == 0 else 40 + k / 1000, -73.905, None) for k in range(300)]
+    once = spark.createDataFrame(rows, STORED_SCHEMA)
+    tenfold = once.crossJoin(spark.range(10)).drop("id")
+    few, many = (location_hotspots(df, cell_deg=0.01, min_share=0.1).collect() for df in (once, tenfold))
+    assert len(few) == len(many) == 1 and many[0].n_requests == 10 * few[0].n_requests
+    assert few[0].n_cells == many[0].n_cells == 1
+    assert location_hotspots(once.where("false")).count() == 0
+
+
 def test_anomalies_flag_spike(spark):
     # made-up daily counts: a steady 10-12 a day with one spike of 60
     start = dt.date(2025, 1, 1)
