@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -48,28 +49,26 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return value.astype(np.int64)
 
 
-def _streams(docs: DataFrame, tokenizer_dir: str, size: int, starts: dict[int, int] | None, total: int, key: int) -> DataFrame:
-    """The texts of each task as one stream of ids: its number of sequences if ``starts`` is
-    None, else the sequences (slot, tokens, doc_ids), numbered from the task's start."""
+def cut_sequences(docs: DataFrame, tokenizer_dir: str, size: int) -> DataFrame:
+    """The texts of each scan task as one stream of ids, cut every ``size`` tokens.
+
+    Returns task, number (of the sequence in its task, from 0), tokens (compressed) and doc_ids.
+    """
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, end = text_encoder(tokenizer_dir), np.array([END_ID], "<u4").tobytes()
         encoded = [ids(text or "") + end for text in batch.column("text").to_pylist()]
-        lengths = pa.array([len(x) // 4 for x in encoded], pa.int64())
-        if starts is None:
-            return pa.RecordBatch.from_arrays([lengths], ["length"])
         stream = np.frombuffer(b"".join(encoded), "<u4").astype("<u2").tobytes()
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), lengths, pa.array([stream] + [None] * (len(encoded) - 1), pa.binary())], ["doc_id", "length", "ids"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length = sum(batch.column("length").to_numpy().sum() for batch in batches)
-        yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "sequences": [-(-int(length) // size)]})
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([len(x) // 4 for x in encoded], pa.int64()), pa.array([stream] + [None] * (len(encoded) - 1), pa.binary())],
+            ["doc_id", "length", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, rest, owners = starts.get(TaskContext.get().partitionId(), 0), b"", []
+        task, compress = TaskContext.get().partitionId(), zstandard.ZstdCompressor(level=1).compress
+        number, rest, owners = 0, b"", []
 
         def sequences(last: bool) -> pa.RecordBatch:
-            nonlocal index, rest, owners
+            nonlocal number, rest, owners
             n = -(-len(rest) // (2 * size)) if last else len(rest) // (2 * size)
             whole = rest + np.full(max(size * n - len(rest) // 2, 0), END_ID, "<u2").tobytes()
             ends = np.cumsum([length for _, length in owners])
@@ -78,15 +77,17 @@ def _streams(docs: DataFrame, tokenizer_dir: str, size: int, starts: dict[int, i
             for k in range(n):
                 a, b = np.searchsorted(ends, k * size, side="right"), np.searchsorted(begins, (k + 1) * size)
                 doc_ids.append([doc for doc, _ in owners[a:b]])
-            slots = permute(np.arange(index, index + n), total, key)
-            tokens = [whole[2 * size * k : 2 * size * (k + 1)] for k in range(n)]
+            tokens = [compress(whole[2 * size * k : 2 * size * (k + 1)]) for k in range(n)]
             kept = int(np.searchsorted(ends, n * size, side="right"))
             if kept < len(owners):
                 owners = [(owners[kept][0], int(ends[kept]) - max(n * size, int(begins[kept]))), *owners[kept + 1 :]]
             else:
                 owners = []
-            index, rest = index + n, rest[2 * size * n :]
-            return pa.RecordBatch.from_arrays([pa.array(slots), pa.array(tokens, pa.binary()), pa.array(doc_ids, pa.list_(pa.int64()))], ["slot", "tokens", "doc_ids"])
+            numbers = pa.array(range(number, number + n), pa.int64())
+            number, rest = number + n, rest[2 * size * n :]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([task] * n, pa.int64()), numbers, pa.array(tokens, pa.binary()), pa.array(doc_ids, pa.list_(pa.int64()))],
+                ["task", "number", "tokens", "doc_ids"])
 
         for batch in batches:
             rest += batch.column("ids")[0].as_py()
@@ -95,9 +96,7 @@ def _streams(docs: DataFrame, tokenizer_dir: str, size: int, starts: dict[int, i
         yield sequences(last=True)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    if starts is None:
-        return map_texts(rows, "text", encode, "task long, sequences long", then=count)
-    return map_texts(rows, "text", encode, "slot long, tokens binary, doc_ids array<long>", then=cut)
+    return map_texts(rows, "text", encode, "task long, number long, tokens binary, doc_ids array<long>", then=cut)
 
 
 def shard_path(folder: str, shard: int) -> str:
@@ -106,26 +105,35 @@ def shard_path(folder: str, shard: int) -> str:
 
 def write_training_order(docs: DataFrame, tokenizer_dir: str, folder: str, key: int = 1, size: int = SEQUENCE_TOKENS,
                          shard_slots: int = SHARD_SLOTS) -> DataFrame:
-    """Write the texts of a stored table (doc_id, text) as shuffled token sequences.
+    """Write the texts of ``docs`` (doc_id, text) as shuffled token sequences.
 
     The texts of each scan task follow each other, an end id after each, and are cut every
     ``size`` tokens; only a task's last sequence is filled up with end ids. ``folder`` must
     be one that all tasks reach. A shard appears under its name once it is complete, so a
     repeated task replaces it by the same bytes. Returns one row per sequence: slot, shard,
     byte_offset, tokens_crc32 and doc_ids, the documents in it. Null texts are empty and
-    have only their end id; null ids and repeated rows are written like others. ``docs``
-    is read twice and must give each task the same rows, as a scan of files does.
+    have only their end id; null ids and repeated rows are written like others. The cut
+    sequences are stored under the checkpoint folder first: slots depend on their number.
     """
-    counts = {row.task: row.sequences for row in _streams(docs, tokenizer_dir, size, None, 0, key).collect()}
+    path = new_run_dir(docs.sparkSession, "sequences")
+    cut_sequences(docs, tokenizer_dir, size).write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
     starts, total = {}, 0
-    for task in sorted(counts):
-        starts[task], total = total, total + counts[task]
+    for row in stored.groupBy("task").count().orderBy("task").collect():
+        starts[row.task], total = total, total + row["count"]
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     shards = -(-total // shard_slots)
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = np.array([starts[task] for task in batch.column("task").to_pylist()], np.int64)
+            slots = permute(first + batch.column("number").to_numpy(), total, key)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column("tokens"), batch.column("doc_ids")], ["slot", "tokens", "doc_ids"])
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
+        decompress = zstandard.ZstdDecompressor().decompress
         current, out, part = None, None, f"{root}/.part-{TaskContext.get().taskAttemptId()}"
 
         def close():
@@ -135,7 +143,7 @@ def write_training_order(docs: DataFrame, tokenizer_dir: str, folder: str, key:
 
         for batch in batches:
             slots, crcs = batch.column("slot").to_numpy(), []
-            for shard, tokens in zip((slots // shard_slots).tolist(), batch.column("tokens").to_pylist()):
+            for shard, tokens in zip((slots // shard_slots).tolist(), map(decompress, batch.column("tokens").to_pylist())):
                 if shard != current:
                     close()
                     current, out = shard, store.open_output_stream(part)
@@ -146,8 +154,8 @@ def write_training_order(docs: DataFrame, tokenizer_dir: str, folder: str, key:
                 ["slot", "shard", "byte_offset", "tokens_crc32", "doc_ids"])
         close()
 
-    sequences = _streams(docs, tokenizer_dir, size, starts, total, key)
-    ranged = sequences.repartition(max(1, shards), F.floor(F.col("slot") / shard_slots)).sortWithinPartitions("slot")
+    placed = stored.mapInArrow(place, "slot long, tokens binary, doc_ids array<long>")
+    ranged = placed.repartitionById(max(1, shards), F.floor(F.col("slot") / shard_slots).cast("int")).sortWithinPartitions("slot")
     return ranged.mapInArrow(write, "slot long, shard long, byte_offset long, tokens_crc32 long, doc_ids array<long>")
 
 
