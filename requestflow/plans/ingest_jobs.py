@@ -13,6 +13,7 @@ from requestflow.functions.parsing import parse_timestamp
 from requestflow.operators import cleaning
 from requestflow.operators.approx import approx_distinct_keys
 from requestflow.operators.dedupe import first_wins
+from requestflow.operators.late_counts import complete_counts
 from requestflow.operators.loading import reject_counts, split_rejects, store_rejects
 from requestflow.operators.quality import unique
 from requestflow.sources import landed
@@ -124,6 +125,11 @@ def load_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reject_counts(cleaned)
 
 
+def complete_recent_counts(spark: SparkSession, tables_dir: str, as_of: str = "2026-06-30") -> DataFrame:
+    """Requests of each of the last seven days: arrived so far, and expected once late records are in."""
+    return complete_counts(cleaning.clean(_feed(spark, tables_dir)), as_of)
+
+
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw key texts that occur on two or more feed rows."""
     return unique(_feed(spark, tables_dir), "unique_key")

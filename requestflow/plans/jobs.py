@@ -50,6 +50,8 @@ WAREHOUSE_TABLES = (
     "dim_time_incremental",
     "type_parts",  # what each load added to dim_complaint_type
     "location_parts",  # and to dim_location
+    "request_versions",  # every version of each request
+    "current_requests",  # the view of the last ones
     "checks_by_week",  # the nine checks per load week
     "check_results",  # the nine checks per run, with the run time
     "run_results",  # one row per run date of a backfill: state, counts and check summary

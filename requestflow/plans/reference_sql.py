@@ -17,9 +17,10 @@ from requestflow.plans import (
     marts_by_load,
     published_reports,
     report_jobs,
+    request_history,
 )
 
-MODULES = (ingest_jobs, report_jobs, load_jobs, dated_runs, all_sources, published_reports, marts_by_load, checks_by_week)
+MODULES = (ingest_jobs, report_jobs, load_jobs, dated_runs, all_sources, published_reports, marts_by_load, checks_by_week, request_history)
 
 
 def reference_sql() -> dict[str, str]:
