@@ -28,6 +28,7 @@ from requestflow.sources.tables import read_table
 SEQUENCE_TOKENS = 1024
 SHARD_SLOTS = 8192
 ROUNDS = 4
+ZSTD_LEVEL = 5  # of token ids while they are stored and shuffled
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -52,7 +53,7 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
 def cut_sequences(docs: DataFrame, tokenizer_dir: str, size: int) -> DataFrame:
     """The texts of each scan task as one stream of ids, cut every ``size`` tokens.
 
-    Returns task, number (of the sequence in its task, from 0), tokens (compressed) and doc_ids.
+    Returns task, number (of the sequence in its task, from 0), tokens and doc_ids.
     """
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -64,8 +65,7 @@ def cut_sequences(docs: DataFrame, tokenizer_dir: str, size: int) -> DataFrame:
             ["doc_id", "length", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, compress = TaskContext.get().partitionId(), zstandard.ZstdCompressor(level=1).compress
-        number, rest, owners = 0, b"", []
+        task, number, rest, owners = TaskContext.get().partitionId(), 0, b"", []
 
         def sequences(last: bool) -> pa.RecordBatch:
             nonlocal number, rest, owners
@@ -77,7 +77,7 @@ def cut_sequences(docs: DataFrame, tokenizer_dir: str, size: int) -> DataFrame:
             for k in range(n):
                 a, b = np.searchsorted(ends, k * size, side="right"), np.searchsorted(begins, (k + 1) * size)
                 doc_ids.append([doc for doc, _ in owners[a:b]])
-            tokens = [compress(whole[2 * size * k : 2 * size * (k + 1)]) for k in range(n)]
+            tokens = [whole[2 * size * k : 2 * size * (k + 1)] for k in range(n)]
             kept = int(np.searchsorted(ends, n * size, side="right"))
             if kept < len(owners):
                 owners = [(owners[kept][0], int(ends[kept]) - max(n * size, int(begins[kept]))), *owners[kept + 1 :]]
@@ -116,7 +116,7 @@ def write_training_order(docs: DataFrame, tokenizer_dir: str, folder: str, key:
     sequences are stored under the checkpoint folder first: slots depend on their number.
     """
     path = new_run_dir(docs.sparkSession, "sequences")
-    cut_sequences(docs, tokenizer_dir, size).write.parquet(path)
+    cut_sequences(docs, tokenizer_dir, size).write.option("parquet.compression.codec.zstd.level", ZSTD_LEVEL).parquet(path, compression="zstd")
     stored = docs.sparkSession.read.parquet(path)
     starts, total = {}, 0
     for row in stored.groupBy("task").count().orderBy("task").collect():
@@ -126,10 +126,12 @@ def write_training_order(docs: DataFrame, tokenizer_dir: str, folder: str, key:
     shards = -(-total // shard_slots)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=ZSTD_LEVEL).compress
         for batch in batches:
             first = np.array([starts[task] for task in batch.column("task").to_pylist()], np.int64)
             slots = permute(first + batch.column("number").to_numpy(), total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column("tokens"), batch.column("doc_ids")], ["slot", "tokens", "doc_ids"])
+            tokens = pa.array([compress(sequence) for sequence in batch.column("tokens").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(slots), tokens, batch.column("doc_ids")], ["slot", "tokens", "doc_ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
