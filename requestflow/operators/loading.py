@@ -122,12 +122,12 @@ def create_keyed_table(spark: SparkSession, table: str, source: DataFrame | None
         append_keyed(source.select(*columns), table, key)
 
 
-def append_keyed(rows: DataFrame, table: str, key: str = "unique_key") -> None:
-    """Append to a keyed table with one task, and so one file sorted by key, per bucket."""
+def append_keyed(rows: DataFrame, table: str, key: str = "unique_key", overwrite: bool = False) -> None:
+    """Append to a keyed table, or replace its rows, with one task, and so one file sorted by key, per bucket."""
     properties = {r["key"]: r["value"] for r in rows.sparkSession.sql(f"SHOW TBLPROPERTIES {table}").collect()}
     if "key_buckets" in properties:
         rows = rows.repartition(int(properties["key_buckets"]), key).sortWithinPartitions(key)
-    rows.write.insertInto(table)
+    rows.write.insertInto(table, overwrite=overwrite)
 
 
 def insert_ignore(batch: DataFrame, table: str, stage_path: str, key: str = "unique_key",

@@ -18,9 +18,10 @@ from requestflow.plans import (
     published_reports,
     report_jobs,
     request_history,
+    withdrawn_batches,
 )
 
-MODULES = (ingest_jobs, report_jobs, load_jobs, dated_runs, all_sources, published_reports, marts_by_load, checks_by_week, request_history)
+MODULES = (ingest_jobs, report_jobs, load_jobs, dated_runs, all_sources, published_reports, marts_by_load, checks_by_week, request_history, withdrawn_batches)
 
 
 def reference_sql() -> dict[str, str]:
