@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from requestflow.llm.language_model import _seat, score_texts
+from requestflow.llm.language_model import _seat, frequent_words, score_texts, token_keys
 from requestflow.llm.quality_rules import out_of_band, quality_rules
 from requestflow.llm.words import Texts
 from tests.llm.rows import documents, empty, odd_texts, prose
@@ -93,6 +93,14 @@ def test_tables_as_if_seated_one_by_one():
         assert abs(found.mean() / tables.mean() - 1) < 0.05, (new, found.mean(), tables.mean())
 
 
+def test_frequent_words_may_be_rare_in_every_part(spark):
+    everywhere = [f"common{i}" for i in range(15)]
+    parts = [" ".join([f"local{part}x{i}" for i in range(1100)] * 3 + everywhere * 2) for part in range(8)]
+    docs = spark.createDataFrame(list(enumerate(parts)), "doc_id long, text string").repartitionByRange(8, "doc_id")
+    want = token_keys(Texts(pa.array([" ".join(everywhere)])))[1][:-1]
+    assert sorted(frequent_words(docs).tolist()) == sorted(want.tolist())
+
+
 def test_language_model_counts_and_gain(spark):
     texts = odd_texts() + [two_languages(i) for i in range(300)]
     docs = documents(spark, texts)
