@@ -25,8 +25,10 @@ from requestflow.operators.dedupe import first_wins
 from requestflow.schema import PARTITIONED_COLUMNS, REQUEST_COLUMNS
 
 
-# Buckets of a new keyed table; choose more for a table of many billions of rows.
-KEY_BUCKETS = 16
+# A new keyed table has a bucket per so many rows of its source, so that one task can sort a
+# bucket in memory, also when later loads make it several times as large.
+BUCKET_ROWS = 250_000
+LEAST_BUCKETS, MOST_BUCKETS = 16, 100_000
 
 
 def split_rejects(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -102,10 +104,10 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def create_keyed_table(spark: SparkSession, table: str, source: DataFrame | None = None,
-                       buckets: int = KEY_BUCKETS, key: str = "unique_key", more: dict[str, str] | None = None) -> None:
+                       buckets: int | None = None, key: str = "unique_key", more: dict[str, str] | None = None) -> None:
     """Create the keyed request table if absent, empty or from ``source``.
 
-    ``more`` names further columns and their types.
+    ``more`` names further columns and their types. The number of ``buckets`` follows from the rows of ``source``.
 
     The table is bucketed by ``key`` and records its bucket count: joins on the key then read the
     table bucket by bucket and shuffle only the other side, so a large batch's key
@@ -113,6 +115,9 @@ def create_keyed_table(spark: SparkSession, table: str, source: DataFrame | None
     """
     if spark.catalog.tableExists(table):
         return
+    if buckets is None:
+        held = 0 if source is None else source.count()
+        buckets = min(max(-(-held // BUCKET_ROWS), LEAST_BUCKETS), MOST_BUCKETS)
     types = ("BIGINT", "TIMESTAMP_NTZ", "STRING", "STRING", "DOUBLE", "DOUBLE")
     columns = dict(zip(REQUEST_COLUMNS, types)) | (more or {})
     cols = ", ".join(f"{c} {t}" for c, t in columns.items())

@@ -87,3 +87,13 @@ def test_modes_load_same_rows(spark):
         load_partitioned(batch, f"{db}.p", new_run_dir(spark, mode), mode)
         loaded[mode] = sorted(tuple(r) for r in spark.table(f"{db}.p").drop("period_start").collect())
     assert loaded["day"] == loaded["week"] == loaded["month"]
+
+
+def test_large_tables_have_more_buckets(spark):
+    db = new_database(spark, "sizes")
+    found = []
+    for rows in (10, 5_000_000):
+        columns = ["id AS unique_key", "NULL AS created_date", "'x' AS complaint_type", "NULL AS descriptor", "1.0D AS latitude", "NULL AS longitude"]
+        create_keyed_table(spark, f"{db}.r{rows}", spark.range(rows).selectExpr(*columns))
+        found.append(int(spark.sql(f"SHOW TBLPROPERTIES {db}.r{rows} ('key_buckets')").first()["value"]))
+    assert found == [16, 20]
