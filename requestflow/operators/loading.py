@@ -8,8 +8,9 @@ The deduplicated batch is staged to the job's folder first. The key lookup is th
 done in two joins so the big table is never shuffled for a small batch: stored keys
 are semi-joined against the staged batch's keys (AQE turns this into a broadcast of
 the batch keys when they are small at run time, and keeps a sort-merge join when
-they are not), and the batch is anti-joined against that short hit list. New rows
-are staged again before they are appended: that copy is what the caller gets back.
+they are not), and the batch is anti-joined against that short hit list, which is
+staged too. The new rows are what the caller gets back. They are staged again before they
+are appended, unless the table held none of the batch: then the staged batch is that copy.
 """
 
 from __future__ import annotations
@@ -81,25 +82,32 @@ def new_keys_only(batch: DataFrame, existing_keys: DataFrame, key: str = "unique
     return batch.join(existing_keys.select(key), key, "left_anti")
 
 
-def new_keys_of_small_batch(batch: DataFrame, existing_keys: DataFrame, key: str = "unique_key") -> DataFrame:
+def new_keys_of_small_batch(batch: DataFrame, existing_keys: DataFrame, key: str = "unique_key",
+                            stage_path: str | None = None) -> DataFrame:
     """Rows of ``batch`` whose key is not in ``existing_keys``, without shuffling the table.
 
     The table's keys are semi-joined against the batch's keys (broadcast by AQE when
     they are small at run time), and the batch is anti-joined against that short hit
     list. Only keys between the batch's smallest and largest are looked up: keys grow with time
     and files are sorted by key, so the scan skips what was loaded long before.
-    ``batch`` is read several times, so pass a materialized (staged) batch.
+    ``batch`` is read several times, so pass a materialized (staged) batch. With a
+    ``stage_path`` the hit list is stored there: its size is then known, so a short one is
+    broadcast and the batch isn't shuffled, and with no hits ``batch`` itself is returned.
     """
     least, most = batch.agg(F.min(key), F.max(key)).first()
     if least is not None:
         existing_keys = existing_keys.where(F.col(key).between(least, most))
     hits = existing_keys.select(key).join(batch.select(key), key, "left_semi")
+    if stage_path:
+        hits = stage(hits, stage_path)
+        if hits.isEmpty():
+            return batch
     return batch.join(hits, key, "left_anti")
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and read it back: a durable cut in the lineage."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -121,7 +129,7 @@ def create_keyed_table(spark: SparkSession, table: str, source: DataFrame | None
     types = ("BIGINT", "TIMESTAMP_NTZ", "STRING", "STRING", "DOUBLE", "DOUBLE")
     columns = dict(zip(REQUEST_COLUMNS, types)) | (more or {})
     cols = ", ".join(f"{c} {t}" for c, t in columns.items())
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS "
+    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet OPTIONS ('compression' = 'zstd') CLUSTERED BY ({key}) INTO {buckets} BUCKETS "
               f"TBLPROPERTIES ('key_buckets' = '{buckets}')")
     if source is not None:
         append_keyed(source.select(*columns), table, key)
@@ -147,8 +155,10 @@ def insert_ignore(batch: DataFrame, table: str, stage_path: str, key: str = "uni
     create_keyed_table(spark, table)
     target_cols = spark.table(table).columns
     winners = stage(first_wins(batch, keys=[key], order_by=order_by), f"{stage_path}/batch")
-    new_rows = new_keys_of_small_batch(winners, spark.table(table), key).select(*target_cols)
-    staged = stage(new_rows, f"{stage_path}/new")
+    new_rows = new_keys_of_small_batch(winners, spark.table(table), key, f"{stage_path}/held")
+    staged = new_rows.select(*target_cols)
+    if new_rows is not winners:
+        staged = stage(staged, f"{stage_path}/new")
     append_keyed(staged, table, key)
     return staged
 
@@ -169,7 +179,7 @@ def create_partitioned_table(spark: SparkSession, table: str, mode: str = "week"
     cols = "unique_key BIGINT, created_date TIMESTAMP_NTZ, complaint_type STRING, descriptor STRING, " \
            "latitude DOUBLE, longitude DOUBLE, load_date DATE, period_start DATE"
     spark.sql(
-        f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (period_start) "
+        f"CREATE TABLE {table} ({cols}) USING parquet OPTIONS ('compression' = 'zstd') PARTITIONED BY (period_start) "
         f"TBLPROPERTIES ('partition_mode' = '{mode}')"
     )
     if source is not None:
@@ -204,18 +214,23 @@ def ensure_partitions(spark: SparkSession, table: str, load_dates: DataFrame, mo
 
 
 def load_partitioned(batch: DataFrame, table: str, stage_path: str, mode: str = "week",
-                     key: str = "unique_key", order_by: Iterable[str | Column] = ("ingest_seq",)) -> DataFrame:
+                     key: str = "unique_key", order_by: Iterable[str | Column] = ("ingest_seq",),
+                     first_rows: bool = False) -> DataFrame:
     """Insert-ignore into the partitioned table; keys stay unique across all partitions.
 
     ``batch`` holds accepted clean rows with a ``load_date``. The needed partitions are
     created first; new rows are written into their ``period_start`` partitions.
+    ``first_rows`` tells that ``batch`` is stored and has one row per key already, as
+    ``insert_ignore`` returns it, so it is neither deduplicated nor staged again.
     """
     check_mode(mode)
     spark = batch.sparkSession
     ensure_partitions(spark, table, batch, mode)
-    winners = stage(first_wins(batch, keys=[key], order_by=order_by), f"{stage_path}/batch")
-    new_rows = with_period_start(new_keys_of_small_batch(winners, spark.table(table), key), mode)
-    staged = stage(new_rows.select(*PARTITIONED_COLUMNS), f"{stage_path}/new")
+    winners = batch if first_rows else stage(first_wins(batch, keys=[key], order_by=order_by), f"{stage_path}/batch")
+    new_rows = new_keys_of_small_batch(winners, spark.table(table), key, f"{stage_path}/held")
+    staged = with_period_start(new_rows, mode).select(*PARTITIONED_COLUMNS)
+    if new_rows is not winners:
+        staged = stage(staged, f"{stage_path}/new")
     # One file for a small partition, several for a large one.
     staged.hint("rebalance", "period_start").write.insertInto(table)
     return staged

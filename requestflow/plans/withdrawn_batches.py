@@ -39,7 +39,7 @@ def load_with_origin(spark: SparkSession, stored: DataFrame, accepted: DataFrame
     create_keyed_table(spark, wh.requests, stored.withColumn("ingest_seq", F.lit(None).cast("bigint")), more=ORIGIN)
     create_partitioned_table(spark, wh.requests_partitioned, mode, stored)
     inserted = insert_ignore(accepted.withColumn("load_date", F.col("batch_date")), wh.requests, f"{run_dir}/keyed")
-    load_partitioned(inserted, wh.requests_partitioned, f"{run_dir}/partitioned", mode)
+    load_partitioned(inserted, wh.requests_partitioned, f"{run_dir}/partitioned", mode, first_rows=True)
 
 
 def refresh_request_marts(spark: SparkSession, wh: Warehouse) -> None:

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from requestflow.operators.loading import (
     load_partitioned,
     reject_counts,
     split_rejects,
+    stage,
 )
 from requestflow.session import new_database, new_run_dir
 from tests.rows import edge_feed
@@ -97,3 +99,15 @@ def test_large_tables_have_more_buckets(spark):
         create_keyed_table(spark, f"{db}.r{rows}", spark.range(rows).selectExpr(*columns))
         found.append(int(spark.sql(f"SHOW TBLPROPERTIES {db}.r{rows} ('key_buckets')").first()["value"]))
     assert found == [16, 20]
+
+
+def test_stored_first_rows_are_not_copied_again(spark):
+    db, path = new_database(spark, "copies"), new_run_dir(spark, "copies")
+    accepted, _ = split_rejects(clean(edge_feed(spark)))
+    inserted = insert_ignore(stamp_load_date(accepted, "2025-05-05"), f"{db}.keyed", f"{path}/keyed")
+    dated = stage(stamp_load_date(inserted, "2025-05-05"), f"{path}/dated")
+    loaded = load_partitioned(dated, f"{db}.parts", f"{path}/first", first_rows=True)
+    assert sorted(os.listdir(f"{path}/first")) == ["held"] and sorted(os.listdir(f"{path}/keyed")) == ["batch", "held"]
+    assert loaded.count() == dated.count() == spark.table(f"{db}.parts").count() > 0
+    assert load_partitioned(dated, f"{db}.parts", f"{path}/again", first_rows=True).count() == 0
+    assert spark.table(f"{db}.parts").count() == dated.count()
